@@ -7,6 +7,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -58,7 +59,7 @@ def match_key_py(value) -> str:
     return text.strip()
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def match_key(texts: pd.Series) -> pd.Series:
     """Vectorised matching key (NFKD, mark removal and full case folding have
     no built-in Spark equivalent)."""

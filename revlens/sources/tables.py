@@ -20,7 +20,8 @@ REVIEW_STORE_COLUMNS = (
     ("collected_at", "string"), ("created_at", "string"), ("query", "string"),
     ("processed_at", "string"),
 )
-REVIEW_STORE_SCHEMA = T.StructType([T.StructField(n, T._parse_datatype_string(t)) for n, t in REVIEW_STORE_COLUMNS])
+_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType()}
+REVIEW_STORE_SCHEMA = T.StructType([T.StructField(n, _TYPES[t]) for n, t in REVIEW_STORE_COLUMNS])
 REVIEW_STORE_NAMES = tuple(n for n, _ in REVIEW_STORE_COLUMNS)
 
 # Staged CSV layouts per source, every field read as text.
