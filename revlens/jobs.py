@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators.mentions import explode_mentions
-from revlens.plans import dashboard, reports, store_audit
+from revlens.plans import dashboard, reports, staging, store_audit
 from revlens.session import ensure_utc
 from revlens.sources.tables import Tables
 
@@ -141,3 +141,55 @@ def sentiment_by_city(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     mentions = explode_mentions(t.review_store, keep=("review_id", "data_source", "place_name", "branch_id", "rating"))
     return store_audit.sentiment_by_city(mentions, t.branches)
+
+
+# ---- staged batches -------------------------------------------------------
+
+def _staged(spark: SparkSession, root: str):
+    return _tables(spark, root).all_staged()
+
+
+def _layouts():
+    from revlens.sources.tables import STAGED_LAYOUTS
+    return STAGED_LAYOUTS
+
+
+def union_sources(spark: SparkSession, root: str) -> DataFrame:
+    return staging.union_sources(_staged(spark, root))
+
+
+def clean_review_text(spark: SparkSession, root: str) -> DataFrame:
+    return staging.clean_review_text(_staged(spark, root))
+
+
+def normalize_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return staging.normalize_reviews(_staged(spark, root))
+
+
+def assign_review_ids(spark: SparkSession, root: str) -> DataFrame:
+    return staging.assign_review_ids(_staged(spark, root))
+
+
+def dedupe_staged_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return staging.dedupe_staged_reviews(_staged(spark, root))
+
+
+def new_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return staging.new_reviews(_staged(spark, root), _tables(spark, root).review_store)
+
+
+def read_latest_reviews(spark: SparkSession, root: str, source: str = "all") -> DataFrame:
+    return staging.read_latest_reviews(_staged(spark, root), source).drop("_source")
+
+
+def staged_batch_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return staging.staged_batch_inventory(_staged(spark, root))
+
+
+def ingest_report(spark: SparkSession, root: str) -> DataFrame:
+    return staging.ingest_report(_staged(spark, root), _tables(spark, root).review_store)
+
+
+def validate_staged_rows(spark: SparkSession, root: str) -> DataFrame:
+    _, quarantined, _ = staging.validate_staged_rows(_staged(spark, root), _layouts())
+    return quarantined
