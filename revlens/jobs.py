@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators.mentions import explode_mentions
-from revlens.plans import dashboard, reports, staging, store_audit
-from revlens.session import ensure_utc
+from revlens.plans import collect, dashboard, reports, staging, store_audit
+from revlens.session import ensure_utc, new_work_dir
 from revlens.sources.tables import Tables
 
 
@@ -193,3 +193,44 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
 def validate_staged_rows(spark: SparkSession, root: str) -> DataFrame:
     _, quarantined, _ = staging.validate_staged_rows(_staged(spark, root), _layouts())
     return quarantined
+
+
+# ---- collection -----------------------------------------------------------
+
+def fetch_place_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Offline run: the places service is replayed from the landed payloads."""
+    t = _tables(spark, root)
+    return collect.replay_place_payloads(t.branches, t.place_payloads)
+
+
+def resolve_places(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return collect.resolve_places(t.branches, t.place_payloads)
+
+
+def cap_reviews_per_place(spark: SparkSession, root: str, k: int = collect.REVIEW_CAP) -> DataFrame:
+    return collect.cap_reviews_per_place(_tables(spark, root).place_payloads, k)
+
+
+def flatten_place_reviews(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return collect.flatten_place_reviews(t.branches, t.place_payloads)
+
+
+def collection_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return collect.collection_report(t.branches, t.place_payloads)
+
+
+def place_profile_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles merged into an empty profile table (a first run)."""
+    return collect.merge_place_profiles(None, collect.place_profiles(_tables(spark, root).place_payloads))
+
+
+def collect_branch_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """A collection pass writing its CSV batches below a fresh work folder."""
+    t = _tables(spark, root)
+    staging_root = new_work_dir(spark, "staging")
+    rows, report = collect.collect_branch_reviews(t.branches, t.place_payloads, staging_root)
+    report.write.mode("overwrite").parquet(f"{staging_root}/_reports/collection")
+    return rows
