@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators.mentions import explode_mentions
-from revlens.plans import collect, dashboard, reports, staging, store_audit
+from revlens.plans import collect, dashboard, enrich, ingest, offline_model, reports, staging, store_audit
 from revlens.session import ensure_utc, new_work_dir
 from revlens.sources.tables import Tables
 
@@ -234,3 +234,48 @@ def collect_branch_reviews(spark: SparkSession, root: str) -> DataFrame:
     rows, report = collect.collect_branch_reviews(t.branches, t.place_payloads, staging_root)
     report.write.mode("overwrite").parquet(f"{staging_root}/_reports/collection")
     return rows
+
+
+# ---- enrichment and ingest ------------------------------------------------
+
+def unwrap_responses(spark: SparkSession, root: str) -> DataFrame:
+    return enrich.unwrap_responses(_tables(spark, root).model_responses)
+
+
+def repair_model_json(spark: SparkSession, root: str) -> DataFrame:
+    return enrich.repair_responses(enrich.unwrap_responses(_tables(spark, root).model_responses))
+
+
+def validate_aspects(spark: SparkSession, root: str) -> DataFrame:
+    return enrich.validate_aspects(_tables(spark, root).model_responses).drop("n_aspects")
+
+
+def _fresh_all(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return ingest.fresh_reviews(t.all_staged(), t.review_store, latest_only=False)
+
+
+def build_prompts(spark: SparkSession, root: str) -> DataFrame:
+    return enrich.build_prompts(_fresh_all(spark, root))
+
+
+def enrich_new_reviews(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return enrich.enrich_new_reviews(staging.new_reviews(t.all_staged(), t.review_store), t.model_responses)
+
+
+def extract_aspects_offline(spark: SparkSession, root: str) -> DataFrame:
+    """New reviews enriched by the offline cue-matching backend."""
+    fresh = _fresh_all(spark, root)
+    out = enrich.attach_aspects(fresh.select("review_id"), enrich.validate_aspects(offline_model.offline_responses(fresh)))
+    return out.select("review_id", "absa_result_json", "status_code", "n_aspects")
+
+
+def ingest_reviews(spark: SparkSession, root: str, source: str = "all", run_ts=None) -> DataFrame:
+    """An ingest run over the newest staged batches; the given store is read
+    only and new rows go to a fresh store table in the work folder."""
+    t = _tables(spark, root)
+    work = new_work_dir(spark, "ingest")
+    out = ingest.run_ingest(spark, t.all_staged(), [f"{root}/review_store.parquet"], f"{work}/review_store",
+                            responses=t.model_responses, run_ts=run_ts, source=source)
+    return out["rows"]
