@@ -14,4 +14,20 @@ grouped by layer:
                  found under ``root``
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Pickle this package's functions by value, so Python workers that run
+    its vectorised UDFs need not have the package installed."""
+    try:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, AttributeError, ValueError):
+        pass
+
+
+_ship_code_with_tasks()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators.mentions import explode_mentions
-from revlens.plans import collect, dashboard, enrich, ingest, offline_model, reports, staging, store_audit
+from revlens.plans import collect, dashboard, enrich, ingest, offline_model, reports, staging, store_audit, triage
 from revlens.session import ensure_utc, new_work_dir
 from revlens.sources.tables import Tables
 
@@ -279,3 +279,78 @@ def ingest_reviews(spark: SparkSession, root: str, source: str = "all", run_ts=N
     out = ingest.run_ingest(spark, t.all_staged(), [f"{root}/review_store.parquet"], f"{work}/review_store",
                             responses=t.model_responses, run_ts=run_ts, source=source)
     return out["rows"]
+
+
+# ---- tender triage --------------------------------------------------------
+
+def _parsed_records(spark: SparkSession, root: str) -> DataFrame:
+    return triage.parsed_ok(triage.parse_records(_tables(spark, root).tender_records))
+
+
+def parse_tender_records(spark: SparkSession, root: str) -> DataFrame:
+    return triage.parse_tender_records(_tables(spark, root).tender_records)
+
+
+def pick_tender_title(spark: SparkSession, root: str) -> DataFrame:
+    return _parsed_records(spark, root).select("source", "pos", "title")
+
+
+def flatten_nested_values(spark: SparkSession, root: str) -> DataFrame:
+    return _parsed_records(spark, root).select("source", "pos", "leaves")
+
+
+def build_tender_context(spark: SparkSession, root: str) -> DataFrame:
+    return _parsed_records(spark, root).select("source", "pos", "context")
+
+
+def normalize_match_text(spark: SparkSession, root: str) -> DataFrame:
+    return _parsed_records(spark, root).select("source", "pos", "title_key", "context_key")
+
+
+def _rule_inputs(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return triage.rule_inputs(_parsed_records(spark, root), t.lexicon, t.term_weights)
+
+
+def match_phrases(spark: SparkSession, root: str) -> DataFrame:
+    return triage.match_phrases(_rule_inputs(spark, root))
+
+
+def match_exact_titles(spark: SparkSession, root: str) -> DataFrame:
+    return _rule_inputs(spark, root).select("source", "pos", "is_exact")
+
+
+def score_with_margin(spark: SparkSession, root: str) -> DataFrame:
+    return triage.score_with_margin(_rule_inputs(spark, root))
+
+
+def classify_prefiltered(spark: SparkSession, root: str) -> DataFrame:
+    return triage.classify_prefiltered(_rule_inputs(spark, root))
+
+
+def classify_tender_records(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return triage.classify_tender_records(t.tender_records, t.lexicon, t.term_weights).select(
+        "source", "pos", "label", "method", "reason", "score")
+
+
+def route_tender_records(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    routed = triage.route(triage.classify_tender_records(t.tender_records, t.lexicon, t.term_weights))
+    return routed.select("source", "pos", "route", "review_method", "review_reason", "model_score", "record_json")
+
+
+def triage_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return triage.triage_summary(triage.classify_tender_records(t.tender_records, t.lexicon, t.term_weights))
+
+
+def triage_totals(spark: SparkSession, root: str) -> DataFrame:
+    return triage.triage_totals(triage_summary(spark, root))
+
+
+def triage_tender_records(spark: SparkSession, root: str) -> DataFrame:
+    """A triage run writing routed sets, counts and quarantine to a work folder."""
+    t = _tables(spark, root)
+    out = triage.run_triage(t.tender_records, t.lexicon, t.term_weights, new_work_dir(spark, "triage"))
+    return out["routed"]
