@@ -354,3 +354,18 @@ def triage_tender_records(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     out = triage.run_triage(t.tender_records, t.lexicon, t.term_weights, new_work_dir(spark, "triage"))
     return out["routed"]
+
+
+def train_tech_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Train on the labelled records, save the model and its held-out
+    accuracy in a work folder, and score every record."""
+    import logging
+
+    from revlens.plans import classifier
+
+    work = new_work_dir(spark, "tech-classifier")
+    scores, accuracy = classifier.train_tech_classifier(_parsed_records(spark, root), _tables(spark, root).tender_labels,
+                                                        f"{work}/model")
+    accuracy.write.mode("overwrite").parquet(f"{work}/holdout_accuracy")
+    logging.getLogger(__name__).info("held-out accuracy: %s", accuracy.first().asDict())
+    return scores
