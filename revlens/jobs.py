@@ -369,3 +369,53 @@ def train_tech_classifier(spark: SparkSession, root: str) -> DataFrame:
     accuracy.write.mode("overwrite").parquet(f"{work}/holdout_accuracy")
     logging.getLogger(__name__).info("held-out accuracy: %s", accuracy.first().asDict())
     return scores
+
+
+# ---- streaming ------------------------------------------------------------
+
+def _schema_of(spark: SparkSession, root: str, name: str):
+    return _tables(spark, root).__getattr__(name).schema
+
+
+def streaming_aspect_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the store, keep running counts in checkpointed state, and
+    return the counts after all input."""
+    from revlens.streaming import aspect_counts
+    from revlens.streaming.sources import stream_table
+
+    work = new_work_dir(spark, "aspect-counts")
+    stream = stream_table(spark, root, "review_store", _schema_of(spark, root, "review_store"))
+    for q in aspect_counts.start_aspect_counts(stream, f"{work}/sink", f"{work}/checkpoint"):
+        q.awaitTermination()
+    return aspect_counts.current_counts(spark, f"{work}/sink")
+
+
+def stream_ingest_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every staged batch into a fresh store table; refresh the views."""
+    from revlens.sources.tables import STAGED_TABLES
+    from revlens.streaming import ingest_stream
+    from revlens.streaming.sources import stream_table
+
+    t = _tables(spark, root)
+    work = new_work_dir(spark, "stream-ingest")
+    streams = {src: stream_table(spark, root, table, _schema_of(spark, root, table))
+               for src, table in STAGED_TABLES.items()}
+    q = ingest_stream.start_stream_ingest(streams, t.review_store, t.model_responses, f"{work}/review_store",
+                                          f"{work}/checkpoint")
+    q.awaitTermination()
+    rows = ingest_stream.loaded_rows(spark, f"{work}/review_store")
+    store = t.review_store.unionByName(rows.drop("processing_date"))
+    reports.refresh_views(spark, store)
+    return rows
+
+
+def stream_triage_records(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.streaming import triage_stream
+    from revlens.streaming.sources import stream_table
+
+    t = _tables(spark, root)
+    work = new_work_dir(spark, "stream-triage")
+    records = stream_table(spark, root, "tender_records", _schema_of(spark, root, "tender_records"))
+    q = triage_stream.start_stream_triage(records, t.lexicon, t.term_weights, f"{work}/routed", f"{work}/checkpoint")
+    q.awaitTermination()
+    return triage_stream.routed_rows(spark, f"{work}/routed")

@@ -282,15 +282,18 @@ def write_routed(routed: DataFrame, feeds: list[str], root: str) -> None:
                 empty.write.mode("overwrite").json(f"{root}/route={name}/source={feed}")
 
 
-def run_triage(records: DataFrame, lexicon: DataFrame, weights: DataFrame, out_root: str | None = None):
+def run_triage(records: DataFrame, lexicon: DataFrame, weights: DataFrame, out_root: str | None = None,
+               cache: bool = True):
     """A triage run: classify every parsed record, route, count, and write.
 
     Returns routed rows, per-feed summary, totals and quarantined records.
     Feeds are independent: a feed's malformed rows are quarantined without
     affecting any other feed.
     """
-    parsed = parse_records(records).cache()
-    classified = classify(rule_inputs(parsed_ok(parsed), lexicon, weights)).cache()
+    parsed = parse_records(records)
+    classified = classify(rule_inputs(parsed_ok(parsed), lexicon, weights))
+    if cache:
+        parsed, classified = parsed.cache(), classified.cache()
     routed = route(classified)
     summary = triage_summary(classified)
     totals = triage_totals(summary)
