@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.text import WS_CLASS, WS_EDGES
@@ -13,16 +13,20 @@ from revlens.functions.text import WS_CLASS, WS_EDGES
 _END_MARK = "revlens-end"
 
 
-def parse_json_strict(text: Column) -> Column:
-    """VARIANT of ``text`` when it is exactly one strict JSON value, else NULL.
+def with_strict_json(df: DataFrame, src: str, dst: str) -> DataFrame:
+    """Add ``dst``: the VARIANT of column ``src`` when it is exactly one strict
+    JSON value, else NULL.
 
     Strict means: no single quotes, NaN, trailing commas, repeated keys or
-    trailing text.
+    trailing text. The wrapped parse is its own projected column, so it is
+    evaluated once per row even though the check reads it three times.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    parts = F.try_variant_get(wrapped, "$", "array<variant>")
+    tmp = f"_{dst}_wrapped"
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(src), F.lit(f',"{_END_MARK}"]')))
+    out = df.withColumn(tmp, F.try_variant_get(wrapped, "$", "array<variant>"))
+    parts = F.col(tmp)
     ok = (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, 1), "$", "string") == F.lit(_END_MARK))
-    return F.when(ok, F.get(parts, 0))
+    return out.withColumn(dst, F.when(ok, F.get(parts, 0))).drop(tmp)
 
 
 def as_array(v: Column) -> Column:
@@ -57,29 +61,30 @@ _FENCE_AT_LINE_END = r"(?mdU)" + WS_CLASS + "*```" + WS_CLASS + "*$"
 _BRACKETED_SPAN = r"(?s)\[.*\]"
 
 
-def _unquote(s: Column) -> Column:
-    return F.when(
-        s.startswith('"') & s.endswith('"'),
-        F.when(F.length(s) >= 2, s.substr(F.lit(2), F.length(s) - F.lit(2))).otherwise(F.lit("")),
-    ).otherwise(s)
-
-
-def repair_model_json(text: Column) -> Column:
-    """Turn raw model text into candidate JSON text.
+def with_repaired_json(df: DataFrame, src: str, dst: str) -> DataFrame:
+    """Add ``dst``: model text of column ``src`` turned into candidate JSON.
 
     Steps, in order: strip; drop ```json and ``` fences at line starts and
     ``` at line ends; drop one pair of enclosing double quotes; unescape \\",
     then \\n, then \\\\; keep the span from the first [ to the last ] when
     there is one; strip. The steps can break valid JSON holding escaped
-    quotes; that is the defined behaviour.
+    quotes; that is the defined behaviour. Steps that read their input more
+    than once get their own projected column, so each runs once per row.
     """
-    s = F.regexp_replace(text, WS_EDGES, "")
+    a, b = f"_{dst}_a", f"_{dst}_b"
+    s = F.regexp_replace(F.col(src), WS_EDGES, "")
     s = F.regexp_replace(s, _FENCE_JSON_AT_LINE_START, "")
     s = F.regexp_replace(s, _FENCE_AT_LINE_START, "")
     s = F.regexp_replace(s, _FENCE_AT_LINE_END, "")
-    s = _unquote(s)
+    out = df.withColumn(a, s)
+    x = F.col(a)
+    inner = F.when(F.length(x) >= 2, x.substr(F.lit(2), F.length(x) - F.lit(2))).otherwise(F.lit(""))
+    s = F.when(x.startswith('"') & x.endswith('"'), inner).otherwise(x)
     s = F.replace(s, F.lit('\\"'), F.lit('"'))
     s = F.replace(s, F.lit("\\n"), F.lit("\n"))
     s = F.replace(s, F.lit("\\\\"), F.lit("\\"))
-    s = F.when(s.rlike(_BRACKETED_SPAN), F.regexp_extract(s, _BRACKETED_SPAN, 0)).otherwise(s)
-    return F.regexp_replace(s, WS_EDGES, "")
+    out = out.withColumn(b, s)
+    y = F.col(b)
+    span = F.regexp_extract(y, _BRACKETED_SPAN, 0)
+    cut = F.when(y.rlike(_BRACKETED_SPAN), span).otherwise(y)
+    return out.withColumn(dst, F.regexp_replace(cut, WS_EDGES, "")).drop(a, b)

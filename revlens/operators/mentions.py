@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.jsonx import as_array, field, parse_json_strict, scalar_text
+from revlens.functions.jsonx import as_array, field, scalar_text, with_strict_json
 from revlens.functions.times import parse_processed_at
 from revlens.taxonomy import SYSTEM_ASPECTS
 
@@ -24,12 +24,12 @@ def explode_mentions(store: DataFrame, keep: tuple[str, ...] = ("review_id", "da
     failure markers (System, Error) are dropped; NULL polarity is kept.
     ``processed_at`` becomes the parsed timestamp.
     """
-    elements = as_array(parse_json_strict(F.col("absa_result_json")))
-    exploded = store.select(*keep, "processed_at", F.explode(elements).alias("_element"))
-    mentions = exploded.select(
-        *keep,
-        parse_processed_at(F.col("processed_at")).alias("processed_at"),
-        scalar_text(field(F.col("_element"), "aspect")).alias("aspect"),
-        scalar_text(field(F.col("_element"), "polarity")).alias("polarity"),
-    )
+    parsed = with_strict_json(store.select(*keep, "processed_at", "absa_result_json"), "absa_result_json", "_v")
+    # The timestamp is parsed once per review, before the explode.
+    exploded = parsed.select(*keep, parse_processed_at(F.col("processed_at")).alias("processed_at"),
+                             F.explode(as_array(F.col("_v"))).alias("_element"))
+    members = exploded.select(*keep, "processed_at", field(F.col("_element"), "aspect").alias("_a"),
+                              field(F.col("_element"), "polarity").alias("_p"))
+    mentions = members.select(*keep, "processed_at", scalar_text(F.col("_a")).alias("aspect"),
+                              scalar_text(F.col("_p")).alias("polarity"))
     return mentions.where(F.col("aspect").isNotNull() & ~F.col("aspect").isin(*SYSTEM_ASPECTS))

@@ -16,7 +16,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.jsonx import as_array, field, is_string, parse_json_strict, repair_model_json
+from revlens.functions.jsonx import as_array, field, is_string, with_repaired_json, with_strict_json
 from revlens.taxonomy import (ASPECTS, FAILURE_ASPECT, INTERNAL_ERROR, JSON_ERROR, NO_CANDIDATES, NO_CONTENT,
                               NO_VALID_ASPECTS, NOT_ARRAY, POLARITIES, TIMEOUT)
 
@@ -28,25 +28,29 @@ def marker(code: Column) -> Column:
 
 def unwrap_responses(responses: DataFrame) -> DataFrame:
     """Model text of the first part of the first candidate, or the code that
-    replaces it (HTTP_<status>, INTERNAL_ERROR, NO_CANDIDATES, NO_CONTENT)."""
-    body = parse_json_strict(F.col("body"))
-    candidates = as_array(field(body, "candidates"))
-    content = field(F.get(candidates, 0), "content")
-    parts = as_array(field(content, "parts"))
-    text = field(F.get(parts, 0), "text")
+    replaces it (HTTP_<status>, INTERNAL_ERROR, NO_CANDIDATES, NO_CONTENT).
+
+    Each level of the envelope is its own projected column, so the body is
+    parsed once per row however many rules read it."""
+    body = with_strict_json(responses.select("review_id", "http_status", "body"), "body", "_body")
+    levels = body.withColumn("_cands", as_array(field(F.col("_body"), "candidates")))
+    levels = levels.withColumn("_content", field(F.get(F.col("_cands"), 0), "content"))
+    levels = levels.withColumn("_parts", as_array(field(F.col("_content"), "parts")))
+    levels = levels.withColumn("_text", field(F.get(F.col("_parts"), 0), "text"))
+    cands, content, parts, text = F.col("_cands"), F.col("_content"), F.col("_parts"), F.col("_text")
     code = (F.when(F.col("http_status") != 200, F.concat(F.lit("HTTP_"), F.col("http_status").cast("string")))
-            .when(body.isNull(), F.lit(INTERNAL_ERROR))
-            .when(candidates.isNull() | (F.size(candidates) == 0), F.lit(NO_CANDIDATES))
+            .when(F.col("_body").isNull(), F.lit(INTERNAL_ERROR))
+            .when(cands.isNull() | (F.size(cands) == 0), F.lit(NO_CANDIDATES))
             .when(content.isNull(), F.lit(NO_CONTENT))
             .when(parts.isNull() | (F.size(parts) == 0) | ~is_string(text), F.lit(INTERNAL_ERROR)))
-    out = responses.select("review_id", code.alias("code"), text.alias("_text"))
+    out = levels.select("review_id", code.alias("code"), "_text")
     return out.select("review_id", F.when(F.col("code").isNull(), F.try_variant_get("_text", "$", "string"))
                       .alias("model_text"), "code")
 
 
 def repair_responses(unwrapped: DataFrame) -> DataFrame:
-    return unwrapped.where(F.col("model_text").isNotNull()).select(
-        "review_id", repair_model_json(F.col("model_text")).alias("repaired"))
+    texts = unwrapped.where(F.col("model_text").isNotNull())
+    return with_repaired_json(texts, "model_text", "repaired").select("review_id", "repaired")
 
 
 def _keep_aspect_objects(arr: Column) -> Column:
@@ -56,15 +60,14 @@ def _keep_aspect_objects(arr: Column) -> Column:
 def validate_aspects(responses: DataFrame) -> DataFrame:
     """absa_result_json (the kept aspect objects, in order) or a failure
     marker, with status_code and the number of kept objects."""
-    unwrapped = unwrap_responses(responses)
-    parsed = parse_json_strict(repair_model_json(F.col("model_text")))
-    arr = as_array(parsed)
-    kept = _keep_aspect_objects(arr)
+    unwrapped = with_repaired_json(unwrap_responses(responses), "model_text", "_repaired")
+    parsed = with_strict_json(unwrapped, "_repaired", "_parsed").withColumn("_arr", as_array(F.col("_parsed")))
+    kept = parsed.withColumn("_kept", _keep_aspect_objects(F.col("_arr")))
     code = (F.when(F.col("code").isNotNull(), F.col("code"))
-            .when(parsed.isNull(), F.lit(JSON_ERROR))
-            .when(arr.isNull(), F.lit(NOT_ARRAY))
-            .when(F.size(kept) == 0, F.lit(NO_VALID_ASPECTS)))
-    staged = unwrapped.select("review_id", code.alias("status_code"), kept.alias("_kept"))
+            .when(F.col("_parsed").isNull(), F.lit(JSON_ERROR))
+            .when(F.col("_arr").isNull(), F.lit(NOT_ARRAY))
+            .when(F.size("_kept") == 0, F.lit(NO_VALID_ASPECTS)))
+    staged = kept.select("review_id", code.alias("status_code"), "_kept")
     return staged.select(
         "review_id",
         F.when(F.col("status_code").isNull(), F.to_json("_kept")).otherwise(marker(F.col("status_code")))

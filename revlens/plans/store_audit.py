@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.jsonx import as_array, field, parse_json_strict, scalar_text
+from revlens.functions.jsonx import as_array, field, scalar_text, with_strict_json
 from revlens.functions.text import clean_whitespace
 from revlens.operators.components import connected_components
 from revlens.operators.joins import broadcast_if_small
@@ -44,10 +44,11 @@ def enrichment_error_counts(store: DataFrame) -> DataFrame:
     """Stored rows whose enrichment failed, by source and failure code, with
     the share of that source's rows. One aggregation covers failures and the
     per-source totals; the share window runs over the aggregated groups."""
-    first = F.get(as_array(parse_json_strict(F.col("absa_result_json"))), 0)
-    is_failure = F.coalesce(scalar_text(field(first, "aspect")) == F.lit(FAILURE_ASPECT), F.lit(False))
-    rows = store.select("data_source", is_failure.alias("_fail"),
-                        F.when(is_failure, scalar_text(field(first, "polarity"))).alias("code"))
+    parsed = with_strict_json(store.select("data_source", "absa_result_json"), "absa_result_json", "_v")
+    first = parsed.select("data_source", F.get(as_array(F.col("_v")), 0).alias("_first"))
+    is_failure = F.coalesce(scalar_text(field(F.col("_first"), "aspect")) == F.lit(FAILURE_ASPECT), F.lit(False))
+    rows = first.select("data_source", is_failure.alias("_fail"),
+                        F.when(is_failure, scalar_text(field(F.col("_first"), "polarity"))).alias("code"))
     groups = rows.groupBy("data_source", "_fail", "code").agg(F.count(F.lit(1)).alias("reviews"))
     groups = share_of_total(groups, "reviews", ("data_source",), "share_pct")
     return groups.where(F.col("_fail")).select("data_source", "code", "reviews", "share_pct")
