@@ -59,8 +59,10 @@ def match_key_py(value) -> str:
     return text.strip()
 
 
-@pandas_udf(T.StringType())
-def match_key(texts: pd.Series) -> pd.Series:
-    """Vectorised matching key (NFKD, mark removal and full case folding have
-    no built-in Spark equivalent)."""
+def _match_keys(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: match_key_py(None if t is None or (isinstance(t, float) and pd.isna(t)) else t))
+
+
+# Vectorised matching key (NFKD, mark removal and full case folding have no
+# built-in Spark equivalent).
+match_key = pandas_udf(_match_keys, T.StringType())

@@ -26,18 +26,22 @@ def phrase_keys(lexicon: DataFrame) -> DataFrame:
 
 
 def token_ngrams(key: Column, max_n: int) -> Column:
-    """Distinct token n-grams (n = 1..max_n) of a space-separated key."""
-    tokens = F.split(key, " ")
-    size = F.size(tokens)
-
-    def gram_at(n):
-        return lambda i: F.array_join(F.slice(tokens, i + 1, n), " ")
+    """Distinct token n-grams (n = 1..max_n) of a space-separated key.
 
-    grams = []
-    for n in range(1, max_n + 1):
-        starts = F.when(size >= n, F.sequence(F.lit(0), size - n)).otherwise(F.array().cast("array<int>"))
-        grams.append(F.transform(starts, gram_at(n)))
-    return F.when(key == "", F.array().cast("array<string>")).otherwise(F.array_distinct(F.flatten(F.array(*grams))))
+    Level n zips level n-1 with the tokens shifted by n-1 places, so each
+    row's token array is built once and every gram costs one concatenation
+    (a per-gram slice of the whole array would be quadratic in text length).
+    """
+    tokens = F.split(key, " ")
+    levels = [tokens]
+    prev = tokens
+    for n in range(2, max_n + 1):
+        shifted = F.slice(tokens, n, F.greatest(F.size(tokens) - F.lit(n - 1), F.lit(0)))
+        prev = F.filter(F.zip_with(prev, shifted, lambda g, t: F.when(t.isNotNull() & g.isNotNull(),
+                                                                       F.concat(g, F.lit(" "), t))),
+                        lambda g: g.isNotNull())
+        levels.append(prev)
+    return F.when(key == "", F.array().cast("array<string>")).otherwise(F.array_distinct(F.flatten(F.array(*levels))))
 
 
 def first_matches(texts: DataFrame, id_cols: list[str], fields: dict[str, str], keys: DataFrame,

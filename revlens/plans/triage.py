@@ -41,8 +41,13 @@ OMAN_IT_CATEGORY = "خدمات تقنية المعلومات"
 # ---- parsing ----------------------------------------------------------------
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Every record with its parse status and parsed fields (one Python pass)."""
-    return records.select("source", "pos", "record_json", parse_record(F.col("record_json")).alias("p"))
+    """Every record with its parse status and parsed fields (one Python pass).
+
+    The parsed struct comes out of a one-element generator: filters on it
+    (such as the status check) then stay above the parse instead of being
+    pushed below it with a second copy of the Python call."""
+    return records.select("source", "pos", "record_json",
+                          F.explode(F.array(parse_record(F.col("record_json")))).alias("p"))
 
 
 def parsed_ok(parsed: DataFrame) -> DataFrame:
@@ -79,7 +84,8 @@ def rule_dictionary(lexicon: DataFrame, weights: DataFrame) -> DataFrame:
     from revlens.functions.text import match_key
 
     lex = lexicon.select("list_name", "ord", "phrase").distinct().withColumn("gram", match_key(F.col("phrase")))
-    phrases = lex.where(F.col("list_name").isin(*MATCH_LISTS) & (F.col("gram") != "")).select(
+    # Empty keys are kept: no n-gram of a text is empty, so they never match.
+    phrases = lex.where(F.col("list_name").isin(*MATCH_LISTS)).select(
         F.lit("p").alias("kind"), "gram", "list_name", "ord", "phrase", F.lit(None).cast("double").alias("weight"))
     exact = lex.where(F.col("list_name") == EXACT_LIST).select(
         F.lit("e").alias("kind"), "gram", F.lit(None).cast("string").alias("list_name"),
