@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,13 +110,16 @@ def report_views(store: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def refresh_views(spark: SparkSession, store: DataFrame, prefix: str = "", builders=None) -> DataFrame:
+def refresh_views(spark: SparkSession, store: DataFrame, prefix: str = "", builders=None,
+                  persist_facts: bool = True) -> DataFrame:
     """Create or replace the seven views in dependency order.
 
     A view that fails to build or publish is logged and reported with
     ``published`` false; the others continue. Views on the fact table are
-    defined over the published ``reviews_parsed`` view, so they read it
-    rather than re-deriving it. Returns (view_name, published, rows).
+    defined over the published ``reviews_parsed`` view. While the row counts
+    are taken, the fact table is persisted (memory, spilling to disk), so it
+    is derived once rather than once per view; it is released afterwards and
+    the views stay ordinary lazy views. Returns (view_name, published, rows).
     """
     builders = builders or {
         "reviews_parsed": lambda: reviews_parsed(store),
@@ -127,13 +131,20 @@ def refresh_views(spark: SparkSession, store: DataFrame, prefix: str = "", build
         "rating_vs_sentiment": lambda: rating_vs_sentiment(spark.table(prefix + "reviews_parsed")),
     }
     results = []
-    for name in VIEW_ORDER:
-        try:
-            df = builders[name]()
-            df.createOrReplaceTempView(prefix + name)
-            rows = spark.table(prefix + name).count()
-            results.append((name, True, rows))
-        except Exception as exc:  # one broken view must not stop the others
-            log.warning("view %s failed to publish: %s", name, exc)
-            results.append((name, False, None))
+    facts = None
+    try:
+        for name in VIEW_ORDER:
+            try:
+                df = builders[name]()
+                df.createOrReplaceTempView(prefix + name)
+                if name == "reviews_parsed" and persist_facts:
+                    facts = spark.table(prefix + name).persist(StorageLevel.MEMORY_AND_DISK)
+                rows = spark.table(prefix + name).count()
+                results.append((name, True, rows))
+            except Exception as exc:  # one broken view must not stop the others
+                log.warning("view %s failed to publish: %s", name, exc)
+                results.append((name, False, None))
+    finally:
+        if facts is not None:
+            facts.unpersist()
     return spark.createDataFrame(results, "view_name string, published boolean, rows bigint")
