@@ -419,3 +419,13 @@ def stream_triage_records(spark: SparkSession, root: str) -> DataFrame:
     q = triage_stream.start_stream_triage(records, t.lexicon, t.term_weights, f"{work}/routed", f"{work}/checkpoint")
     q.awaitTermination()
     return triage_stream.routed_rows(spark, f"{work}/routed")
+
+
+# ---- further reports ------------------------------------------------------
+
+def model_response_health(spark: SparkSession, root: str) -> DataFrame:
+    return enrich.model_response_health(_tables(spark, root).model_responses)
+
+
+def sentiment_shift_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.sentiment_shift_by_branch(_mentions(spark, root))

@@ -140,3 +140,32 @@ def branch_health_rolling(mentions: DataFrame, days: int = 7) -> DataFrame:
         F.sum("_neg").over(w).alias("negative_7d"),
     )
     return out.withColumn("score_7d", ratio(F.col("positive_7d") - F.col("negative_7d"), F.col("mentions_7d")))
+
+
+def sentiment_shift_by_branch(mentions: DataFrame) -> DataFrame:
+    """Month-over-month sentiment per place.
+
+    One row per (place, UTC month of processed_at) with mentions: positive
+    and negative shares of that month's mentions (percent, 2 places) and
+    their change in points against the place's previous month with mentions
+    (NULL for its first month). Mentions are reduced to one row per place and
+    month before the ``lag`` window, so the window sees a few rows per place
+    however many mentions a branch gets.
+    """
+    from revlens.operators.shares import percent_2dp
+
+    monthly = mentions.where(F.col("place_name").isNotNull() & F.col("processed_at").isNotNull()).groupBy(
+        "place_name", F.trunc(F.to_date("processed_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.count_if(_is("polarity", POSITIVE)).alias("_pos"),
+        F.count_if(_is("polarity", NEGATIVE)).alias("_neg"),
+    )
+    shares = monthly.select("place_name", "month", "mentions",
+                            percent_2dp(F.col("_pos"), F.col("mentions")).alias("positive_pct"),
+                            percent_2dp(F.col("_neg"), F.col("mentions")).alias("negative_pct"))
+    w = Window.partitionBy("place_name").orderBy("month")
+    return shares.select(
+        "*",
+        F.round(F.col("positive_pct") - F.lag("positive_pct").over(w), 2).alias("positive_change"),
+        F.round(F.col("negative_pct") - F.lag("negative_pct").over(w), 2).alias("negative_change"),
+    )

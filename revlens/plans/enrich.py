@@ -186,3 +186,34 @@ def call_model(requests: DataFrame, client_factory, workers: int = 2, timeout_s:
     if partitions:
         reqs = reqs.repartition(partitions, "review_id")
     return reqs.mapInPandas(run, RESPONSE_SCHEMA)
+
+
+def model_response_health(responses: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Daily health of the model backend from its landed responses.
+
+    One row per UTC day of ``requested_at``: responses, those that yield a
+    usable aspect list, HTTP failures (status not 200), other failures (an
+    unusable body or text), the failure share, and approximate median, 95th
+    percentile and exact maximum latency in milliseconds (mergeable sketches,
+    so a busy day costs no more memory per task than a quiet one).
+    """
+    validated = validate_aspects(responses).select("review_id", "status_code")
+    rows = responses.select("review_id", "http_status", "requested_at", "latency_ms").join(
+        validated, "review_id", "left")
+    ok = F.col("status_code").isNull()
+    http = F.col("http_status") != 200
+    daily = rows.groupBy(F.to_date("requested_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(ok).alias("usable"),
+        F.count_if(http).alias("http_failures"),
+        F.count_if(~ok & ~http).alias("content_failures"),
+        F.percentile_approx("latency_ms", [0.5, 0.95], accuracy).alias("_q"),
+        F.max("latency_ms").alias("latency_max_ms"),
+    )
+    from revlens.operators.shares import percent_2dp
+
+    return daily.select(
+        "day", "responses", "usable", "http_failures", "content_failures",
+        percent_2dp(F.col("http_failures") + F.col("content_failures"), F.col("responses")).alias("failure_pct"),
+        F.col("_q")[0].alias("latency_p50_ms"), F.col("_q")[1].alias("latency_p95_ms"), "latency_max_ms",
+    )

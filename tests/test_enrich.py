@@ -113,3 +113,31 @@ def test_prompt_lists_labels_and_text(spark):
     assert all(a in row.prompt for a in ASPECTS) and all(p in row.prompt for p in POLARITIES)
     assert "المكان نظيف" in row.prompt
     assert (row.temperature, row.top_p, row.top_k, row.max_output_tokens) == (0.2, 0.8, 40, 2048)
+
+
+def test_model_response_health_counts(spark, data_dir):
+    import datetime as dt
+    import math
+    from collections import defaultdict
+
+    responses = spark.read.parquet(os.path.join(data_dir, "sf0.01", "model_responses.parquet"))
+    want = defaultdict(lambda: [0, 0, 0, 0, []])
+    for r in responses.collect():
+        d = want[r.requested_at.astimezone(dt.timezone.utc).date() if r.requested_at.tzinfo else r.requested_at.date()]
+        _, code = ref.validate(r.http_status, r.body)
+        d[0] += 1
+        d[1] += code is None
+        d[2] += r.http_status != 200
+        d[3] += code is not None and r.http_status == 200
+        d[4].append(r.latency_ms)
+    got = {r.day: r for r in enrich.model_response_health(responses).collect()}
+    assert set(got) == set(want)
+    for day, (n, usable, http, content, lat) in want.items():
+        r = got[day]
+        assert (r.responses, r.usable, r.http_failures, r.content_failures) == (n, usable, http, content)
+        lat = sorted(x for x in lat if x is not None)
+        if lat:
+            assert r.latency_max_ms == lat[-1]
+            for value, q in ((r.latency_p50_ms, 0.5), (r.latency_p95_ms, 0.95)):
+                ranks = [i + 1 for i, v in enumerate(lat) if v == value]
+                assert ranks and min(abs(k - math.ceil(q * len(lat))) for k in ranks) <= max(1, 0.01 * len(lat))
