@@ -141,3 +141,27 @@ def test_model_response_health_counts(spark, data_dir):
             for value, q in ((r.latency_p50_ms, 0.5), (r.latency_p95_ms, 0.95)):
                 ranks = [i + 1 for i, v in enumerate(lat) if v == value]
                 assert ranks and min(abs(k - math.ceil(q * len(lat))) for k in ranks) <= max(1, 0.01 * len(lat))
+
+
+class FakeModel:
+    """A made-up model client for the test: one slow call, one failing call."""
+
+    def generate(self, prompt, settings):
+        import time
+
+        if "slow" in prompt:
+            time.sleep(3)
+        if "fail" in prompt:
+            raise RuntimeError("made up failure")
+        return 200, envelope(f"[{X}]")
+
+
+def test_call_model_captures_failures_per_review(spark):
+    reqs = spark.createDataFrame([("a", "ok text"), ("b", "slow text"), ("c", "fail text")],
+                                 "review_id string, prompt string")
+    raw = enrich.call_model(reqs, FakeModel, workers=2, timeout_s=1.0, partitions=1)
+    rows = {r.review_id: r for r in raw.collect()}
+    assert set(rows) == {"a", "c"}
+    assert rows["c"].body is None
+    out = {r.review_id: r.status_code for r in enrich.enrich_new_reviews(reqs.select("review_id"), raw).collect()}
+    assert out == {"a": None, "b": "TIMEOUT", "c": "INTERNAL_ERROR"}
