@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def earliest_per_key(df: DataFrame, key: str, order: list[Column], count_as: str | None = None) -> DataFrame:
+def earliest_per_key(df: DataFrame, key: str, order: list[Column], count_as: str | None = None,
+                     extra: dict[str, Column] | None = None) -> DataFrame:
     """One row per ``key`` value: the row minimal under ``order`` (each order
-    column ascending, NULLs last), with optional copy count ``count_as``."""
+    column ascending, NULLs last), with optional copy count ``count_as`` and
+    ``extra`` aggregate columns over all of the key's rows."""
     sort_fields = []
     for i, col in enumerate(order):
         sort_fields.append(col.isNull().alias(f"_n{i}"))
@@ -25,8 +27,9 @@ def earliest_per_key(df: DataFrame, key: str, order: list[Column], count_as: str
     aggs = [F.min(packed).alias("_best")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = df.groupBy(key).agg(*aggs)
+    extra = extra or {}
+    out = df.groupBy(key).agg(*aggs, *[agg.alias(name) for name, agg in extra.items()])
     cols = [key] + [F.col("_best._row")[c].alias(c) for c in payload]
     if count_as:
         cols.append(count_as)
-    return out.select(*cols)
+    return out.select(*cols, *extra.keys())

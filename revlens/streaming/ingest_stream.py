@@ -1,60 +1,48 @@
 """The daily ingest as a file stream over every staged batch.
 
-Each micro-batch: ids, the earliest copy per id within the batch, drop ids
-in the initial store, compare with versions this stream already loaded
-(earlier micro-batches only), keep ids that are new or whose copy was
-collected earlier than the loaded one, enrich from landed responses and
-write the batch to ``<sink>/batch=<id>`` (overwritten on replay, so a
-replayed micro-batch is absorbed). Readers take, per id, the version the
-copy order prefers; a review seen again later is never loaded twice.
+The stream of staged rows gets its ids, loses ids already in the initial
+store (a stream-static anti join), and feeds one stateful aggregation keyed
+by review id that keeps the preferred copy (earliest collected, then the
+smallest branch number) in the checkpointed state store. Each kept copy
+carries the timestamp of the micro-batch it arrived in; the aggregation also
+tracks the id's first and latest micro-batch times. In update mode Spark
+emits every id a micro-batch touched; only ids whose kept copy arrived in
+that micro-batch (new ids, or an earlier-collected copy) are enriched and
+written, to ``<sink>/batch=<id>``, overwritten on replay. So a review seen
+again later is never loaded twice, no micro-batch re-reads what earlier ones
+loaded, and processed_at is the time of the micro-batch that first saw the
+id. Readers take the newest version per id.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.text import normalize_arabic
+from revlens.functions.times import format_store_stamp
 from revlens.operators.earliest import earliest_per_key
 from revlens.plans import enrich, ingest, staging
 from revlens.streaming.sources import changelog_path
 
 
-def _sort_key(prefix: str = ""):
-    c, b = F.col(f"{prefix}collected_at"), F.col(f"{prefix}branch_id")
-    return F.struct(c.isNull().alias("a"), c.alias("b"), b.isNull().alias("c"), b.alias("d"))
-
-
-def _loaded_before(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
-    if batch_id == 0 or not ingest._exists(spark, sink):
-        return None
-    prior = spark.read.parquet(sink).where(F.col("batch") < batch_id)
-    best = earliest_per_key(prior.select("review_id", "collected_at", "branch_id", "processed_at", "batch"),
-                            "review_id", [F.col("collected_at"), F.col("branch_id")])
-    first = prior.groupBy("review_id").agg(F.min("processed_at").alias("first_processed_at"))
-    return best.join(first, "review_id")
+def kept_copies(rows: DataFrame, store: DataFrame) -> DataFrame:
+    """Streaming: the preferred copy per new review id, with batch times."""
+    fresh = staging.with_review_id(rows).join(staging.stored_ids(store), "review_id", "left_anti")
+    fresh = fresh.withColumn("_arrived", F.current_timestamp())
+    return earliest_per_key(fresh, "review_id", staging.copy_order(fresh),
+                            extra={"_first_seen": F.min("_arrived"), "_last_seen": F.max("_arrived")})
 
 
-def micro_batch_writer(store_ids: DataFrame, responses: DataFrame, sink: str, clock=None):
-    """The foreachBatch body for a stream of conformed staged rows."""
-    clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+def micro_batch_writer(responses: DataFrame, sink: str):
+    """The foreachBatch body: enrich and write the ids whose kept copy is new."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        kept = staging.earliest_copies(staging.with_review_id(batch))
-        fresh = kept.join(store_ids, "review_id", "left_anti")
-        fresh = staging.typed(fresh).withColumn("normalized_text", normalize_arabic(F.col("raw_review")))
-        prior = _loaded_before(spark, sink, batch_id)
-        stamp = F.lit(clock().strftime("%Y-%m-%d %H:%M:%S.%f")[:-3])
-        if prior is not None:
-            fresh = fresh.join(prior.select("review_id", _sort_key().alias("_old"), "first_processed_at"),
-                               "review_id", "left")
-            fresh = fresh.where(F.col("_old").isNull() | (_sort_key() < F.col("_old")))
-            stamp = F.coalesce(F.col("first_processed_at"), stamp)
+        changed = batch.where(F.col("_arrived") == F.col("_last_seen"))
+        fresh = staging.typed(changed).withColumn("normalized_text", normalize_arabic(F.col("raw_review")))
         relevant = responses.join(fresh.select("review_id"), "review_id", "left_semi")
-        rows = ingest.enriched_rows(fresh, enrich.validate_aspects(relevant), processed_at=stamp)
+        rows = ingest.enriched_rows(fresh, enrich.validate_aspects(relevant),
+                                    processed_at=format_store_stamp(F.col("_first_seen")))
         rows.write.mode("overwrite").partitionBy("processing_date").parquet(changelog_path(sink, batch_id))
 
     return process
@@ -67,19 +55,19 @@ def start_stream_ingest(streams: dict[str, DataFrame], store: DataFrame, respons
     rows = conformed[0]
     for c in conformed[1:]:
         rows = rows.unionByName(c)
-    writer = (rows.writeStream.foreachBatch(micro_batch_writer(staging.stored_ids(store), responses, sink))
-              .option("checkpointLocation", checkpoint))
+    writer = (kept_copies(rows, store).writeStream.outputMode("update")
+              .foreachBatch(micro_batch_writer(responses, sink)).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def loaded_rows(spark: SparkSession, sink: str) -> DataFrame:
-    """Current stream-loaded rows: per id, the preferred copy."""
+    """Current stream-loaded rows: per id, the version of the newest batch."""
     if not ingest._exists(spark, sink):
         return spark.createDataFrame([], ingest_schema())
     versions = spark.read.parquet(sink)
-    best = earliest_per_key(versions.drop("batch"), "review_id", [F.col("collected_at"), F.col("branch_id")])
-    return best.select(*ingest.INGEST_COLUMNS)
+    newest = earliest_per_key(versions, "review_id", [-F.col("batch")])
+    return newest.select(*ingest.INGEST_COLUMNS)
 
 
 def ingest_schema():

@@ -99,6 +99,10 @@ def test_ingest_stream_keeps_earliest_copy_once(spark, root, tmp_path):
         streams[src] = stream_folder(spark, dest, schema, max_files_per_trigger=1)
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     ingest_stream.start_stream_ingest(streams, store, responses, sink, ckpt).awaitTermination()
+    drop_last_commit(ckpt)
+    ingest_stream.start_stream_ingest(streams, store, responses, sink, ckpt).awaitTermination()
+    versions = spark.read.parquet(sink)
+    assert versions.count() == versions.select("review_id", "collected_at", "branch_id").distinct().count()
     got = ingest_stream.loaded_rows(spark, sink).drop("processed_at", "processing_date")
     staged = {src: spark.read.parquet(os.path.join(root, f"{t}.parquet")) for src, t in STAGED_TABLES.items()}
     fresh = ingest.fresh_reviews(staged, store, latest_only=False)
