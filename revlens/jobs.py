@@ -232,7 +232,7 @@ def collect_branch_reviews(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     staging_root = new_work_dir(spark, "staging")
     rows, report = collect.collect_branch_reviews(t.branches, t.place_payloads, staging_root)
-    report.write.mode("overwrite").parquet(f"{staging_root}/_reports/collection")
+    report.write.parquet(f"{staging_root}/_reports/collection")
     return rows
 
 
@@ -366,7 +366,7 @@ def train_tech_classifier(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "tech-classifier")
     scores, accuracy = classifier.train_tech_classifier(_parsed_records(spark, root), _tables(spark, root).tender_labels,
                                                         f"{work}/model")
-    accuracy.write.mode("overwrite").parquet(f"{work}/holdout_accuracy")
+    accuracy.write.parquet(f"{work}/holdout_accuracy")
     logging.getLogger(__name__).info("held-out accuracy: %s", accuracy.first().asDict())
     return scores
 

@@ -67,5 +67,5 @@ def train_tech_classifier(parsed: DataFrame, labels: DataFrame, model_path: str
     examples = labelled_examples(parsed, labels).cache()
     model = train(examples)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     return score(model, parsed), holdout_accuracy(model, examples)

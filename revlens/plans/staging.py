@@ -205,5 +205,5 @@ def validate_staged_rows(staged: dict[str, DataFrame], source_columns: dict[str,
 
 
 def write_validated(accepted: DataFrame, quarantined: DataFrame, accepted_path: str, quarantine_path: str) -> None:
-    accepted.write.mode("overwrite").parquet(accepted_path)
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
+    accepted.write.parquet(accepted_path)
+    quarantined.write.parquet(quarantine_path)

@@ -276,16 +276,18 @@ ROUTED_COLUMNS = ("source", "pos", "route", "label", "method", "reason", "model_
 
 
 def write_routed(routed: DataFrame, feeds: list[str], root: str) -> None:
-    """Overwrite each feed's accepted and review sets as UTF-8 JSON lines under
-    ``<root>/<route>/<feed>``; a feed with no rows for a route gets an empty
-    set (an empty folder marked complete)."""
-    routed.write.mode("overwrite").partitionBy("route", "source").json(root)
+    """Write each feed's accepted and review sets as UTF-8 JSON lines under
+    ``<root>/route=<route>/source=<feed>``; a feed with no rows for a route
+    gets an empty set (an empty folder marked complete). ``root`` must be a
+    new folder: every run writes a complete new set of outputs (a later run's
+    folder supersedes an earlier one), and nothing existing is removed."""
+    routed.write.partitionBy("route", "source").json(root)
     present = {(r.route, r.source) for r in routed.select("route", "source").distinct().collect()}
     empty = routed.limit(0).drop("route", "source")
     for feed in feeds:
         for name in ("accepted", "review"):
             if (name, feed) not in present:
-                empty.write.mode("overwrite").json(f"{root}/route={name}/source={feed}")
+                empty.write.json(f"{root}/route={name}/source={feed}")
 
 
 def run_triage(records: DataFrame, lexicon: DataFrame, weights: DataFrame, out_root: str | None = None,
@@ -307,8 +309,8 @@ def run_triage(records: DataFrame, lexicon: DataFrame, weights: DataFrame, out_r
     if out_root:
         feeds = [r.source for r in summary.select("source").collect()]
         write_routed(routed.drop("record_json"), feeds, f"{out_root}/routed")
-        summary.write.mode("overwrite").parquet(f"{out_root}/summary")
-        totals.write.mode("overwrite").parquet(f"{out_root}/totals")
-        bad.write.mode("overwrite").parquet(f"{out_root}/quarantine")
+        summary.write.parquet(f"{out_root}/summary")
+        totals.write.parquet(f"{out_root}/totals")
+        bad.write.parquet(f"{out_root}/quarantine")
         log.info("triage totals: %s", totals.first().asDict())
     return {"routed": routed.select(*ROUTED_COLUMNS), "summary": summary, "totals": totals, "quarantine": bad}

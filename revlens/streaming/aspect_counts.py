@@ -3,10 +3,11 @@
 Two stateful queries share the mention stream: one counts mentions per
 (aspect, polarity); the other first drops repeated (aspect, polarity,
 review_id) triples, then counts them, giving distinct reviews. Both run in
-update mode and append the counts they changed to a changelog partitioned
-by micro-batch id; a replayed micro-batch overwrites its own partition, so
-replays change nothing. Counts only grow, so the current value of a key is
-its largest logged count.
+update mode and append the counts they changed to a changelog with one
+folder per micro-batch attempt; a replayed micro-batch adds an identical
+attempt and readers take one committed attempt per micro-batch, so replays
+change nothing. Counts only grow, so the current value of a key is its
+largest logged count.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.mentions import explode_mentions
-from revlens.streaming.sources import changelog_path
+from revlens.streaming.sources import changelog_path, read_changelog
 
 KEYS = ("aspect", "polarity")
 
 
 def _log_to(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(changelog_path(sink, batch_id))
+        batch.write.parquet(changelog_path(sink, batch_id))
     return write
 
 
@@ -44,8 +45,8 @@ def start_aspect_counts(store_stream: DataFrame, sink_root: str, checkpoint_root
 
 def current_counts(spark: SparkSession, sink_root: str) -> DataFrame:
     """(aspect, polarity, mentions, reviews) as of the last committed batch."""
-    m = spark.read.parquet(f"{sink_root}/mentions").groupBy(*KEYS).agg(F.max("mentions").alias("mentions"))
-    r = spark.read.parquet(f"{sink_root}/reviews").groupBy(*KEYS).agg(F.max("reviews").alias("reviews"))
+    m = read_changelog(spark, f"{sink_root}/mentions").groupBy(*KEYS).agg(F.max("mentions").alias("mentions"))
+    r = read_changelog(spark, f"{sink_root}/reviews").groupBy(*KEYS).agg(F.max("reviews").alias("reviews"))
     cond = (m["aspect"].eqNullSafe(r["aspect"])) & (m["polarity"].eqNullSafe(r["polarity"]))
     joined = m.join(r, cond, "left")
     return joined.select(m["aspect"], m["polarity"], m["mentions"],

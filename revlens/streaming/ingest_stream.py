@@ -8,7 +8,8 @@ carries the timestamp of the micro-batch it arrived in; the aggregation also
 tracks the id's first and latest micro-batch times. In update mode Spark
 emits every id a micro-batch touched; only ids whose kept copy arrived in
 that micro-batch (new ids, or an earlier-collected copy) are enriched and
-written, to ``<sink>/batch=<id>``, overwritten on replay. So a review seen
+written, to ``<sink>/batch=<id>/attempt=<uuid>`` (a replay adds an attempt;
+readers take one committed attempt per micro-batch). So a review seen
 again later is never loaded twice, no micro-batch re-reads what earlier ones
 loaded, and processed_at is the time of the micro-batch that first saw the
 id. Readers take the newest version per id.
@@ -23,7 +24,7 @@ from revlens.functions.text import normalize_arabic
 from revlens.functions.times import format_store_stamp
 from revlens.operators.earliest import earliest_per_key
 from revlens.plans import enrich, ingest, staging
-from revlens.streaming.sources import changelog_path
+from revlens.streaming.sources import changelog_path, read_changelog
 
 
 def kept_copies(rows: DataFrame, store: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def micro_batch_writer(responses: DataFrame, sink: str):
         relevant = responses.join(fresh.select("review_id"), "review_id", "left_semi")
         rows = ingest.enriched_rows(fresh, enrich.validate_aspects(relevant),
                                     processed_at=format_store_stamp(F.col("_first_seen")))
-        rows.write.mode("overwrite").partitionBy("processing_date").parquet(changelog_path(sink, batch_id))
+        rows.write.partitionBy("processing_date").parquet(changelog_path(sink, batch_id))
 
     return process
 
@@ -62,10 +63,10 @@ def start_stream_ingest(streams: dict[str, DataFrame], store: DataFrame, respons
 
 
 def loaded_rows(spark: SparkSession, sink: str) -> DataFrame:
-    """Current stream-loaded rows: per id, the version of the newest batch."""
-    if not ingest._exists(spark, sink):
+    """Current stream-loaded rows: per id, the version of the newest committed batch."""
+    versions = read_changelog(spark, sink)
+    if versions is None:
         return spark.createDataFrame([], ingest_schema())
-    versions = spark.read.parquet(sink)
     newest = earliest_per_key(versions, "review_id", [-F.col("batch")])
     return newest.select(*ingest.INGEST_COLUMNS)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,4 +29,39 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType
 
 
 def changelog_path(sink: str, batch_id: int) -> str:
-    return f"{sink}/batch={batch_id}"
+    """A new folder for one attempt at micro-batch ``batch_id``.
+
+    A micro-batch replayed after a failure writes a second attempt beside the
+    first instead of removing it; attempts of one micro-batch hold the same
+    rows (same offsets, same state version, same batch time), and readers
+    take one committed attempt per micro-batch."""
+    return f"{sink}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+
+
+def committed_attempts(spark: SparkSession, sink: str) -> list[str]:
+    """One committed attempt folder per micro-batch (the first by name among
+    those whose write completed). Only folder names are listed."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{sink}/batch=*/attempt=*/_SUCCESS")
+    statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
+    chosen = {}
+    for st in statuses:
+        attempt = st.getPath().getParent()
+        batch = attempt.getParent().getName()
+        name = attempt.toString()
+        if batch not in chosen or name < chosen[batch]:
+            chosen[batch] = name
+    return [chosen[b] for b in sorted(chosen)]
+
+
+def read_changelog(spark: SparkSession, sink: str, schema: T.StructType | None = None):
+    """All committed micro-batch output of a sink, with its ``batch`` column;
+    None when nothing is committed yet."""
+    paths = committed_attempts(spark, sink)
+    if not paths:
+        return None
+    reader = spark.read.option("basePath", sink)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths).drop("attempt")

@@ -2,7 +2,8 @@
 
 Each micro-batch is classified with the batch rules (lexicon and weights
 fixed for the run) and its routed rows are written to
-``<sink>/batch=<id>/route=<route>/source=<feed>``, overwritten on replay.
+``<sink>/batch=<id>/attempt=<uuid>/route=<route>/source=<feed>``; a replay
+writes a new attempt and readers take one committed attempt per batch.
 Classification is per record, so micro-batch boundaries cannot change a
 decision; readers keep one row per (source, pos).
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators.earliest import earliest_per_key
 from revlens.plans import triage
-from revlens.streaming.sources import changelog_path
+from revlens.streaming.sources import changelog_path, read_changelog
 
 
 def micro_batch_writer(lexicon: DataFrame, weights: DataFrame, sink: str):
@@ -22,9 +23,9 @@ def micro_batch_writer(lexicon: DataFrame, weights: DataFrame, sink: str):
         batch = batch.persist()
         try:
             out = triage.run_triage(batch, lexicon, weights, cache=False)
-            out["routed"].write.mode("overwrite").partitionBy("route", "source").parquet(
+            out["routed"].write.partitionBy("route", "source").parquet(
                 changelog_path(sink, batch_id))
-            out["quarantine"].write.mode("overwrite").parquet(changelog_path(f"{sink}_quarantine", batch_id))
+            out["quarantine"].write.parquet(changelog_path(f"{sink}_quarantine", batch_id))
         finally:
             batch.unpersist()
 
@@ -41,7 +42,10 @@ def start_stream_triage(records: DataFrame, lexicon: DataFrame, weights: DataFra
 
 def routed_rows(spark: SparkSession, sink: str) -> DataFrame:
     """One routed row per (source, pos), from the earliest batch holding it."""
-    rows = spark.read.parquet(sink)
+    rows = read_changelog(spark, sink)
+    if rows is None:
+        return spark.createDataFrame([], "source string, pos bigint, route string, label int, method string, "
+                                         "reason string, model_score double")
     rows = rows.withColumn("_key", F.concat_ws("\u0001", F.col("source"), F.col("pos").cast("string")))
     best = earliest_per_key(rows, "_key", [F.col("batch")])
     return best.select(*triage.ROUTED_COLUMNS)

@@ -101,7 +101,10 @@ def test_ingest_stream_keeps_earliest_copy_once(spark, root, tmp_path):
     ingest_stream.start_stream_ingest(streams, store, responses, sink, ckpt).awaitTermination()
     drop_last_commit(ckpt)
     ingest_stream.start_stream_ingest(streams, store, responses, sink, ckpt).awaitTermination()
-    versions = spark.read.parquet(sink)
+    from revlens.streaming.sources import committed_attempts, read_changelog
+
+    assert len(glob.glob(os.path.join(sink, "batch=*", "attempt=*"))) > len(committed_attempts(spark, sink))
+    versions = read_changelog(spark, sink)
     assert versions.count() == versions.select("review_id", "collected_at", "branch_id").distinct().count()
     got = ingest_stream.loaded_rows(spark, sink).drop("processed_at", "processing_date")
     staged = {src: spark.read.parquet(os.path.join(root, f"{t}.parquet")) for src, t in STAGED_TABLES.items()}
