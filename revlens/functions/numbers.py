@@ -27,10 +27,5 @@ def parse_decimal(col: Column) -> Column:
     return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
 
 
-def is_readable_whole(col: Column) -> Column:
-    t = strip_whitespace(col)
-    return t.rlike(_WHOLE) & parse_whole_number(col).isNotNull()
-
-
 def is_blank(col: Column) -> Column:
     return col.isNull() | (strip_whitespace(col) == "")

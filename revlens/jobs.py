@@ -191,8 +191,13 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_staged_rows(spark: SparkSession, root: str) -> DataFrame:
-    _, quarantined, _ = staging.validate_staged_rows(_staged(spark, root), _layouts())
-    return quarantined
+    """Check staged rows; write accepted and quarantined rows to separate
+    tables (and the per-reason counts) in a work folder."""
+    accepted, quarantined, counts = staging.validate_staged_rows(_staged(spark, root), _layouts())
+    work = new_work_dir(spark, "staged-checks")
+    staging.write_validated(accepted, quarantined, f"{work}/accepted", f"{work}/quarantined")
+    counts.write.parquet(f"{work}/reason_counts")
+    return spark.read.parquet(f"{work}/quarantined")
 
 
 # ---- collection -----------------------------------------------------------
@@ -223,8 +228,12 @@ def collection_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def place_profile_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Profiles merged into an empty profile table (a first run)."""
-    return collect.merge_place_profiles(None, collect.place_profiles(_tables(spark, root).place_payloads))
+    """Profiles merged into an empty profile table (a first run), written as
+    a new version of the profile table in a work folder."""
+    merged = collect.merge_place_profiles(None, collect.place_profiles(_tables(spark, root).place_payloads))
+    path = f"{new_work_dir(spark, 'place-profiles')}/profiles"
+    collect.write_place_profiles(merged, path)
+    return spark.read.parquet(path)
 
 
 def collect_branch_reviews(spark: SparkSession, root: str) -> DataFrame:

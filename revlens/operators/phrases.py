@@ -1,11 +1,10 @@
-"""Whole-token phrase matching of texts against ordered phrase lists.
+"""Token n-grams for whole-token phrase matching.
 
 A phrase matches a text when its matching key occurs as a run of whole
 tokens in the text's key. Instead of testing every phrase against every text
 (a product of the two), each text key is cut into its token n-grams up to the
-longest phrase length, and the n-grams are equi-joined with the phrase keys.
-The phrase side is broadcast when a size check allows it, and joined by
-shuffle otherwise; either way the work grows with text length, not with
+longest phrase length and the n-grams are equi-joined with the phrase keys
+(see the triage rule inputs), so the work grows with text length, not with
 texts times phrases.
 """
 
@@ -14,15 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.text import match_key
-from revlens.operators.joins import broadcast_if_small
-
-
-def phrase_keys(lexicon: DataFrame) -> DataFrame:
-    """(list_name, ord, phrase, key, n_tokens) for phrases with a non-empty key;
-    repeated rows collapse."""
-    keyed = lexicon.select("list_name", "ord", "phrase").distinct().withColumn("key", match_key(F.col("phrase")))
-    return keyed.where(F.col("key") != "").withColumn("n_tokens", F.size(F.split("key", " ")))
 
 
 def token_ngrams(key: Column, max_n: int) -> Column:
@@ -42,19 +32,3 @@ def token_ngrams(key: Column, max_n: int) -> Column:
                         lambda g: g.isNotNull())
         levels.append(prev)
     return F.when(key == "", F.array().cast("array<string>")).otherwise(F.array_distinct(F.flatten(F.array(*levels))))
-
-
-def first_matches(texts: DataFrame, id_cols: list[str], fields: dict[str, str], keys: DataFrame,
-                  max_n: int) -> DataFrame:
-    """For each text row and field, the matching phrase with the smallest
-    ord per list: rows (id_cols..., field, list_name, phrase), only where a
-    phrase matched."""
-    exploded = None
-    for name, key_col in fields.items():
-        part = texts.select(*id_cols, F.lit(name).alias("field"),
-                            F.explode(token_ngrams(F.col(key_col), max_n)).alias("gram"))
-        exploded = part if exploded is None else exploded.unionByName(part)
-    dictionary = broadcast_if_small(keys.select(F.col("key").alias("gram"), "list_name", "ord", "phrase"))
-    hits = exploded.join(dictionary, "gram")
-    best = hits.groupBy(*id_cols, "field", "list_name").agg(F.min(F.struct("ord", "phrase")).alias("_m"))
-    return best.select(*id_cols, "field", "list_name", F.col("_m.phrase").alias("phrase"))

@@ -120,7 +120,3 @@ def run_ingest(spark: SparkSession, staged: dict[str, DataFrame], store_paths: l
     append_to_store(rows, target)
     views = reports.refresh_views(spark, read_store(spark, paths), prefix=view_prefix)
     return {"rows": rows, "report": report, "views": views}
-
-
-def default_target(spark: SparkSession, work: str) -> str:
-    return os.path.join(work, "review_store")
