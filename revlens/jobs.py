@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators.mentions import explode_mentions
 from revlens.plans import collect, dashboard, enrich, ingest, offline_model, reports, staging, store_audit, triage
-from revlens.session import ensure_utc, new_work_dir
+from revlens.session import checkpoint_root, ensure_utc, new_work_dir
 from revlens.sources.tables import Tables
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
     ensure_utc(spark)
+    checkpoint_root(spark)
     return Tables(spark, root)
 
 

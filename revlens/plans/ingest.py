@@ -11,7 +11,6 @@ once; raw responses are landed before anything is derived from them.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,15 +44,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
     It is read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
-    directory). Jobs never fall back to a machine-local folder: a missing
-    setting is an error.
+    directory). On a cluster a missing setting is an error: jobs never fall
+    back to a machine-local folder there. Only a local-mode session without
+    the setting gets a fresh scratch folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) before running jobs that write")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir (a shared folder) before running jobs that write")
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return root
 
 
