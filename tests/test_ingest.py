@@ -47,3 +47,39 @@ def test_backend_is_called_once_per_review(spark, data_dir, work):
     n = out["rows"].count()
     out["rows"].collect()
     assert n > 0 and calls.value == n
+
+
+def test_ingest_from_staged_csv_files_equals_table_ingest(spark, data_dir, work):
+    """Write the staged tables as quoted CSV batches (one folder per batch
+    file), read the newest batch of each source back from the files, and
+    ingest: the rows equal an ingest of the tables themselves."""
+    from pyspark.sql import functions as F
+
+    from revlens.sources.staged_csv import read_latest_staged_csv, write_review_csv
+    from revlens.sources.tables import STAGED_LAYOUTS
+
+    root = os.path.join(data_dir, "sf0.01")
+    # CSV has no NULL, so the batches are written from rows whose NULL texts are ''.
+    staged = {s: spark.read.parquet(os.path.join(root, f"{t}.parquet")).fillna("")
+              for s, t in STAGED_TABLES.items()}
+    staging_root = os.path.join(work, "staging")
+    for src, df in staged.items():
+        names = [r.file_name for r in df.select("file_name").distinct().collect()]
+        for name in names:
+            part = df.where(F.col("file_name") == name).select(*STAGED_LAYOUTS[src])
+            write_review_csv(part, os.path.join(staging_root, src, os.path.basename(name)))
+    from_files = read_latest_staged_csv(spark, staging_root)
+    assert set(from_files) == {"gmaps", "twitter", "manual"}
+    responses = spark.read.parquet(os.path.join(root, "model_responses.parquet"))
+    store = spark.read.parquet(os.path.join(root, "review_store.parquet"))
+    run = dt.datetime(2026, 1, 1)
+    got = ingest.enriched_rows(ingest.fresh_reviews(from_files, store), enrich.validate_aspects(responses), run)
+    want = ingest.enriched_rows(ingest.fresh_reviews(staged, store), enrich.validate_aspects(responses), run)
+    cols = [c for c in want.columns if c != "file_name"]
+
+    def key(r):
+        return tuple(None if r[c] is None else str(r[c]) for c in cols)
+
+    got_rows, want_rows = got.collect(), want.collect()
+    assert len(got_rows) == len(want_rows) > 0
+    assert sorted(map(key, got_rows), key=str) == sorted(map(key, want_rows), key=str)
