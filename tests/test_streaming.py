@@ -114,3 +114,29 @@ def test_ingest_stream_keeps_earliest_copy_once(spark, root, tmp_path):
         "processed_at", "processing_date")
     assert got.count() == got.select("review_id").distinct().count()
     assert sorted(map(as_key, got.collect())) == sorted(map(as_key, want.select(*got.columns).collect()))
+
+
+def test_ingest_stream_over_csv_staging_folders(spark, root, tmp_path):
+    from revlens.plans import enrich
+    from revlens.sources.staged_csv import stream_staged_csv, write_review_csv
+    from revlens.sources.tables import STAGED_LAYOUTS
+
+    store = spark.read.parquet(os.path.join(root, "review_store.parquet"))
+    responses = spark.read.parquet(os.path.join(root, "model_responses.parquet"))
+    staging_root = str(tmp_path / "staging")
+    staged = {}
+    for src, table in STAGED_TABLES.items():
+        # CSV has no NULL, so the batches are written from rows whose NULL texts are ''.
+        df = spark.read.parquet(os.path.join(root, f"{table}.parquet")).fillna("")
+        staged[src] = df
+        for name in [r.file_name for r in df.select("file_name").distinct().collect()]:
+            part = df.where(F.col("file_name") == name).select(*STAGED_LAYOUTS[src])
+            write_review_csv(part, os.path.join(staging_root, src, os.path.basename(name)))
+    streams = {src: stream_staged_csv(spark, staging_root, src, max_files_per_trigger=2) for src in STAGED_TABLES}
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    ingest_stream.start_stream_ingest(streams, store, responses, sink, ckpt).awaitTermination()
+    got = ingest_stream.loaded_rows(spark, sink)
+    want = ingest.enriched_rows(ingest.fresh_reviews(staged, store, latest_only=False),
+                                enrich.validate_aspects(responses), processed_at=F.lit("x"))
+    cols = [c for c in want.columns if c not in ("processed_at", "processing_date", "file_name")]
+    assert sorted(map(as_key, got.select(*cols).collect())) == sorted(map(as_key, want.select(*cols).collect()))
