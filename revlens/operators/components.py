@@ -9,8 +9,8 @@ Labels propagate by alternating minimum aggregations: every key takes the
 smallest label of its ids, then every id the smallest label of its keys.
 Both steps are ordinary partially-aggregated group-bys, so a hot key is
 reduced map-side before its shuffle. The loop ends when no id changes label;
-lineage is cut each round by a reliable checkpoint in the cluster's shared
-checkpoint folder, so lost executors recompute at most one round.
+lineage is cut each round by writing the labels as a table in the cluster's
+shared checkpoint folder, so lost executors recompute at most one round.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.session import materialize
+
 
 def connected_components(edges: DataFrame, id_col: str = "id", key_col: str = "key",
                          max_rounds: int = 100, checkpoint: bool = True) -> DataFrame:
@@ -26,13 +28,13 @@ def connected_components(edges: DataFrame, id_col: str = "id", key_col: str = "k
     code point (string ordering)."""
     e = edges.select(F.col(id_col).alias("id"), F.col(key_col).alias("key")).distinct()
     if checkpoint:
-        e = e.checkpoint()
+        e = materialize(e, "components-edges")
     labels = e.groupBy("id").agg(F.min("id").alias("label"))
     for _ in range(max_rounds):
         key_label = e.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
         new_labels = e.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("label"))
         if checkpoint:
-            new_labels = new_labels.checkpoint()
+            new_labels = materialize(new_labels, "components-labels")
         changed = new_labels.alias("n").join(labels.alias("o"), "id").where(
             F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = new_labels

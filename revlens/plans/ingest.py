@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from revlens.functions.text import normalize_arabic
 from revlens.functions.times import format_store_stamp
 from revlens.plans import enrich, reports, staging
+from revlens.session import materialize
 from revlens.sources.tables import REVIEW_STORE_NAMES
 
 INGEST_COLUMNS = REVIEW_STORE_NAMES + ("processing_date",)
@@ -108,13 +109,13 @@ def run_ingest(spark: SparkSession, staged: dict[str, DataFrame], store_paths: l
     ensure_store_table(spark, target)
     paths = list(store_paths) + ([target] if target not in store_paths else [])
     store = read_store(spark, paths)
-    fresh = fresh_reviews(staged, store, source).checkpoint()
+    fresh = materialize(fresh_reviews(staged, store, source), "ingest-fresh")
     if responses is None:
         requests = enrich.build_prompts(fresh)
         raw = backend(requests)
-        responses = enrich.land_responses(raw, landing) if landing else raw.checkpoint()
+        responses = enrich.land_responses(raw, landing) if landing else materialize(raw, "ingest-responses")
     relevant = responses.join(fresh.select("review_id"), "review_id", "left_semi")
-    rows = enriched_rows(fresh, enrich.validate_aspects(relevant), run_ts).checkpoint()
+    rows = materialize(enriched_rows(fresh, enrich.validate_aspects(relevant), run_ts), "ingest-rows")
     report = staging.ingest_report(staged, store)
     append_to_store(rows, target)
     views = reports.refresh_views(spark, read_store(spark, paths), prefix=view_prefix)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs assume. UTC matters: stored times are UTC wall clock texts.
 RECOMMENDED_CONF = {
@@ -64,3 +64,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), "revlens", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table in a fresh folder below the shared
+    checkpoint root and read it back.
+
+    This cuts lineage like a reliable checkpoint (a lost executor never
+    forces recomputation of what came before) while computing ``df`` only
+    once; ``DataFrame.checkpoint()`` computes an unpersisted input twice.
+    """
+    path = os.path.join(new_work_dir(df.sparkSession, name), "data")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
