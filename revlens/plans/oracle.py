@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result SQL can state.
+"""DuckDB statements of what jobs return, for the jobs whose result SQL can state.
 
 Each ``sql/<job>.sql`` computes what the job of that name returns, over the
 tables registered as views under their own names. A first-line comment

@@ -1,5 +1,5 @@
 """Plain-Python statements of the enrichment rules, used as brute-force
-references for the Spark expressions."""
+versions for the Spark expressions."""
 
 from __future__ import annotations
 

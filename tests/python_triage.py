@@ -1,5 +1,5 @@
 """A plain-Python statement of the triage cascade, record by record, used
-as a brute-force reference for the Spark plan."""
+as a brute-force version of the Spark plan."""
 
 from __future__ import annotations
 

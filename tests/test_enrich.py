@@ -6,7 +6,7 @@ import os
 import pytest
 
 from revlens.plans import enrich
-from tests import reference_rules as ref
+from tests import python_rules as ref
 
 X = '{"aspect":"a","polarity":"p"}'
 

@@ -43,6 +43,7 @@ def test_arabic_folds(spark):
 
 
 def test_review_id_check_value_and_null_safety(spark):
+    # A made-up review used as the id check vector, plus rows with NULL keys.
     df = spark.createDataFrame([("gmaps", "Test review", "Test User", "1234567890"), ("gmaps", None, "x", "1"),
                                 ("gmaps", "x", None, "1")], "a string, b string, c string, d string")
     ids = [r.i for r in df.select(review_id(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("i")).collect()]

@@ -8,7 +8,7 @@ import pytest
 from revlens.functions.records import parse_record_py
 from revlens.functions.text import match_key_py
 from revlens.plans import triage
-from tests import reference_triage as ref
+from tests import python_triage as ref
 
 LEX_SCHEMA = "list_name string, ord int, phrase string"
 REC_SCHEMA = "source string, pos bigint, record_json string"
