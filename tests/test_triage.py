@@ -114,3 +114,32 @@ def test_routing_and_outputs(spark, work):
     assert out["totals"].first().total == 3
     assert os.path.isdir(os.path.join(work, "routed", "route=review", "source=f1"))
     assert spark.read.json(os.path.join(work, "routed", "route=accepted")).count() == 1
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_rule_inputs_match_brute_force(spark, data_dir, sf):
+    root = os.path.join(data_dir, sf)
+    records = spark.read.parquet(os.path.join(root, "tender_records.parquet"))
+    lexicon = spark.read.parquet(os.path.join(root, "lexicon.parquet"))
+    weights = spark.read.parquet(os.path.join(root, "term_weights.parquet"))
+    lists = ref.lexicon_lists([(r.list_name, r.ord, r.phrase) for r in lexicon.collect()])
+    wmap = {r.term: r.weight for r in weights.collect()}
+    parsed = {}
+    for r in records.collect():
+        p = parse_record_py(r.record_json)
+        if p[0] == "ok":
+            parsed[(r.source, r.pos)] = p
+    inputs = triage.rule_inputs(triage.parsed_ok(triage.parse_records(records)), lexicon, weights).cache()
+    phrases = triage.match_phrases(inputs).collect()
+    assert len(phrases) == 4 * len(parsed)
+    for r in phrases:
+        p = parsed[(r.source, r.pos)]
+        entries = lists.get(r.list_name, [])
+        assert (r.title_phrase, r.context_phrase) == (ref.find(p[6], entries), ref.find(p[7], entries))
+    for r in triage.score_with_margin(inputs).collect():
+        p = parsed[(r.source, r.pos)]
+        want = ref.score(p[6] if p[2] else p[7], wmap)
+        assert r.score == pytest.approx(want, abs=1e-9) and r.label == ref.label_of(r.score)
+    exact_keys = {k for _, _, k in lists.get("source_review_exact", [])}
+    for r in inputs.select("source", "pos", "is_exact").collect():
+        assert r.is_exact == (parsed[(r.source, r.pos)][6] in exact_keys)
