@@ -18,21 +18,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators.joins import broadcast_if_small
 from revlens.session import materialize
 
 
+HOT_KEY_EDGES = 100_000
+SALTS = 64
+
+
 def connected_components(edges: DataFrame, id_col: str = "id", key_col: str = "key",
-                         max_rounds: int = 100, checkpoint: bool = True) -> DataFrame:
+                         max_rounds: int = 100, checkpoint: bool = True,
+                         hot_key_edges: int = HOT_KEY_EDGES, salts: int = SALTS) -> DataFrame:
     """Return (id, component) where component is the smallest id reachable
     through shared keys. Ids with edges only appear; ids are compared by
-    code point (string ordering)."""
+    code point (string ordering).
+
+    A key with at least ``hot_key_edges`` edges (one text shared by a third
+    of all rows, say) is split: its edges are spread over ``salts`` salt
+    values by id hash, and only that key's label is copied once per salt, so
+    the key-to-id step of every round runs in ``salts`` tasks instead of one.
+    Hot keys are found once, by a partial aggregate; their list holds at most
+    (edges / hot_key_edges) keys and is broadcast after a size check.
+    """
     e = edges.select(F.col(id_col).alias("id"), F.col(key_col).alias("key")).distinct()
     if checkpoint:
         e = materialize(e, "components-edges")
+    hot = e.groupBy("key").agg(F.count(F.lit(1)).alias("_deg")).where(F.col("_deg") >= hot_key_edges).select(
+        "key", F.lit(True).alias("_hot"))
+    hot = broadcast_if_small(hot)
+    salted = e.join(hot, "key", "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("id"), F.lit(salts))).otherwise(F.lit(0)).cast("int"))
+    salted = salted.select("id", "key", "_salt")
+    all_salts = F.array(*[F.lit(i) for i in range(salts)])
     labels = e.groupBy("id").agg(F.min("id").alias("label"))
     for _ in range(max_rounds):
         key_label = e.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
-        new_labels = e.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("label"))
+        key_label = key_label.join(hot, "key", "left").select(
+            "key", "klabel",
+            F.explode(F.when(F.col("_hot"), all_salts).otherwise(F.array(F.lit(0)))).alias("_salt"))
+        new_labels = salted.join(key_label, ["key", "_salt"]).groupBy("id").agg(F.min("klabel").alias("label"))
         if checkpoint:
             new_labels = materialize(new_labels, "components-labels")
         changed = new_labels.alias("n").join(labels.alias("o"), "id").where(

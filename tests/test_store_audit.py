@@ -94,3 +94,16 @@ def test_approximations_within_bounds(spark, root):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == value]
             assert ranks and min(abs(k - target) for k in ranks) <= tol
+
+
+def test_components_with_hot_keys_split(spark):
+    from revlens.operators.components import connected_components
+
+    # Made-up edges: one key shared by most ids, a small chain, a loner.
+    edges = [(f"h{i:03d}", "hot") for i in range(300)] + [("a", "k1"), ("b", "k1"), ("b", "k2"), ("c", "k2"),
+                                                        ("h007", "k3"), ("z", "k3"), ("solo", "k9")]
+    df = spark.createDataFrame(edges, "id string, key string")
+    plain = {r.id: r.component for r in connected_components(df, hot_key_edges=10**9).collect()}
+    split = {r.id: r.component for r in connected_components(df, hot_key_edges=50, salts=8).collect()}
+    assert plain == split
+    assert split["z"] == "h000" and split["c"] == "a" and split["solo"] == "solo"
