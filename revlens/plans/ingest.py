@@ -116,7 +116,8 @@ def run_ingest(spark: SparkSession, staged: dict[str, DataFrame], store_paths: l
         responses = enrich.land_responses(raw, landing) if landing else materialize(raw, "ingest-responses")
     relevant = responses.join(fresh.select("review_id"), "review_id", "left_semi")
     rows = materialize(enriched_rows(fresh, enrich.validate_aspects(relevant), run_ts), "ingest-rows")
-    report = staging.ingest_report(staged, store)
+    # The report describes this run: it is taken before the rows are appended.
+    report = materialize(staging.ingest_report(staged, store), "ingest-report")
     append_to_store(rows, target)
     views = reports.refresh_views(spark, read_store(spark, paths), prefix=view_prefix)
     return {"rows": rows, "report": report, "views": views}

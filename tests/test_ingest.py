@@ -20,10 +20,16 @@ def test_second_run_adds_nothing(spark, data_dir, work):
     assert len(rows) == len({r.review_id for r in rows}) > 0
     assert {r.processed_at for r in rows} == {"2026-01-02 03:04:05.000"}
     assert all(json.loads(r.absa_result_json) for r in rows)
-    assert {r.data_source: r.status for r in first["report"].collect()}.keys() == {"gmaps", "twitter", "manual"}
+    report = {r.data_source: (r.status, r.records) for r in first["report"].collect()}
+    per_source = {}
+    for r in rows:
+        per_source[r.data_source] = per_source.get(r.data_source, 0) + 1
+    assert report == {s: ("success" if per_source.get(s) else "no_new_data", per_source.get(s, 0))
+                      for s in ("gmaps", "twitter", "manual")}
     assert all(r.published for r in first["views"].collect())
     second = ingest.run_ingest(spark, staged, [base], target, responses=responses, run_ts=run)
     assert second["rows"].count() == 0
+    assert {r.status for r in second["report"].collect()} == {"no_new_data"}
     assert spark.read.parquet(target).count() == len(rows)
 
 
