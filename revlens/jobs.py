@@ -439,3 +439,9 @@ def model_response_health(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_shift_by_branch(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.sentiment_shift_by_branch(_mentions(spark, root))
+
+
+def repeat_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    store = _tables(spark, root).review_store
+    mentions = explode_mentions(store, keep=("review_id", "author_url", "author_id"))
+    return store_audit.repeat_reviewers(store, mentions)

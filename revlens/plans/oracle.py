@@ -15,7 +15,7 @@ import re
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 # Files that only serve as building blocks for others.
-HELPERS = ("reviews_parsed_with_branch", "staged_union", "staged_typed", "staged_latest", "resolved_payloads")
+HELPERS = ("reviews_parsed_with_branch", "reviews_parsed_with_author", "staged_union", "staged_typed", "staged_latest", "resolved_payloads")
 
 
 def _raw(name: str) -> str:

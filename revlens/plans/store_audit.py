@@ -12,7 +12,7 @@ from revlens.operators.components import connected_components
 from revlens.operators.joins import broadcast_if_small
 from revlens.operators.shares import share_of_total
 from revlens.sources.tables import REVIEW_STORE_NAMES
-from revlens.taxonomy import ASPECTS, FAILURE_ASPECT, POLARITIES
+from revlens.taxonomy import ASPECTS, FAILURE_ASPECT, NEGATIVE, POLARITIES, POSITIVE
 
 
 def processed_ids(store: DataFrame) -> DataFrame:
@@ -109,3 +109,36 @@ def sentiment_by_city(mentions_with_branch: DataFrame, branches: DataFrame) -> D
     counts = joined.groupBy("city", "polarity").agg(
         F.count(F.lit(1)).alias("mentions"), F.countDistinct("review_id").alias("reviews"))
     return share_of_total(counts, "mentions", ("city",), "share_pct")
+
+
+def reviewer_key():
+    """A reviewer account: the maps profile URL, else the social account id."""
+    url = F.nullif(F.col("author_url"), F.lit(""))
+    account = F.when(F.col("author_id").isNotNull() & (F.col("author_id") != ""),
+                     F.concat(F.lit("account:"), F.col("author_id")))
+    return F.coalesce(url, account)
+
+
+def repeat_reviewers(store: DataFrame, mentions_with_author: DataFrame, min_reviews: int = 2) -> DataFrame:
+    """Reviewers (same profile URL or account) with at least ``min_reviews``
+    distinct reviews, with the places they reviewed and their polarity mix.
+
+    Both sides are aggregated per reviewer before they are joined, and the
+    distinct counts are two-level aggregates, so a prolific reviewer is
+    reduced map-side like any other.
+    """
+    rows = store.where(F.col("review_id").isNotNull()).withColumn("reviewer", reviewer_key()).where(
+        F.col("reviewer").isNotNull())
+    per = rows.groupBy("reviewer").agg(
+        F.min("author_name").alias("author_name"),
+        F.countDistinct("review_id").alias("reviews"),
+        F.countDistinct("place_name").alias("places"),
+    ).where(F.col("reviews") >= min_reviews)
+    ment = mentions_with_author.withColumn("reviewer", reviewer_key()).where(F.col("reviewer").isNotNull()).groupBy(
+        "reviewer").agg(F.count_if(F.col("polarity") == F.lit(POSITIVE)).alias("positive_mentions"),
+                        F.count_if(F.col("polarity") == F.lit(NEGATIVE)).alias("negative_mentions"))
+    out = per.join(ment, "reviewer", "left")
+    pos = F.coalesce(F.col("positive_mentions"), F.lit(0))
+    neg = F.coalesce(F.col("negative_mentions"), F.lit(0))
+    return out.select("reviewer", "author_name", "reviews", "places", pos.alias("positive_mentions"),
+                      neg.alias("negative_mentions"), (pos - neg).alias("net"))

@@ -107,3 +107,26 @@ def test_components_with_hot_keys_split(spark):
     split = {r.id: r.component for r in connected_components(df, hot_key_edges=50, salts=8).collect()}
     assert plain == split
     assert split["z"] == "h000" and split["c"] == "a" and split["solo"] == "solo"
+
+
+def test_repeat_reviewers_on_made_up_store(spark):
+    from revlens.operators.mentions import explode_mentions
+    from revlens.sources.tables import REVIEW_STORE_SCHEMA
+
+    names = [f.name for f in REVIEW_STORE_SCHEMA.fields]
+    pos = '[{"aspect":"السعر","polarity":"إيجابي"}]'
+    neg = '[{"aspect":"السعر","polarity":"سلبي"}]'
+    # Store rows made up for the test: one returning maps reviewer, one returning account, one single review.
+    raw = [("r1", "u1", None, "A", pos), ("r2", "u1", None, "B", neg), ("r2", "u1", None, "B", neg),
+           ("t1", "", "42", None, pos), ("t2", None, "42", None, pos), ("s1", "u9", None, "A", pos)]
+    rows = []
+    for rid, url, acc, place, absa in raw:
+        rec = dict.fromkeys(names)
+        rec.update(review_id=rid, author_url=url, author_id=acc, place_name=place, absa_result_json=absa,
+                   data_source="gmaps", author_name="x")
+        rows.append(tuple(rec[n] for n in names))
+    store = spark.createDataFrame(rows, REVIEW_STORE_SCHEMA)
+    mentions = explode_mentions(store, keep=("review_id", "author_url", "author_id"))
+    got = {r.reviewer: (r.reviews, r.places, r.positive_mentions, r.negative_mentions)
+           for r in store_audit.repeat_reviewers(store, mentions).collect()}
+    assert got == {"u1": (2, 2, 1, 2), "account:42": (2, 0, 2, 0)}
