@@ -139,6 +139,7 @@ def read_latest_reviews(staged: dict[str, DataFrame], source: str = "all") -> Da
     for src, df in chosen.items():
         rows = _conform(df, src).withColumn("_stamp", batch_stamp(F.col("file_name")))
         newest = rows.agg(F.max("_stamp").alias("_stamp"))
+        # ``newest`` is a single-row aggregate.
         parts.append(rows.join(F.broadcast(newest), "_stamp").drop("_stamp"))
     out = parts[0]
     for p in parts[1:]:
@@ -152,6 +153,7 @@ def staged_batch_inventory(staged: dict[str, DataFrame]) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"))
     files = files.withColumn("stamp", batch_stamp(F.col("file_name")))
     newest = files.groupBy("data_source").agg(F.max("stamp").alias("_newest"))
+    # One row per source.
     out = files.join(F.broadcast(newest), "data_source", "left")
     return out.select("data_source", "file_name", "stamp",
                       F.try_to_timestamp(F.col("stamp"), F.lit("yyyyMMdd_HHmmss")).alias("batch_time"),
@@ -165,6 +167,7 @@ def ingest_report(staged: dict[str, DataFrame], store: DataFrame) -> DataFrame:
         stored_ids(store), "review_id", "left_anti")
     counts = fresh.groupBy("data_source").agg(F.count(F.lit(1)).alias("records"))
     sources = latest.sparkSession.range(1).select(F.explode(F.array(*[F.lit(s) for s in SOURCES])).alias("data_source"))
+    # At most one row per source.
     out = sources.join(F.broadcast(counts), "data_source", "left")
     records = F.coalesce(F.col("records"), F.lit(0)).cast("bigint")
     return out.select("data_source", F.when(records > 0, "success").otherwise("no_new_data").alias("status"),

@@ -46,6 +46,8 @@ def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
+    from revlens.operators.joins import broadcast_if_small
+
     lines = (spark.read.option("pathGlobFilter", "*.jsonl").text(folder)
              .select(F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.jsonl$", 1).alias("source"),
                      F.col("_metadata.file_path").alias("_path"), F.col("value").alias("record_json"),
@@ -54,6 +56,7 @@ def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     w = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = segments.select("_path", "_split", "_start",
                               F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    out = lines.join(F.broadcast(offsets), ["_path", "_split"])
+    # One row per input split: broadcast after a size check, else shuffled.
+    out = lines.join(broadcast_if_small(offsets), ["_path", "_split"])
     pos = (F.col("_offset") + F.col("_row") - F.col("_start")).cast("bigint")
     return out.select("source", pos.alias("pos"), "record_json")
