@@ -118,8 +118,9 @@ def refresh_views(spark: SparkSession, store: DataFrame, prefix: str = "", build
     ``published`` false; the others continue. Views on the fact table are
     defined over the published ``reviews_parsed`` view. While the row counts
     are taken, the fact table is persisted (memory, spilling to disk), so it
-    is derived once rather than once per view; it is released afterwards and
-    the views stay ordinary lazy views. Returns (view_name, published, rows).
+    is derived once rather than once per view, and the six dependent counts
+    run as concurrent jobs; the fact table is released afterwards and the
+    views stay ordinary lazy views. Returns (view_name, published, rows).
     """
     builders = builders or {
         "reviews_parsed": lambda: reviews_parsed(store),
@@ -130,21 +131,37 @@ def refresh_views(spark: SparkSession, store: DataFrame, prefix: str = "", build
         "negative_feedback": lambda: negative_feedback(spark.table(prefix + "reviews_parsed")),
         "rating_vs_sentiment": lambda: rating_vs_sentiment(spark.table(prefix + "reviews_parsed")),
     }
-    results = []
-    facts = None
+    from concurrent.futures import ThreadPoolExecutor
+
+    published, results, facts = [], {}, None
+    for name in VIEW_ORDER:
+        try:
+            builders[name]().createOrReplaceTempView(prefix + name)
+            published.append(name)
+        except Exception as exc:  # one broken view must not stop the others
+            log.warning("view %s failed to publish: %s", name, exc)
+            results[name] = (name, False, None)
+
+    def count(name):
+        try:
+            return name, True, spark.table(prefix + name).count()
+        except Exception as exc:  # a view whose query fails is reported, not fatal
+            log.warning("view %s failed to publish: %s", name, exc)
+            return name, False, None
+
     try:
-        for name in VIEW_ORDER:
-            try:
-                df = builders[name]()
-                df.createOrReplaceTempView(prefix + name)
-                if name == "reviews_parsed" and persist_facts:
-                    facts = spark.table(prefix + name).persist(StorageLevel.MEMORY_AND_DISK)
-                rows = spark.table(prefix + name).count()
-                results.append((name, True, rows))
-            except Exception as exc:  # one broken view must not stop the others
-                log.warning("view %s failed to publish: %s", name, exc)
-                results.append((name, False, None))
+        if "reviews_parsed" in published:
+            if persist_facts:
+                facts = spark.table(prefix + "reviews_parsed").persist(StorageLevel.MEMORY_AND_DISK)
+            results["reviews_parsed"] = count("reviews_parsed")
+        # The other counts are independent jobs over the persisted facts or
+        # the store; they run concurrently.
+        rest = [n for n in published if n != "reviews_parsed"]
+        with ThreadPoolExecutor(max_workers=max(1, min(len(rest), 6))) as pool:
+            for row in pool.map(count, rest):
+                results[row[0]] = row
     finally:
         if facts is not None:
             facts.unpersist()
+    results = [results[n] for n in VIEW_ORDER]
     return spark.createDataFrame(results, "view_name string, published boolean, rows bigint")
