@@ -4,6 +4,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.plans import enrich
 from tests import python_rules as ref
@@ -165,3 +166,22 @@ def test_call_model_captures_failures_per_review(spark):
     assert rows["c"].body is None
     out = {r.review_id: r.status_code for r in enrich.enrich_new_reviews(reqs.select("review_id"), raw).collect()}
     assert out == {"a": None, "b": "TIMEOUT", "c": "INTERNAL_ERROR"}
+
+
+def test_offline_backend_reads_cues(spark):
+    from revlens.functions.text import normalize_arabic
+    from revlens.plans.offline_model import offline_responses
+    from revlens.taxonomy import ASPECTS, NEGATIVE, NEUTRAL, POSITIVE
+
+    # Review texts made up for the test.
+    texts = [("a", "المكان نظيف ومرتب"), ("b", "الحمامات غير نظيفة أبدا"), ("c", "الأسعار مبالغ فيها"),
+             ("d", "جئت مع أخي"), ("e", "الموقع سهل والمواقف متوفرة"), ("f", None)]
+    df = spark.createDataFrame(texts, "review_id string, raw_review string").select(
+        "review_id", normalize_arabic(F.col("raw_review")).alias("normalized_text"))
+    got = {r.review_id: (json.loads(r.absa_result_json), r.status_code)
+           for r in enrich.validate_aspects(offline_responses(df)).collect()}
+    assert {"aspect": ASPECTS[0], "polarity": POSITIVE} in got["a"][0]
+    assert {"aspect": ASPECTS[0], "polarity": NEGATIVE} in got["b"][0]
+    assert {"aspect": ASPECTS[5], "polarity": NEGATIVE} in got["c"][0]
+    assert got["d"][1] == "NO_VALID_ASPECTS" and got["f"][1] == "NO_VALID_ASPECTS"
+    assert all(m["polarity"] in (POSITIVE, NEGATIVE, NEUTRAL) for m in got["e"][0])
