@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from revlens.llm.hashing import Block, alphabet, blocks, mix, powers, words
 
 WINDOW = 3
-LINE_WORDS = 24
+LINE_WORDS = 16
 MIN_WORDS = 10
 
 _WORDS = alphabet(lambda b: b != 32 and not 9 <= b <= 13, lower=False)
@@ -35,7 +35,9 @@ def _windows(block: Block, min_words: int):
     rows = np.cumsum(block.data == 10, dtype=np.int32)[found.starts]
     texts = found.texts
     begins = np.ones(n, bool)
-    begins[1:] = (rows[1:] != rows[:-1]) | (texts[1:] != texts[:-1]) | _SENTENCE_END[block.data[found.ends[:-1] - 1]]
+    begins[1:] = (rows[1:] != rows[:-1]) | (texts[1:] != texts[:-1])
+    stops = _SENTENCE_END[block.data[found.ends - 1]]
+    begins[2:] |= stops[1:-1] & ~stops[:-2]  # a mark after every word ends no sentence
     first = np.flatnonzero(begins)
     place = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
     begins |= place % LINE_WORDS == 0
