@@ -85,7 +85,7 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 def powers(n: int, inverse: bool = False) -> np.ndarray:
     """The first ``n`` powers of an odd base modulo 2**64, or of its inverse."""
     name = "inverse" if inverse else "base"
-    if len(_powers.get(name, ())) < n:
+    if name not in _powers or len(_powers[name]) < n:
         base = pow(_BASE, -1, 1 << 64) if inverse else _BASE
         row = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
         row[0] = 1

@@ -37,4 +37,11 @@ LABELLED_PAGES = [
     <h1>Short note</h1><p>It rained.</p></article><footer>Copyright of the page. Some words on the house.</footer>""",
     f"""<body data-main=no><div id='nav'>{_LINKS}</div><div><div data-main=yes><h2>Plain page</h2>{_P}{_P}{_P}</div></div>
     <form class='search'><label>Search</label><input name=q></form><div class='disclaimer'><p>No liability.</p></div>""",
+    f"""<body data-main=no><nav>{_LINKS}</nav><article data-main=yes><h1>Packing</h1>{_P}<ul><li>A warm coat</li><li>Two maps
+    </li><li>Tea</li></ul><ol><li>Fold the coat.</li><li>Roll the maps.</li></ol>{_P}<section class='comments' data-main=no>
+    <h2>Comments</h2><p>I never take tea.</p><p>Good list!</p></section></article><footer><p>All rights reserved</p></footer>""",
+    f"""<body data-main=no><header><h1>The paper</h1>{_LINKS}</header><article data-main=yes><h2>Fog</h2>{_P}<ul><li>No ferries</li>
+    <li>No planes</li></ul><section id='comments' data-main=no><h3>Comments</h3><div class='comment'><p>Still foggy here.</p>
+    </div></section></article><aside><p>See also: rain</p></aside><footer><p>Printed in town</p></footer>""",
+    f"""<p data-main=yes>The letter came on a Monday.</p>{_P.replace("<p>", "<p data-main=yes>")}""",
 ]

@@ -1,8 +1,8 @@
 """Main text of web pages by belief propagation over their element trees.
 
-Each element of a page is content or not. What an element looks like (its tag,
-the words of its class, id and role, its share of linked text) speaks for one or the
-other, and so does its parent, since content holds content. Sum-product
+Each element of a page is content or not. What an element and its parent look
+like (tag, words of class, id and role, share of linked text) speaks for one or
+the other, and so does what the parent is, since content holds content. Sum-product
 messages up and down the tree give the probability of each element; text whose
 element is content more likely than not is the main text. All factors are
 counted in labelled pages.
@@ -120,17 +120,18 @@ class Tree(HTMLParser):
 
 
 class Model(NamedTuple):
-    """Log-odds of content: of an element by what it looks like, and by its
-    parent (not content, content)."""
+    """``looks``: log-odds of content by each thing that an element looks like;
+    ``parents``: chance of not content and content, by what the parent is."""
 
     looks: dict[str, float]
     parents: tuple[tuple[float, float], tuple[float, float]]
 
 
-def _looks(element: Element) -> set[str]:
+def _looks(element: Element, parent: Element) -> set[str]:
     share = element.linked / element.text if element.text else -1
-    linked = "none" if share < 0 else "text" if share < 0.3 else "mixed" if share < 0.8 else "links"
-    return {f"<{element.tag}>", f"{linked} in page", *element.words}
+    linked = "none" if share < 0 else "plain" if share < 0.3 else "mixed" if share < 0.8 else "linked"
+    around = {f"in {look}" for look in (f"<{parent.tag}>", *parent.words)}
+    return {f"<{element.tag}>", f"{linked} text", *element.words, *around}
 
 
 def _gather(elements: list[Element]) -> None:
@@ -140,7 +141,7 @@ def _gather(elements: list[Element]) -> None:
         elements[element.parent].linked += element.linked
 
 
-def train(pages: list[str] = LABELLED_PAGES, smoothing: float = 0.3) -> Model:
+def train(pages: list[str] = LABELLED_PAGES, smoothing: float = 0.05) -> Model:
     """Count the factors in pages whose elements carry ``data-main="yes"`` or
     ``"no"``; what has no such mark is labelled as the element around it."""
     looks: dict[bool, Counter] = {True: Counter(), False: Counter()}
@@ -151,7 +152,7 @@ def train(pages: list[str] = LABELLED_PAGES, smoothing: float = 0.3) -> Model:
         _gather(elements)
         for element in elements[1:]:
             label = bool(element.label)
-            looks[label].update(_looks(element))
+            looks[label].update(_looks(element, elements[element.parent]))
             totals[label] += 1
             pairs[bool(elements[element.parent].label), label] += 1
     odds = {look: math.log((looks[True][look] + smoothing) / (totals[True] + 2 * smoothing))
@@ -167,7 +168,7 @@ def mark_content(elements: list[Element], model: Model) -> None:
     (nn, nc), (cn, cc) = model.parents
     _gather(elements)
     for element in elements:
-        element.odds = sum(model.looks.get(look, 0.0) for look in _looks(element))
+        element.odds = sum(model.looks.get(look, 0.0) for look in _looks(element, elements[element.parent]))
     elements[0].odds = -2.0  # a page as a whole is not its main text
     for element in reversed(elements[1:]):
         own = math.exp(max(-30.0, min(30.0, element.odds)))
