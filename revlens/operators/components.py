@@ -1,16 +1,17 @@
-"""Connected components of ids linked through shared keys.
+"""Connected components of ids that are tied together by links or shared keys.
 
-The graph is bipartite: ids on one side, link keys (a text hash, an account
-URL) on the other, with one edge per (id, key) pair. No pairs of ids are
-ever produced, so a key shared by a third of all rows costs one edge per row,
-not a quadratic number of pairs.
+``components_of_links`` takes pairs of linked ids and alternates two star
+operations. The large star ties every larger neighbour of an id to the
+smallest id around it, the small star ties the smaller neighbours to the
+smallest of them. Chains fold onto themselves, so the number of rounds grows
+with the logarithm of the longest chain, and the loop ends when a round
+changes nothing; there is no limit on rounds.
 
-Labels propagate by alternating minimum aggregations: every key takes the
-smallest label of its ids, then every id the smallest label of its keys.
-Both steps are ordinary partially-aggregated group-bys, so a hot key is
-reduced map-side before its shuffle. The loop ends when no id changes label;
-lineage is cut each round by writing the labels as a table in the cluster's
-shared checkpoint folder, so lost executors recompute at most one round.
+Each round is a partially aggregated minimum and a join with it. A hot id (the
+centre of a star that holds a third of all rows) is reduced before its shuffle
+in the former and split by adaptive skew-join handling in the latter. The links
+are written as a table in the shared checkpoint folder after every round, so a
+lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -18,52 +19,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.operators.joins import broadcast_if_small
 from revlens.session import materialize
 
 
-HOT_KEY_EDGES = 100_000
-SALTS = 64
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("_b")).select("a", F.least("a", "_b").alias("least"))
+    tied = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return tied.distinct()
 
 
-def connected_components(edges: DataFrame, id_col: str = "id", key_col: str = "key",
-                         max_rounds: int = 100, checkpoint: bool = True,
-                         hot_key_edges: int = HOT_KEY_EDGES, salts: int = SALTS) -> DataFrame:
-    """Return (id, component) where component is the smallest id reachable
-    through shared keys. Ids with edges only appear; ids are compared by
-    code point (string ordering).
+def _small_star(links: DataFrame) -> DataFrame:
+    """``links`` point from a larger id ``a`` to a smaller id ``b``."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    tied = links.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return tied.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
+
+
+def _fingerprint(links: DataFrame):
+    return links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
 
-    A key with at least ``hot_key_edges`` edges (one text shared by a third
-    of all rows, say) is split: its edges are spread over ``salts`` salt
-    values by id hash, and only that key's label is copied once per salt, so
-    the key-to-id step of every round runs in ``salts`` tasks instead of one.
-    Hot keys are found once, by a partial aggregate; their list holds at most
-    (edges / hot_key_edges) keys and is broadcast after a size check.
-    """
-    e = edges.select(F.col(id_col).alias("id"), F.col(key_col).alias("key")).distinct()
-    if checkpoint:
-        e = materialize(e, "components-edges")
-    hot = e.groupBy("key").agg(F.count(F.lit(1)).alias("_deg")).where(F.col("_deg") >= hot_key_edges).select(
-        "key", F.lit(True).alias("_hot"))
-    hot = broadcast_if_small(hot)
-    salted = e.join(hot, "key", "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("id"), F.lit(salts))).otherwise(F.lit(0)).cast("int"))
-    salted = salted.select("id", "key", "_salt")
-    all_salts = F.array(*[F.lit(i) for i in range(salts)])
-    labels = e.groupBy("id").agg(F.min("id").alias("label"))
-    for _ in range(max_rounds):
-        key_label = e.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
-        key_label = key_label.join(hot, "key", "left").select(
-            "key", "klabel",
-            F.explode(F.when(F.col("_hot"), all_salts).otherwise(F.array(F.lit(0)))).alias("_salt"))
-        new_labels = salted.join(key_label, ["key", "_salt"]).groupBy("id").agg(F.min("klabel").alias("label"))
-        if checkpoint:
-            new_labels = materialize(new_labels, "components-labels")
-        changed = new_labels.alias("n").join(labels.alias("o"), "id").where(
-            F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("id").alias(id_col), F.col("label").alias("component"))
+def components_of_links(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
+    """Return (id, component) for every id that has a link to another id;
+    component is the smallest id reachable. Links are undirected; repeated
+    links, links of an id to itself and links with a null end are ignored."""
+    a, b = F.col(left), F.col(right)
+    links = materialize(links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(),
+                        "links")
+    before, now = None, _fingerprint(links)
+    while now != before and now[0]:
+        links = materialize(_small_star(_large_star(links)), "links")
+        before, now = now, _fingerprint(links)
+    labels = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    return labels.unionByName(labels.select(F.col("component").alias("id"), "component").distinct())
+
+
+def connected_components(edges: DataFrame, id_col: str = "id", key_col: str = "key") -> DataFrame:
+    """Return (id, component) where component is the smallest id reachable
+    through shared keys. Every id with an edge appears; ids are compared by
+    code point (string ordering). A key ties its ids to the smallest of them,
+    so no pairs of ids are produced, however many share the key."""
+    edges = edges.select(F.col(id_col).alias("id"), F.col(key_col).alias("key")).where("id is not null").distinct()
+    edges = materialize(edges, "components-edges")
+    least = edges.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least <> most")
+    links = edges.join(least.drop("most"), "key").where("id <> least")
+    labels = components_of_links(links, "id", "least")
+    ids = edges.select("id").distinct()
+    return ids.join(labels, "id", "left").select(
+        F.col("id").alias(id_col), F.coalesce("component", "id").alias("component"))

@@ -25,11 +25,8 @@ def explode_mentions(store: DataFrame, keep: tuple[str, ...] = ("review_id", "da
     ``processed_at`` becomes the parsed timestamp.
     """
     parsed = with_strict_json(store.select(*keep, "processed_at", "absa_result_json"), "absa_result_json", "_v")
-    # The timestamp is parsed once per review, before the explode.
-    exploded = parsed.select(*keep, parse_processed_at(F.col("processed_at")).alias("processed_at"),
-                             F.explode(as_array(F.col("_v"))).alias("_element"))
-    members = exploded.select(*keep, "processed_at", field(F.col("_element"), "aspect").alias("_a"),
-                              field(F.col("_element"), "polarity").alias("_p"))
-    mentions = members.select(*keep, "processed_at", scalar_text(F.col("_a")).alias("aspect"),
-                              scalar_text(F.col("_p")).alias("polarity"))
+    # Both labels are read before the explode, which keeps the filter on them above it.
+    labels = F.transform(as_array(F.col("_v")), lambda e: F.struct(
+        scalar_text(field(e, "aspect")).alias("aspect"), scalar_text(field(e, "polarity")).alias("polarity")))
+    mentions = parsed.select(*keep, parse_processed_at(F.col("processed_at")).alias("processed_at"), F.inline(labels))
     return mentions.where(F.col("aspect").isNotNull() & ~F.col("aspect").isin(*SYSTEM_ASPECTS))

@@ -24,9 +24,12 @@ def share_of_total(counts: DataFrame, count_col: str, by: tuple[str, ...], out:
     """Add ``out`` = the row's count as a percentage of the sum over its
     ``by`` partition (or of everything when ``by`` is empty).
 
-    The input is already aggregated, so the window sees one row per group;
-    even the unpartitioned form runs over a small, bounded row set.
+    The input is already aggregated, so a partition holds one row per group.
+    The total over everything is one row, which is joined to all groups.
     """
-    w = Window.partitionBy(*by) if by else Window.partitionBy()
-    total = F.sum(count_col).over(w)
-    return counts.withColumn(out, percent_2dp(F.col(count_col), total))
+    if by:
+        total = F.sum(count_col).over(Window.partitionBy(*by))
+        return counts.withColumn(out, percent_2dp(F.col(count_col), total))
+    total = counts.agg(F.sum(count_col).alias("_total"))
+    joined = counts.crossJoin(F.broadcast(total))
+    return joined.withColumn(out, percent_2dp(F.col(count_col), F.col("_total"))).drop("_total")

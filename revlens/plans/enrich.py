@@ -98,11 +98,21 @@ def enrich_new_reviews(new_ids: DataFrame, responses: DataFrame) -> DataFrame:
     return out.select("review_id", "absa_result_json", "status_code", "n_aspects")
 
 
-def land_responses(raw: DataFrame, path: str) -> DataFrame:
-    """Write raw responses once (keyed by review_id) and read them back, so
-    later derivations never re-run the backend."""
-    raw.write.mode("append").parquet(path)
-    return raw.sparkSession.read.parquet(path)
+def one_response(responses: DataFrame) -> DataFrame:
+    """One response per review id, a usable one (status 200 with a body) first."""
+    best = F.max(F.struct((F.col("http_status") == 200) & F.col("body").isNotNull(), "http_status", "body"))
+    return responses.groupBy("review_id").agg(best.alias("_r")).select("review_id", "_r.http_status", "_r.body")
+
+
+def land_responses(requests: DataFrame, backend, path: str) -> DataFrame:
+    """The responses to ``requests``, landed at ``path``. Only reviews without
+    a landed response are sent to ``backend``, so that a repeated run does not
+    call the model again. The folder is created if it is missing."""
+    spark = requests.sparkSession
+    spark.createDataFrame([], RESPONSE_SCHEMA).write.mode("append").parquet(path)
+    landed = spark.read.schema(RESPONSE_SCHEMA).parquet(path)
+    backend(requests.join(landed, "review_id", "left_anti")).write.mode("append").parquet(path)
+    return one_response(spark.read.schema(RESPONSE_SCHEMA).parquet(path))
 
 
 # ---- prompts ----------------------------------------------------------------
@@ -155,32 +165,44 @@ def call_model(requests: DataFrame, client_factory, workers: int = 2, timeout_s:
 
     ``client_factory()`` builds one client per task; ``client.generate(prompt,
     settings) -> (http_status, body)``. A call that raises becomes status 200
-    with a NULL body (INTERNAL_ERROR downstream); a call that times out
-    yields no row, which enrichment records as TIMEOUT. Land the result with
+    with a NULL body (INTERNAL_ERROR downstream). A call that takes longer than
+    ``timeout_s`` is given up: the next one starts in its place, and it yields
+    no row, which enrichment records as TIMEOUT. Land the result with
     :func:`land_responses` before deriving anything from it.
     """
-    from concurrent.futures import ThreadPoolExecutor, TimeoutError as FutureTimeout
-
     settings = dict(GENERATION)
 
     def run(batches):
+        import queue
+        import threading
+        import time
+
         import pandas as pd
 
         client = client_factory()
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            for pdf in batches:
-                futures = [(rid, pool.submit(client.generate, prompt, settings))
-                           for rid, prompt in zip(pdf["review_id"], pdf["prompt"])]
-                out = []
-                for rid, fut in futures:
-                    try:
-                        status, body = fut.result(timeout=timeout_s)
-                        out.append((rid, int(status), body))
-                    except FutureTimeout:
-                        continue
-                    except Exception:
-                        out.append((rid, 200, None))
-                yield pd.DataFrame(out, columns=["review_id", "http_status", "body"])
+
+        def ask(answers, review_id, prompt):
+            try:
+                status, body = client.generate(prompt, settings)
+            except Exception:  # one failed call is that review's failure
+                status, body = 200, None
+            answers.put((review_id, int(status), body))
+
+        for batch in batches:
+            answers, running, out = queue.SimpleQueue(), {}, []
+            waiting = list(zip(batch["review_id"], batch["prompt"]))[::-1]
+            while waiting or running:
+                while waiting and len(running) < workers:
+                    call = waiting.pop()
+                    running[call[0]] = time.monotonic() + timeout_s
+                    threading.Thread(target=ask, args=(answers, *call), daemon=True).start()
+                try:
+                    answer = answers.get(timeout=max(0.0, min(running.values()) - time.monotonic()))
+                    if running.pop(answer[0], None):
+                        out.append(answer)
+                except queue.Empty:
+                    running = {k: until for k, until in running.items() if until > time.monotonic()}
+            yield pd.DataFrame(out, columns=["review_id", "http_status", "body"])
 
     reqs = requests.select("review_id", "prompt")
     if partitions:

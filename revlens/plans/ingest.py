@@ -11,6 +11,7 @@ once; raw responses are landed before anything is derived from them.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from revlens.functions.text import normalize_arabic
 from revlens.functions.times import format_store_stamp
 from revlens.plans import enrich, reports, staging
-from revlens.session import materialize
+from revlens.session import materialize, new_work_dir
 from revlens.sources.tables import REVIEW_STORE_NAMES
 
 INGEST_COLUMNS = REVIEW_STORE_NAMES + ("processing_date",)
@@ -39,8 +40,10 @@ def enriched_rows(fresh: DataFrame, validated: DataFrame, run_ts: dt.datetime |
     ``processed_at`` is the run time as the store's text stamp unless a
     column is given."""
     with_aspects = enrich.attach_aspects(fresh, validated)
-    stamp = processed_at if processed_at is not None else format_store_stamp(F.lit(run_ts).cast("timestamp"))
-    out = with_aspects.withColumn("processed_at", stamp)
+    if processed_at is None:
+        # Without a zone, the driver's would be taken.
+        processed_at = format_store_stamp(F.lit(run_ts if run_ts.tzinfo else run_ts.replace(tzinfo=dt.timezone.utc)))
+    out = with_aspects.withColumn("processed_at", processed_at)
     out = out.withColumn("processing_date", F.to_date(F.substring("processed_at", 1, 10)))
     cols = [F.col(c) if c in out.columns else F.lit(None).cast(_store_type(c)).alias(c) for c in INGEST_COLUMNS]
     return out.select(*cols)
@@ -96,28 +99,32 @@ def append_to_store(rows: DataFrame, path: str) -> None:
 
 def run_ingest(spark: SparkSession, staged: dict[str, DataFrame], store_paths: list[str], target: str,
                responses: DataFrame | None = None, backend=None, run_ts: dt.datetime | None = None,
-               source: str = "all", landing: str | None = None, view_prefix: str = "") -> dict[str, DataFrame]:
+               source: str = "all", landing: str | None = None, view_prefix: str = "",
+               also_stored: DataFrame | None = None) -> dict[str, DataFrame]:
     """One ingest run. ``store_paths`` are the existing store tables (the
-    target among them or not); rows are appended to ``target``.
+    target among them or not); rows are appended to ``target``. Rows of
+    ``also_stored``, such as those a stream has loaded, count as stored too.
 
     The model backend is either landed ``responses`` (review_id, http_status,
-    body) or ``backend(requests) -> responses``; backend output is written to
-    ``landing`` first, so it is produced once per review id.
+    body) or ``backend(requests) -> responses``. The backend is asked only for
+    reviews without a response in the folder ``landing`` (a new one by default),
+    so a run that is repeated with the same folder calls no model twice.
     Returns ``rows`` (what was appended), ``report`` and ``views``.
     """
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     ensure_store_table(spark, target)
     paths = list(store_paths) + ([target] if target not in store_paths else [])
-    store = read_store(spark, paths)
+    extra = [also_stored.select(*REVIEW_STORE_NAMES)] if also_stored is not None else []
+    store = reduce(DataFrame.unionByName, extra, read_store(spark, paths))
     fresh = materialize(fresh_reviews(staged, store, source), "ingest-fresh")
     if responses is None:
         requests = enrich.build_prompts(fresh)
-        raw = backend(requests)
-        responses = enrich.land_responses(raw, landing) if landing else materialize(raw, "ingest-responses")
-    relevant = responses.join(fresh.select("review_id"), "review_id", "left_semi")
+        responses = enrich.land_responses(requests, backend, landing or f"{new_work_dir(spark, 'responses')}/raw")
+    relevant = enrich.one_response(responses.join(fresh.select("review_id"), "review_id", "left_semi"))
     rows = materialize(enriched_rows(fresh, enrich.validate_aspects(relevant), run_ts), "ingest-rows")
     # The report describes this run: it is taken before the rows are appended.
     report = materialize(staging.ingest_report(staged, store), "ingest-report")
     append_to_store(rows, target)
-    views = reports.refresh_views(spark, read_store(spark, paths), prefix=view_prefix)
+    current = reduce(DataFrame.unionByName, extra, read_store(spark, paths))
+    views = reports.refresh_views(spark, current, prefix=view_prefix, count_rows=False)
     return {"rows": rows, "report": report, "views": views}

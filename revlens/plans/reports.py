@@ -75,10 +75,11 @@ def top_aspects_by_place(mentions: DataFrame) -> DataFrame:
 
 
 def negative_feedback(mentions: DataFrame) -> DataFrame:
-    """Every negative mention with its review text, newest processed first."""
+    """Every negative mention with its review text, newest processed first.
+    All reviews of a run share one time, so the id splits them for the sort."""
     neg = mentions.where(F.col("polarity") == F.lit(NEGATIVE))
     return neg.select("review_id", "data_source", "place_name", "raw_review", "aspect", "rating",
-                      "processed_at").orderBy(F.col("processed_at").desc_nulls_last())
+                      "processed_at").orderBy(F.col("processed_at").desc_nulls_last(), "review_id")
 
 
 def rating_vs_sentiment(mentions: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def report_views(store: DataFrame) -> dict[str, DataFrame]:
 
 
 def refresh_views(spark: SparkSession, store: DataFrame, prefix: str = "", builders=None,
-                  persist_facts: bool = True) -> DataFrame:
+                  persist_facts: bool = True, count_rows: bool = True) -> DataFrame:
     """Create or replace the seven views in dependency order.
 
     A view that fails to build or publish is logged and reported with
@@ -120,7 +121,8 @@ def refresh_views(spark: SparkSession, store: DataFrame, prefix: str = "", build
     are taken, the fact table is persisted (memory, spilling to disk), so it
     is derived once rather than once per view, and the six dependent counts
     run as concurrent jobs; the fact table is released afterwards and the
-    views stay ordinary lazy views. Returns (view_name, published, rows).
+    views stay ordinary lazy views. Returns (view_name, published, rows); without
+    ``count_rows``, rows is NULL and the store is not read.
     """
     builders = builders or {
         "reviews_parsed": lambda: reviews_parsed(store),
@@ -143,6 +145,8 @@ def refresh_views(spark: SparkSession, store: DataFrame, prefix: str = "", build
             results[name] = (name, False, None)
 
     def count(name):
+        if not count_rows:
+            return name, True, None
         try:
             return name, True, spark.table(prefix + name).count()
         except Exception as exc:  # a view whose query fails is reported, not fatal
@@ -151,7 +155,7 @@ def refresh_views(spark: SparkSession, store: DataFrame, prefix: str = "", build
 
     try:
         if "reviews_parsed" in published:
-            if persist_facts:
+            if persist_facts and count_rows:
                 facts = spark.table(prefix + "reviews_parsed").persist(StorageLevel.MEMORY_AND_DISK)
             results["reviews_parsed"] = count("reviews_parsed")
         # The other counts are independent jobs over the persisted facts or

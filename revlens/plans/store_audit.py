@@ -82,7 +82,7 @@ def approx_rating_quantiles_by_place(store: DataFrame, accuracy: int = 10000) ->
 COPY_MIN_CHARS = 30
 
 
-def copied_review_groups(store: DataFrame, min_chars: int = COPY_MIN_CHARS, checkpoint: bool = True) -> DataFrame:
+def copied_review_groups(store: DataFrame, min_chars: int = COPY_MIN_CHARS) -> DataFrame:
     """Groups of review ids tied by an identical cleaned text of at least
     ``min_chars`` characters or by the same non-empty author URL.
 
@@ -95,7 +95,7 @@ def copied_review_groups(store: DataFrame, min_chars: int = COPY_MIN_CHARS, chec
         F.col("review_id").alias("id"), F.concat(F.lit("t:"), F.sha2(text, 256)).alias("key"))
     url_edges = ids.where(F.col("author_url").isNotNull() & (F.col("author_url") != "")).select(
         F.col("review_id").alias("id"), F.concat(F.lit("u:"), F.col("author_url")).alias("key"))
-    comps = connected_components(text_edges.unionByName(url_edges), checkpoint=checkpoint)
+    comps = connected_components(text_edges.unionByName(url_edges))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     out = comps.join(sizes, "component").where(F.col("group_size") >= 2)
     return out.select(F.col("id").alias("review_id"), F.col("component").alias("group_id"), "group_size")

@@ -2,11 +2,10 @@
 non-technology decisions by phrase rules and a linear term model.
 
 Records are parsed once (document order kept), then every rule input is a
-column: phrase hits come from an n-gram equi-join with the lexicon, scores
-from a token join with the term weights, and the cascade is one ``when``
-chain in which the first matching rule wins. Only rows no rule decides use
-the model's label, but scoring is a plain join and aggregate, so it costs no
-Python per row.
+column: the n-grams of a text are intersected with the phrase keys of each
+list, its tokens with the weighted terms. The cascade is one ``when`` chain in
+which the first matching rule wins. A decision needs its own record only, so
+nothing is shuffled before the counts.
 """
 
 from __future__ import annotations
@@ -16,10 +15,10 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.records import parse_record
-from revlens.functions.text import match_key_py
-from revlens.operators.joins import BROADCAST_MAX_ROWS
+from revlens.functions.records import record_values, with_record_fields
+from revlens.functions.text import match_key, match_text
 from revlens.operators.phrases import token_ngrams
+from revlens.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -47,11 +46,13 @@ def parse_records(records: DataFrame) -> DataFrame:
     (such as the status check) then stay above the parse instead of being
     pushed below it with a second copy of the Python call."""
     return records.select("source", "pos", "record_json",
-                          F.explode(F.array(parse_record(F.col("record_json")))).alias("p"))
+                          F.explode(F.array(record_values(F.col("record_json")))).alias("p"))
 
 
 def parsed_ok(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("p.status") == "ok").select("source", "pos", "record_json", "p.*").drop("status")
+    ok = parsed.where(F.col("p.status") == "ok").select(
+        "source", "pos", "record_json", F.col("p.declared").alias("record_source"), F.col("p.found").alias("_values"))
+    return with_record_fields(ok, "_values").drop("_values")
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
@@ -60,86 +61,57 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 
 
 def parse_tender_records(records: DataFrame) -> DataFrame:
-    return parsed_ok(parse_records(records)).select("source", "pos", "record_source", "record_json")
+    return parse_records(records).where(F.col("p.status") == "ok").select(
+        "source", "pos", F.col("p.declared").alias("record_source"), "record_json")
 
 
 # ---- rule inputs --------------------------------------------------------------
-#
-# Every rule input comes from one pass: each record is exploded into items
-# (title n-grams, context n-grams, model-text tokens, its title key, and one
-# record item carrying its parsed columns), the items are joined with one
-# dictionary (phrase keys, exact-title keys and term weights), unmatched
-# items are dropped, and one aggregate per record folds the hits back
-# together. The record item guarantees every record survives, so no join back
-# to the records is needed: the parse helper runs once and there is a single
-# shuffle. The dictionary is a small dimension, broadcast after a size check.
 
-_RECORD_COLUMNS = ("record_json", "record_source", "title", "context", "leaves", "activity", "title_key",
-                   "context_key", "activity_key", "category_key")
+MAX_DICTIONARY_ROWS = 100_000
 
 
 def rule_dictionary(lexicon: DataFrame, weights: DataFrame) -> DataFrame:
-    """(kind, gram, list_name, ord, phrase, weight, n_tokens): phrase keys
-    ('p'), exact-title keys ('e', empty keys included) and term weights ('w')."""
-    from revlens.functions.text import match_key
-
-    lex = lexicon.select("list_name", "ord", "phrase").distinct().withColumn("gram", match_key(F.col("phrase")))
-    # Empty keys are kept: no n-gram of a text is empty, so they never match.
-    phrases = lex.where(F.col("list_name").isin(*MATCH_LISTS)).select(
-        F.lit("p").alias("kind"), "gram", "list_name", "ord", "phrase", F.lit(None).cast("double").alias("weight"))
-    exact = lex.where(F.col("list_name") == EXACT_LIST).select(
-        F.lit("e").alias("kind"), "gram", F.lit(None).cast("string").alias("list_name"),
-        F.lit(None).cast("int").alias("ord"), F.lit(None).cast("string").alias("phrase"),
-        F.lit(None).cast("double").alias("weight")).distinct()
-    terms = weights.select(F.lit("w").alias("kind"), F.col("term").alias("gram"),
-                           F.lit(None).cast("string").alias("list_name"), F.lit(None).cast("int").alias("ord"),
-                           F.lit(None).cast("string").alias("phrase"), F.col("weight").cast("double"))
-    out = phrases.unionByName(exact).unionByName(terms)
-    return out.withColumn("n_tokens", F.when(F.col("kind") == "p", F.size(F.split("gram", " "))))
-
-
-def model_text_key(records: DataFrame) -> Column:
-    return F.when(F.col("title") != "", F.col("title_key")).otherwise(F.col("context_key"))
+    """One row with all phrase lists and term weights: ``phrases`` (list ->
+    matching key -> first phrase with it), ``exact`` (keys of the exact-title
+    list), ``weights`` (term -> weight) and ``longest`` (tokens of the longest
+    phrase). Every task holds the row, so both tables may have
+    ``MAX_DICTIONARY_ROWS`` rows at most; more raise an error."""
+    rows = lexicon.limit(MAX_DICTIONARY_ROWS + 1).count() + weights.limit(MAX_DICTIONARY_ROWS + 1).count()
+    if rows > MAX_DICTIONARY_ROWS:
+        raise ValueError(f"phrase lists and term weights have more than {MAX_DICTIONARY_ROWS} rows")
+    keyed = lexicon.select("list_name", "ord", "phrase", match_key(F.col("phrase")).alias("key"))
+    first = keyed.groupBy("list_name", "key").agg(F.min(F.struct("ord", "phrase")).alias("hit"))
+    by_list = first.groupBy("list_name").agg(F.map_from_entries(F.collect_list(F.struct("key", "hit"))).alias("hits"))
+    phrases = by_list.agg(F.map_from_entries(F.collect_list(F.struct("list_name", "hits"))).alias("phrases"))
+    exact = keyed.where(F.col("list_name") == EXACT_LIST).agg(F.collect_set("key").alias("exact"))
+    longest = keyed.where(F.col("list_name").isin(*MATCH_LISTS)).agg(
+        F.coalesce(F.max(F.size(F.split("key", " "))), F.lit(1)).alias("longest"))
+    terms = weights.where("term is not null").groupBy("term").agg(F.sum("weight").alias("weight")).agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("weights"))
+    return phrases.crossJoin(exact).crossJoin(longest).crossJoin(terms)
 
 
 def rule_inputs(records: DataFrame, lexicon: DataFrame, weights: DataFrame) -> DataFrame:
     """Parsed records with, per record: the first title and context phrase of
     each list, the exact-title flag and the model score."""
-    dictionary = rule_dictionary(lexicon, weights).cache()
-    n_rows, max_n = dictionary.agg(F.count(F.lit(1)), F.max("n_tokens")).first()
-    dim = F.broadcast(dictionary) if n_rows <= BROADCAST_MAX_ROWS else dictionary
-
-    def items(field: str, values: Column) -> Column:
-        return F.transform(values, lambda v: F.struct(F.lit(field).alias("field"), v.alias("gram")))
-
-    key = model_text_key(records)
-    tokens = F.when(key != "", F.split(key, " ")).otherwise(F.array().cast("array<string>"))
-    all_items = F.concat(
-        items("title", token_ngrams(F.col("title_key"), int(max_n or 1))),
-        items("context", token_ngrams(F.col("context_key"), int(max_n or 1))),
-        items("score", tokens),
-        F.array(F.struct(F.lit("exact").alias("field"), F.col("title_key").alias("gram")),
-                F.struct(F.lit("record").alias("field"), F.lit(BIAS_TERM).alias("gram"))),
-    )
-    is_record = F.col("_it.field") == "record"
-    exploded = records.select("source", "pos", F.explode(all_items).alias("_it"),
-                              *[F.when(is_record, F.col(c)).alias(c) for c in _RECORD_COLUMNS])
-    kind_for_field = (F.when(F.col("_it.field").isin("title", "context"), "p")
-                      .when(F.col("_it.field") == "exact", "e").otherwise("w"))
-    ex = exploded.withColumn("_kind", kind_for_field)
-    joined = ex.join(dim, (ex["_it.gram"] == dim["gram"]) & (ex["_kind"] == dim["kind"]) &
-                     ~((ex["_it.field"] == "score") & (dim["gram"] == BIAS_TERM)), "left")
-    kept = joined.where(F.col("kind").isNotNull() | (F.col("_it.field") == "record"))
-
-    def first_phrase(field: str, lst: str) -> Column:
-        hit = (F.col("_it.field") == field) & (F.col("list_name") == lst)
-        return F.min(F.when(hit, F.struct("ord", "phrase")))["phrase"].alias(f"{lst}_{field}")
-
-    aggs = [F.first(c, ignorenulls=True).alias(c) for c in _RECORD_COLUMNS]
-    aggs += [first_phrase(field, lst) for field in ("title", "context") for lst in MATCH_LISTS]
-    aggs.append(F.max((F.col("_it.field") == "exact") & (F.col("kind") == "e")).alias("is_exact"))
-    aggs.append(F.coalesce(F.sum(F.when(F.col("kind") == "w", F.col("weight"))), F.lit(0.0)).alias("score"))
-    return kept.groupBy("source", "pos").agg(*aggs)
+    row = materialize(rule_dictionary(lexicon, weights), "rule-dictionary")
+    out = records.crossJoin(F.broadcast(row))
+    longest = row.first()["longest"]
+    out = out.withColumns({f"_{field}": token_ngrams(F.col(f"{field}_key"), longest) for field in ("title", "context")})
+
+    def first_phrase(field: str, name: str) -> Column:
+        hits = F.col("phrases")[name]
+        found = F.array_intersect(F.col(f"_{field}"), F.map_keys(hits))
+        return F.array_min(F.transform(found, lambda key: hits[key]))["phrase"]
+
+    key = F.when(F.col("title") != "", F.col("title_key")).otherwise(F.col("context_key"))
+    tokens = F.filter(F.split(key, " "), lambda t: (t != "") & (t != BIAS_TERM))
+    out = out.withColumns({"_tokens": tokens, "_terms": F.array_intersect(tokens, F.map_keys("weights"))})
+    score = F.aggregate("_terms", F.coalesce(F.col("weights")[BIAS_TERM], F.lit(0.0)), lambda total, term: total
+                        + F.coalesce(F.col("weights")[term], F.lit(0.0)) * F.size(F.filter("_tokens", lambda t: t == term)))
+    phrases = {f"{name}_{field}": first_phrase(field, name) for field in ("title", "context") for name in MATCH_LISTS}
+    out = out.withColumns({**phrases, "is_exact": F.array_contains("exact", F.col("title_key")), "score": score})
+    return out.drop("phrases", "exact", "longest", "weights", "_title", "_context", "_tokens", "_terms")
 
 
 def match_phrases(inputs: DataFrame) -> DataFrame:
@@ -171,8 +143,8 @@ def _decision(label: int, method: str, reason) -> Column:
 def prefiltered_decision() -> Column:
     """Title guards first, then the feed's own prior."""
     src = F.col("record_source")
-    activity_ok = F.contains(F.col("activity_key"), F.lit(match_key_py(ETIMAD_IT_ACTIVITY)))
-    oman_ok = F.contains(F.col("category_key"), F.lit(match_key_py(OMAN_IT_CATEGORY)))
+    activity_ok = F.contains(F.col("activity_key"), F.lit(match_text(ETIMAD_IT_ACTIVITY)))
+    oman_ok = F.contains(F.col("category_key"), F.lit(match_text(OMAN_IT_CATEGORY)))
     return (F.when(F.col("is_exact"), _decision(REVIEW, "source_review", "ambiguous_exact_title"))
             .when(F.col("source_review_title").isNotNull(),
                   _decision(REVIEW, "source_review", F.col("source_review_title")))
@@ -275,23 +247,26 @@ def triage_totals(summary: DataFrame) -> DataFrame:
 ROUTED_COLUMNS = ("source", "pos", "route", "label", "method", "reason", "model_score")
 
 
-def write_routed(routed: DataFrame, feeds: list[str], root: str) -> None:
-    """Write each feed's accepted and review sets as UTF-8 JSON lines under
-    ``<root>/route=<route>/source=<feed>``; a feed with no rows for a route
-    gets an empty set (an empty folder marked complete). ``root`` must be a
-    new folder: every run writes a complete new set of outputs (a later run's
-    folder supersedes an earlier one), and nothing existing is removed."""
-    routed.write.partitionBy("route", "source").json(root)
-    present = {(r.route, r.source) for r in routed.select("route", "source").distinct().collect()}
-    empty = routed.limit(0).drop("route", "source")
-    for feed in feeds:
-        for name in ("accepted", "review"):
-            if (name, feed) not in present:
-                empty.write.json(f"{root}/route={name}/source={feed}")
-
-
-def run_triage(records: DataFrame, lexicon: DataFrame, weights: DataFrame, out_root: str | None = None,
-               cache: bool = True):
+def write_sets(routed: DataFrame, feeds: DataFrame, root: str) -> None:
+    """Write the records of each feed's accepted and review set, one JSON text
+    per line, under ``<root>/route=<route>/source=<feed>``. Records to review
+    gain the members review_method, review_reason and model_score. A feed of
+    ``feeds`` (source) without records in a set gets an empty one. ``root``
+    must be a new folder; a later run's folder supersedes an earlier one."""
+    gained = F.to_json(F.struct("review_method", "review_reason", "model_score"), {"ignoreNullFields": "false"})
+    body = F.regexp_replace("record_json", r"(?sU)\s*\}\s*$", "")
+    comma = F.when(body.rlike(r"(?sU)^\s*\{$"), "").otherwise(",")
+    text = F.when(F.col("route") == "review", F.concat(body, comma, F.substr(gained, F.lit(2)))).otherwise(F.col("record_json"))
+    # Line breaks can only stand between the members of a record.
+    lines = routed.select("route", "source", F.translate(text, "\r\n", "  ").alias("value"))
+    lines.write.partitionBy("route", "source").text(root)
+    both = feeds.select("source", F.explode(F.array(F.lit("accepted"), F.lit("review"))).alias("route"))
+    empty = both.join(routed.select("route", "source").distinct(), ["route", "source"], "left_anti")
+    for route, source in empty.select("route", "source").collect():
+        routed.sparkSession.createDataFrame([], "value string").write.text(f"{root}/route={route}/source={source}")
+
+
+def run_triage(records: DataFrame, lexicon: DataFrame, weights: DataFrame, out_root: str | None = None):
     """A triage run: classify every parsed record, route, count, and write.
 
     Returns routed rows, per-feed summary, totals and quarantined records.
@@ -300,15 +275,15 @@ def run_triage(records: DataFrame, lexicon: DataFrame, weights: DataFrame, out_r
     """
     parsed = parse_records(records)
     classified = classify(rule_inputs(parsed_ok(parsed), lexicon, weights))
-    if cache:
-        parsed, classified = parsed.cache(), classified.cache()
+    if out_root:
+        columns = ("source", "pos", "record_json", "title", "label", "method", "reason", "score")
+        classified = materialize(classified.select(*columns), "triage")
     routed = route(classified)
     summary = triage_summary(classified)
     totals = triage_totals(summary)
     bad = quarantined(parsed)
     if out_root:
-        feeds = [r.source for r in summary.select("source").collect()]
-        write_routed(routed.drop("record_json"), feeds, f"{out_root}/routed")
+        write_sets(routed, records.select("source").distinct(), f"{out_root}/routed")
         summary.write.parquet(f"{out_root}/summary")
         totals.write.parquet(f"{out_root}/totals")
         bad.write.parquet(f"{out_root}/quarantine")

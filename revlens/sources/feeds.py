@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 
 def read_branches(spark: SparkSession, path: str) -> DataFrame:
-    """The branch list from a JSON file holding an array of objects with
-    id, name, query and optional city and district."""
-    raw = spark.read.option("multiLine", "true").schema(
-        "id bigint, name string, query string, city string, district string").json(path)
-    return raw.select(F.col("id").alias("branch_id"), "name", "query", "city", "district")
+    """The branch list from a JSON file: an object whose member ``branches`` is
+    an array of objects with id, name, query and optional city and district, or
+    that array alone. The list is small, and one task reads it whole."""
+    branches = "array<struct<id: bigint, name: string, query: string, city: string, district: string>>"
+    text = spark.read.option("wholetext", "true").text(path)
+    found = F.coalesce(F.from_json("value", f"branches {branches}")["branches"], F.from_json("value", branches))
+    return text.select(F.inline(found)).withColumnRenamed("id", "branch_id")
 
 
 def read_feed_arrays(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

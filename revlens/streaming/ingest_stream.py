@@ -39,12 +39,16 @@ def micro_batch_writer(responses: DataFrame, sink: str):
     """The foreachBatch body: enrich and write the ids whose kept copy is new."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.where(F.col("_arrived") == F.col("_last_seen"))
-        fresh = staging.typed(changed).withColumn("normalized_text", normalize_arabic(F.col("raw_review")))
-        relevant = responses.join(fresh.select("review_id"), "review_id", "left_semi")
-        rows = ingest.enriched_rows(fresh, enrich.validate_aspects(relevant),
-                                    processed_at=format_store_stamp(F.col("_first_seen")))
-        rows.write.partitionBy("processing_date").parquet(changelog_path(sink, batch_id))
+        # Read twice below; without the copy, the stateful step would run twice.
+        changed = batch.where(F.col("_arrived") == F.col("_last_seen")).persist()
+        try:
+            fresh = staging.typed(changed).withColumn("normalized_text", normalize_arabic(F.col("raw_review")))
+            relevant = responses.join(fresh.select("review_id"), "review_id", "left_semi")
+            rows = ingest.enriched_rows(fresh, enrich.validate_aspects(relevant),
+                                        processed_at=format_store_stamp(F.col("_first_seen")))
+            rows.write.partitionBy("processing_date").parquet(changelog_path(sink, batch_id))
+        finally:
+            changed.unpersist()
 
     return process
 
@@ -64,7 +68,7 @@ def start_stream_ingest(streams: dict[str, DataFrame], store: DataFrame, respons
 
 def loaded_rows(spark: SparkSession, sink: str) -> DataFrame:
     """Current stream-loaded rows: per id, the version of the newest committed batch."""
-    versions = read_changelog(spark, sink)
+    versions = read_changelog(spark, sink, ingest_schema())
     if versions is None:
         return spark.createDataFrame([], ingest_schema())
     newest = earliest_per_key(versions, "review_id", [-F.col("batch")])

@@ -55,13 +55,15 @@ def committed_attempts(spark: SparkSession, sink: str) -> list[str]:
     return [chosen[b] for b in sorted(chosen)]
 
 
-def read_changelog(spark: SparkSession, sink: str, schema: T.StructType | None = None):
+def read_changelog(spark: SparkSession, sink: str, schema: T.StructType | str | None = None):
     """All committed micro-batch output of a sink, with its ``batch`` column;
-    None when nothing is committed yet."""
+    None when nothing is committed yet. Micro-batches can be empty, so that
+    only with a ``schema`` it is sure to be readable."""
     paths = committed_attempts(spark, sink)
     if not paths:
         return None
     reader = spark.read.option("basePath", sink)
     if schema is not None:
-        reader = reader.schema(schema)
+        fields = spark.createDataFrame([], schema).schema.fields
+        reader = reader.schema(T.StructType([*fields, T.StructField("batch", T.IntegerType())]))
     return reader.parquet(*paths).drop("attempt")

@@ -17,12 +17,15 @@ from revlens.operators.earliest import earliest_per_key
 from revlens.plans import triage
 from revlens.streaming.sources import changelog_path, read_changelog
 
+ROUTED_SCHEMA = ("source string, pos bigint, route string, label int, method string, reason string, "
+                 "model_score double")
+
 
 def micro_batch_writer(lexicon: DataFrame, weights: DataFrame, sink: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            out = triage.run_triage(batch, lexicon, weights, cache=False)
+            out = triage.run_triage(batch, lexicon, weights)
             out["routed"].write.partitionBy("route", "source").parquet(
                 changelog_path(sink, batch_id))
             out["quarantine"].write.parquet(changelog_path(f"{sink}_quarantine", batch_id))
@@ -42,10 +45,9 @@ def start_stream_triage(records: DataFrame, lexicon: DataFrame, weights: DataFra
 
 def routed_rows(spark: SparkSession, sink: str) -> DataFrame:
     """One routed row per (source, pos), from the earliest batch holding it."""
-    rows = read_changelog(spark, sink)
+    rows = read_changelog(spark, sink, ROUTED_SCHEMA)
     if rows is None:
-        return spark.createDataFrame([], "source string, pos bigint, route string, label int, method string, "
-                                         "reason string, model_score double")
+        return spark.createDataFrame([], ROUTED_SCHEMA)
     rows = rows.withColumn("_key", F.concat_ws("\u0001", F.col("source"), F.col("pos").cast("string")))
     best = earliest_per_key(rows, "_key", [F.col("batch")])
     return best.select(*triage.ROUTED_COLUMNS)

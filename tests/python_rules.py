@@ -4,9 +4,6 @@ versions for the Spark expressions."""
 from __future__ import annotations
 
 import json
-import re
-
-WS = r"[\s\x1c-\x1f]"
 
 
 class _Dup(ValueError):
@@ -57,31 +54,12 @@ def unwrap(status, body):
     return text, None
 
 
-def repair(text):
-    s = re.sub(rf"^{WS}+|{WS}+$", "", text)
-    s = re.sub(rf"^```json{WS}*", "", s, flags=re.M | re.I)
-    s = re.sub(rf"^```{WS}*", "", s, flags=re.M)
-    s = re.sub(rf"{WS}*```{WS}*$", "", s, flags=re.M)
-    if s.startswith('"') and s.endswith('"'):
-        s = s[1:-1]
-    s = s.replace('\\"', '"').replace("\\n", "\n").replace("\\\\", "\\")
-    first, last = s.find("["), s.rfind("]")
-    if first != -1 and last > first:
-        s = s[first:last + 1]
-    return re.sub(rf"^{WS}+|{WS}+$", "", s)
-
-
-def validate(status, body):
-    """(kept aspect objects or None, code)."""
-    text, code = unwrap(status, body)
-    if code:
-        return None, code
-    doc, ok = strict_loads(repair(text))
+def validate(repaired):
+    """(kept aspect objects or None, code) of repaired model text."""
+    doc, ok = strict_loads(repaired)
     if not ok:
         return None, "JSON_ERROR"
     if not isinstance(doc, list):
         return None, "NOT_ARRAY"
     kept = [e for e in doc if isinstance(e, dict) and "aspect" in e and "polarity" in e]
-    if not kept:
-        return None, "NO_VALID_ASPECTS"
-    return kept, None
+    return (kept, None) if kept else (None, "NO_VALID_ASPECTS")

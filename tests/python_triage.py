@@ -1,12 +1,10 @@
-"""A plain-Python statement of the triage cascade, record by record, used
-as a brute-force version of the Spark plan."""
+"""The triage cascade for one parsed record at a time, in plain Python."""
 
 from __future__ import annotations
 
 import math
 
-from revlens.functions.records import parse_record_py
-from revlens.functions.text import match_key_py
+from revlens.functions.text import match_text
 
 PREFILTERED = ("ksa_etimad", "ksa_forsah", "oman_it_tenderboard")
 
@@ -14,14 +12,16 @@ PREFILTERED = ("ksa_etimad", "ksa_forsah", "oman_it_tenderboard")
 def lexicon_lists(lexicon_rows):
     lists = {}
     for list_name, ord_, phrase in sorted(set(lexicon_rows), key=lambda r: (r[0], r[1], r[2])):
-        lists.setdefault(list_name, []).append((ord_, phrase, match_key_py(phrase)))
+        lists.setdefault(list_name, []).append((ord_, phrase, match_text(phrase)))
     return lists
 
 
 def find(text_key, entries):
-    padded = f" {text_key} "
+    """The first entry whose tokens stand side by side in the text."""
+    tokens = text_key.split()
     for _, phrase, key in entries:
-        if key and f" {key} " in padded:
+        wanted = key.split()
+        if wanted and any(tokens[i:i + len(wanted)] == wanted for i in range(len(tokens))):
             return phrase
     return None
 
@@ -42,11 +42,10 @@ def label_of(s):
     return 1 if s > 0 else 0
 
 
-def classify(record_json, lists, weights):
-    status, src, title, context, _, activity, tkey, ckey, akey, catkey = parse_record_py(record_json)
-    if status != "ok":
-        return None
-    get = lambda name: lists.get(name, [])
+def classify(record, lists, weights):
+    src, title, context, activity = record.record_source, record.title, record.context, record.activity
+    tkey, ckey, akey, catkey = record.title_key, record.context_key, record.activity_key, record.category_key
+    get = lambda name: lists.get(name, [])
     exact = any(tkey == k for _, _, k in get("source_review_exact"))
     if not title and not context:
         return 2, "missing_text", "", None
@@ -59,11 +58,11 @@ def classify(record_json, lists, weights):
             if hit:
                 return label, method, hit, None
         if src == "ksa_etimad":
-            if akey and match_key_py("تقنية المعلومات") not in akey:
+            if akey and match_text("تقنية المعلومات") not in akey:
                 return 2, "source_review", f"etimad_activity={activity}", None
             return 1, "source_rule", "etimad_it_activity", None
         if src == "oman_it_tenderboard":
-            if match_key_py("خدمات تقنية المعلومات") in catkey:
+            if match_text("خدمات تقنية المعلومات") in catkey:
                 return 1, "source_rule", "oman_it_category", None
             return 2, "source_review", "oman_category_not_confirmed", None
         return 1, "source_rule", "forsah_it_category_after_guards", None

@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,21 @@ def test_envelope_codes(spark, status, body, code):
     assert ref.unwrap(status, body) == (None, code)
 
 
+# Model texts made up for the test, with what repair should leave of each.
+REPAIRED_TEXTS = [
+    ("  [1]\u00a0\n", "[1]"), ("```json\n[1]\n```", "[1]"), ("```JSON  {}```  ", "{}"), ('"[\\"a\\"]"', '["a"]'),
+    ("so: [1, [2]] ok", "[1, [2]]"), ("] none [", "] none ["), ("a\\nb", "a\nb"), ("x\\\\y", "x\\y"), ('"', ""),
+    ("text\n``` [1]\n```\nend [2", "[1]"), ("", ""),
+]
+
+
+def test_repaired_texts(spark):
+    texts = spark.createDataFrame([(str(i), text) for i, (text, _) in enumerate(REPAIRED_TEXTS)],
+                                  "review_id string, model_text string")
+    got = {int(r.review_id): r.repaired for r in enrich.repair_responses(texts).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(REPAIRED_TEXTS)}
+
+
 def test_matches_python_rules_on_landed_responses(spark, data_dir):
     for sf in ("sf0.01", "odd"):
         responses = spark.read.parquet(os.path.join(data_dir, sf, "model_responses.parquet"))
@@ -86,9 +102,7 @@ def test_matches_python_rules_on_landed_responses(spark, data_dir):
         for rid, (status, body) in raw.items():
             text, code = ref.unwrap(status, body)
             assert unwrapped[rid] == (text, code), rid
-            if text is not None:
-                assert repaired[rid] == ref.repair(text), rid
-            kept, vcode = ref.validate(status, body)
+            kept, vcode = (None, code) if code else ref.validate(repaired[rid])
             row = got[rid]
             assert row.status_code == vcode, (rid, body)
             if vcode is None:
@@ -123,9 +137,10 @@ def test_model_response_health_counts(spark, data_dir):
 
     responses = spark.read.parquet(os.path.join(data_dir, "sf0.01", "model_responses.parquet"))
     want = defaultdict(lambda: [0, 0, 0, 0, []])
+    repaired = {r.review_id: r.repaired for r in enrich.repair_responses(enrich.unwrap_responses(responses)).collect()}
     for r in responses.collect():
         d = want[r.requested_at.astimezone(dt.timezone.utc).date() if r.requested_at.tzinfo else r.requested_at.date()]
-        _, code = ref.validate(r.http_status, r.body)
+        code = ref.unwrap(r.http_status, r.body)[1] or ref.validate(repaired[r.review_id])[1]
         d[0] += 1
         d[1] += code is None
         d[2] += r.http_status != 200
@@ -151,7 +166,7 @@ class FakeModel:
         import time
 
         if "slow" in prompt:
-            time.sleep(3)
+            time.sleep(60)
         if "fail" in prompt:
             raise RuntimeError("made up failure")
         return 200, envelope(f"[{X}]")
@@ -160,8 +175,10 @@ class FakeModel:
 def test_call_model_captures_failures_per_review(spark):
     reqs = spark.createDataFrame([("a", "ok text"), ("b", "slow text"), ("c", "fail text")],
                                  "review_id string, prompt string")
-    raw = enrich.call_model(reqs, FakeModel, workers=2, timeout_s=1.0, partitions=1)
+    began = time.monotonic()
+    raw = enrich.call_model(reqs, FakeModel, workers=1, timeout_s=1.0, partitions=1)
     rows = {r.review_id: r for r in raw.collect()}
+    assert time.monotonic() - began < 30  # the slow call is given up, and the one behind it is made
     assert set(rows) == {"a", "c"}
     assert rows["c"].body is None
     out = {r.review_id: r.status_code for r in enrich.enrich_new_reviews(reqs.select("review_id"), raw).collect()}

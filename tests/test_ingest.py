@@ -53,6 +53,26 @@ def test_backend_is_called_once_per_review(spark, data_dir, work):
     n = out["rows"].count()
     out["rows"].collect()
     assert n > 0 and calls.value == n
+    # A run that is repeated before its rows are stored finds the landed responses.
+    again = ingest.run_ingest(spark, staged, [os.path.join(root, "review_store.parquet")], os.path.join(work, "s2"),
+                              backend=backend, landing=os.path.join(work, "landing"))
+    ids = [r.review_id for r in again["rows"].collect()]
+    assert len(ids) == len(set(ids)) == n and calls.value == n
+
+
+def test_run_time_is_utc_whatever_the_drivers_zone(spark, monkeypatch):
+    import time
+
+    monkeypatch.setenv("TZ", "Asia/Riyadh")
+    time.tzset()
+    try:
+        fresh = spark.createDataFrame([("r1",)], "review_id string")
+        none = spark.createDataFrame([], "review_id string, absa_result_json string, status_code string, n_aspects int")
+        row = ingest.enriched_rows(fresh, none, dt.datetime(2026, 1, 2, 23, 30)).first()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert (row.processed_at, str(row.processing_date)) == ("2026-01-02 23:30:00.000", "2026-01-02")
 
 
 def test_ingest_from_staged_csv_files_equals_table_ingest(spark, data_dir, work):

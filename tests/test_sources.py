@@ -62,3 +62,10 @@ def test_feed_arrays_and_lines(spark, work):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(r.pos for r in rows) == list(range(5000))
     assert all(json.loads(r.record_json)["Title"] == f"t{r.pos}" for r in rows)
+
+
+def test_branch_file_with_a_member_for_the_list(spark, work):
+    path = os.path.join(work, "listed.json")
+    with open(path, "w") as f:
+        json.dump({"branches": [{"id": 7, "name": "N", "query": "q", "city": "C"}], "instructions": {"id": "a number"}}, f)
+    assert [tuple(r) for r in read_branches(spark, path).collect()] == [(7, "N", "q", "C", None)]

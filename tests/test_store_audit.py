@@ -96,17 +96,31 @@ def test_approximations_within_bounds(spark, root):
             assert ranks and min(abs(k - target) for k in ranks) <= tol
 
 
-def test_components_with_hot_keys_split(spark):
+def test_components_of_stars_chains_and_loners(spark):
     from revlens.operators.components import connected_components
 
-    # Made-up edges: one key shared by most ids, a small chain, a loner.
+    # Made-up edges: one key shared by most ids, a short chain, a loner.
     edges = [(f"h{i:03d}", "hot") for i in range(300)] + [("a", "k1"), ("b", "k1"), ("b", "k2"), ("c", "k2"),
                                                         ("h007", "k3"), ("z", "k3"), ("solo", "k9")]
     df = spark.createDataFrame(edges, "id string, key string")
-    plain = {r.id: r.component for r in connected_components(df, hot_key_edges=10**9).collect()}
-    split = {r.id: r.component for r in connected_components(df, hot_key_edges=50, salts=8).collect()}
-    assert plain == split
-    assert split["z"] == "h000" and split["c"] == "a" and split["solo"] == "solo"
+    found = {r.id: r.component for r in connected_components(df).collect()}
+    assert len(found) == 305
+    assert all(found[f"h{i:03d}"] == "h000" for i in range(300))
+    assert found["z"] == "h000" and found["c"] == "a" and found["solo"] == "solo"
+
+
+def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    import random
+
+    from revlens.operators import components
+
+    rounds = []
+    monkeypatch.setattr(components, "_large_star", lambda e, f=components._large_star: rounds.append(1) or f(e))
+    ids = random.Random(1).sample(range(10_000), 1000)
+    links = spark.createDataFrame(list(zip(ids, ids[1:])), "a bigint, b bigint")
+    found = {r.id: r.component for r in components.components_of_links(links).collect()}
+    assert found == dict.fromkeys(ids, min(ids))
+    assert len(rounds) < 15
 
 
 def test_repeat_reviewers_on_made_up_store(spark):

@@ -140,3 +140,20 @@ def test_ingest_stream_over_csv_staging_folders(spark, root, tmp_path):
                                 enrich.validate_aspects(responses), processed_at=F.lit("x"))
     cols = [c for c in want.columns if c not in ("processed_at", "processing_date", "file_name")]
     assert sorted(map(as_key, got.select(*cols).collect())) == sorted(map(as_key, want.select(*cols).collect()))
+
+
+def test_streams_with_nothing_new_load_nothing(spark, data_dir, work):
+    from revlens.sources.tables import STAGED_TABLES
+    from revlens.streaming import ingest_stream, triage_stream
+    from revlens.streaming.sources import stream_table
+
+    root = os.path.join(data_dir, "sf0.001")
+    read = lambda name: spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    streams = {s: stream_table(spark, root, t, read(t).schema) for s, t in STAGED_TABLES.items()}
+    all_ids = staging.with_review_id(staging.union_staged({s: read(t) for s, t in STAGED_TABLES.items()}))
+    stored = all_ids.select("review_id")
+    ingest_stream.start_stream_ingest(streams, stored, read("model_responses"), f"{work}/a", f"{work}/b").awaitTermination()
+    assert ingest_stream.loaded_rows(spark, f"{work}/a").count() == 0
+    records = stream_table(spark, root, "tender_records", read("tender_records").schema).where("source = 'no feed'")
+    triage_stream.start_stream_triage(records, read("lexicon"), read("term_weights"), f"{work}/c", f"{work}/d").awaitTermination()
+    assert triage_stream.routed_rows(spark, f"{work}/c").count() == 0

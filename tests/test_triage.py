@@ -5,8 +5,7 @@ import os
 
 import pytest
 
-from revlens.functions.records import parse_record_py
-from revlens.functions.text import match_key_py
+from revlens.functions.text import match_text
 from revlens.plans import triage
 from tests import python_triage as ref
 
@@ -15,27 +14,36 @@ REC_SCHEMA = "source string, pos bigint, record_json string"
 W_SCHEMA = "term string, weight double"
 
 
-def test_match_key_rules():
-    assert match_key_py(None) == ""
-    assert match_key_py("  Software/Renewal (Phase-2) ") == "software renewal phase 2"
-    assert match_key_py("Straße") == "strasse"
-    assert match_key_py("أإآ ى ؤ ئ ـة") == "ااا ي و ي ة"
-    assert match_key_py("software.") == "software."
-    for t in ("Ab  c", "x_y", "ÉCOLE"):
-        assert match_key_py(match_key_py(t)) == match_key_py(t)
+@pytest.mark.parametrize("text,key", [
+    (None, ""), ("  Software/Renewal (Phase-2) ", "software renewal phase 2"), ("Straße", "strasse"),
+    ("أإآ ى ؤ ئ ـة", "ااا ي و ي ة"), ("software.", "software."), ("ÉCOLE", "ecole"), ("x_y\u00a0z", "x y z"),
+    ("ﬁle：２", "file 2"), ("مُـحَمَّد", "محمد"), ("a,b;c|d\\e", "a b c d e"), ("تقنية، R&D", "تقنية، r&d"),
+])
+def test_match_keys(text, key):
+    assert match_text(text) == key and match_text(key) == key
+
+
+# Records made up for the test, with what each should be read as.
+RECORD_CASES = [
+    ("[1, 2]", "not_object", None), ("null", "not_object", None), ("{bad", "invalid_json", None),
+    ('{"a": NaN}', "invalid_json", None), (None, "invalid_json", None),
+    ('{"Title": "  ", "title": "Main", "Description": "d1", "Raw Fields": {"x": [1, true, {"y": " z "}]}, "Category": null,'
+     ' "_source": " KSA_Forsah "}', "ok",
+     ("ksa_forsah", "Main", "Main | d1 | 1 | True | z", ["Main", "d1", "1", "True", "z", "KSA_Forsah"])),
+    ('{"scope": ["b", "c"], "Title": {"no": "title"}, "Description": "a", "Raw Fields": ["no"]}', "ok",
+     ("", "", "a | b | c", ["b", "c", "title", "a", "no"])),
+    ('{"Title": "half \\ud83d"}', "ok", ("", "half \ufffd", "half \ufffd", ["half \ufffd"])),
+    ('{"Title": "deep", "x": ' + "[" * 3000 + '"end"' + "]" * 3000 + "}", "ok", ("", "deep", "deep", ["deep", "end"])),
+    ("{}", "ok", ("", "", "", [])),
+]
 
 
-def test_record_parsing():
-    assert parse_record_py("[1, 2]")[0] == "not_object"
-    assert parse_record_py("null")[0] == "not_object"
-    assert parse_record_py("{bad")[0] == "invalid_json"
-    assert parse_record_py('{"a": NaN}')[0] == "invalid_json"
-    rec = {"Title": "  ", "title": "Main", "Description": "d1", "Raw Fields": {"x": [1, True, {"y": " z "}]},
-           "Category": None, "_source": " KSA_Forsah "}
-    status, src, title, context, leaves, *_ = parse_record_py(json.dumps(rec))
-    assert (status, src, title) == ("ok", "ksa_forsah", "Main")
-    assert context == "Main | d1 | 1 | True | z"
-    assert leaves == ["Main", "d1", "1", "True", "z", "KSA_Forsah"]
+def test_record_parsing(spark):
+    records = spark.createDataFrame([("f", i, text) for i, (text, *_) in enumerate(RECORD_CASES)], REC_SCHEMA)
+    parsed = triage.parse_records(records)
+    assert [r.status for r in parsed.orderBy("pos").select("p.status").collect()] == [c[1] for c in RECORD_CASES]
+    got = {r.pos: (r.record_source, r.title, r.context, r.leaves) for r in triage.parsed_ok(parsed).collect()}
+    assert got == {i: want for i, (_, status, want) in enumerate(RECORD_CASES) if status == "ok"}
 
 
 # Lexicon and records below are made up for the test.
@@ -80,10 +88,8 @@ def test_cascade_matches_brute_force(spark, data_dir, sf):
     lists = ref.lexicon_lists([(r.list_name, r.ord, r.phrase) for r in lexicon.collect()])
     wmap = {r.term: r.weight for r in weights.collect()}
     want = {}
-    for r in records.collect():
-        d = ref.classify(r.record_json, lists, wmap)
-        if d is not None:
-            want[(r.source, r.pos)] = d
+    for r in triage.parsed_ok(triage.parse_records(records)).collect():
+        want[(r.source, r.pos)] = ref.classify(r, lists, wmap)
     got = triage.classify_tender_records(records, lexicon, weights).collect()
     assert len(got) == len(want)
     for r in got:
@@ -103,17 +109,21 @@ def test_routing_and_outputs(spark, work):
     records = spark.createDataFrame([("f1", 0, json.dumps({"Title": "software suite"})),
                                      ("f1", 1, json.dumps({"Title": "cctv"})),
                                      ("f2", 0, json.dumps({"Title": "chairs xa"})),
-                                     ("f2", 1, "not json")], REC_SCHEMA)
+                                     ("f2", 1, "not json"), ("f3", 0, "not json")], REC_SCHEMA)
     out = triage.run_triage(records, spark.createDataFrame(FIXTURE_LEXICON, LEX_SCHEMA),
                             spark.createDataFrame([("__bias__", 0.1), ("xa", 0.0)], W_SCHEMA), work)
     routed = {(r.source, r.pos): r for r in out["routed"].collect()}
     assert set(routed) == {("f1", 0), ("f2", 0)}
     assert routed[("f1", 0)].route == "accepted" and routed[("f1", 0)].model_score is None
     assert routed[("f2", 0)].route == "review" and routed[("f2", 0)].model_score == pytest.approx(0.1)
-    assert [r.reason for r in out["quarantine"].collect()] == ["invalid_json"]
+    assert [r.reason for r in out["quarantine"].collect()] == ["invalid_json"] * 2
     assert out["totals"].first().total == 3
-    assert os.path.isdir(os.path.join(work, "routed", "route=review", "source=f1"))
-    assert spark.read.json(os.path.join(work, "routed", "route=accepted")).count() == 1
+    read = lambda route, feed: [json.loads(r.value) for r in spark.read.text(
+        os.path.join(work, "routed", f"route={route}", f"source={feed}")).collect()]
+    assert read("accepted", "f1") == [{"Title": "software suite"}]
+    assert read("review", "f2") == [{"Title": "chairs xa", "review_method": "model_review", "review_reason": "",
+                                    "model_score": 0.1}]
+    assert read("review", "f1") == read("accepted", "f2") == read("accepted", "f3") == read("review", "f3") == []
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -125,21 +135,20 @@ def test_rule_inputs_match_brute_force(spark, data_dir, sf):
     lists = ref.lexicon_lists([(r.list_name, r.ord, r.phrase) for r in lexicon.collect()])
     wmap = {r.term: r.weight for r in weights.collect()}
     parsed = {}
-    for r in records.collect():
-        p = parse_record_py(r.record_json)
-        if p[0] == "ok":
-            parsed[(r.source, r.pos)] = p
+    for r in triage.parsed_ok(triage.parse_records(records)).collect():
+        parsed[(r.source, r.pos)] = r
     inputs = triage.rule_inputs(triage.parsed_ok(triage.parse_records(records)), lexicon, weights).cache()
     phrases = triage.match_phrases(inputs).collect()
     assert len(phrases) == 4 * len(parsed)
     for r in phrases:
         p = parsed[(r.source, r.pos)]
         entries = lists.get(r.list_name, [])
-        assert (r.title_phrase, r.context_phrase) == (ref.find(p[6], entries), ref.find(p[7], entries))
+        assert (r.title_phrase, r.context_phrase) == (
+            ref.find(p.title_key, entries), ref.find(p.context_key, entries))
     for r in triage.score_with_margin(inputs).collect():
         p = parsed[(r.source, r.pos)]
-        want = ref.score(p[6] if p[2] else p[7], wmap)
+        want = ref.score(p.title_key if p.title else p.context_key, wmap)
         assert r.score == pytest.approx(want, abs=1e-9) and r.label == ref.label_of(r.score)
     exact_keys = {k for _, _, k in lists.get("source_review_exact", [])}
     for r in inputs.select("source", "pos", "is_exact").collect():
-        assert r.is_exact == (parsed[(r.source, r.pos)][6] in exact_keys)
+        assert r.is_exact == (parsed[(r.source, r.pos)].title_key in exact_keys)
