@@ -1,17 +1,22 @@
 """Similarity join of documents by the Jaccard index of their word shingles.
 
-Documents with equal sets are taken together first. The others meet in blocks:
-the hash range is cut into more parts than two similar sets can have
-differences, so that similar sets agree in at least one whole part. Documents
-that agree in a part are candidates; groups of candidates are dealt to blocks
-of bounded size, and a large group to every pair of its blocks.
-
-Within a block, pairs are found by adaptive multi-match prefixes. With shingles
-in order of rising frequency, two sets that share ``c`` shingles also share
-``m`` of their first ``size - c + m`` ones. Each document takes the ``m`` for
-which reading the postings of its prefix and verifying the documents found is
-estimated to cost least. Only documents with as many matches in the prefix are
-verified, and only if they are not tied together already.
+With the shingles of every set in one order, two sets that share ``c`` shingles
+also share ``m`` of their first ``size - c + m`` ones. This multi-match prefix
+is used twice.
+
+Over the whole corpus, shingles are ordered by hash, and the prefix is long
+enough to ask for a twentieth of the set. A document with fewer prefix shingles
+that occur in any other document has no near copy, and most documents end here.
+The others meet in blocks: the hash range is cut into more parts than two
+similar sets can have differences, so that similar sets agree in at least one
+whole part. Documents that agree in a part are candidates; groups of candidates
+are dealt to blocks of bounded size, and a large group to every pair of its
+blocks.
+
+Within a block, shingles are ordered by rising frequency, and each document
+takes the ``m`` for which reading the postings of its prefix and verifying the
+documents found is estimated to cost least. Only documents with as many matches
+in the prefix are verified, and only if they are not tied together already.
 """
 
 from __future__ import annotations
@@ -60,18 +65,54 @@ class Threshold(NamedTuple):
         return 2 * (100 - self.percent) * size // (100 + self.percent)
 
 
+def _flat(parts: list[np.ndarray], kind) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *parts]).astype(kind, copy=False)
+
+
+def _lists(counts: list[np.ndarray], values: list[np.ndarray]) -> pa.Array:
+    offsets = np.append(0, np.cumsum(_flat(counts, np.int64))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, _flat(values, np.uint64).view(np.int64))
+
+
+def matches_needed(size):
+    """How many shingles of its prefix a set must share with others at least."""
+    return size // 20 + 1 if isinstance(size, np.ndarray) else F.floor(size / 20) + 1
+
+
 def set_digests(text: Column, words: int, percent: int) -> Column:
-    """Per text, the size of its shingle set, a 96-bit digest of the set, and
-    the keys under which it meets every similar set."""
+    """Per text, the size of its shingle set, a digest of the set, and the
+    prefix that holds ``matches_needed`` shingles of every similar set."""
     threshold = Threshold(percent)
 
     def digest(column: pa.Array) -> pa.Array:
-        sizes, digests, keys = [], [], []
+        sizes, digests, lengths, prefixes = [], [], [], []
         for block in blocks(column):
             values, bounds = shingle_sets(block, _WORDS, words)
             size = np.diff(bounds)
             sizes.append(size)
             digests.append(range_sums(mix(values + np.uint64(1)), bounds[:-1], bounds[1:]))
+            length = np.where(size > 0, size - threshold.shared(size) + matches_needed(size), 0)
+            lengths.append(length)
+            place = np.arange(len(values)) - np.repeat(bounds[:-1], size)
+            prefixes.append(values[place < np.repeat(length, size)])
+        return pa.StructArray.from_arrays(
+            [pa.array(_flat(sizes, np.int64)), pa.array(_flat(digests, np.uint64).view(np.int64)),
+             _lists(lengths, prefixes)], ["size", "digest", "prefix"])
+
+    return F.arrow_udf(digest, "size bigint, digest bigint, prefix array<bigint>")(text)
+
+
+def set_members(text: Column, words: int, percent: int) -> Column:
+    """Per text, its shingle set as bytes, and the keys under which it meets
+    every similar set."""
+    threshold = Threshold(percent)
+
+    def members(column: pa.Array) -> pa.Array:
+        sets, counts, keys = [], [], []
+        for block in blocks(column):
+            values, bounds = shingle_sets(block, _WORDS, words)
+            sets += [values[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+            size = np.diff(bounds)
             ends = threshold.classes(int(size.max(initial=1)))
             own = np.searchsorted(ends, size)
             # A similar set may be larger and fall into the next class.
@@ -79,16 +120,11 @@ def set_digests(text: Column, words: int, percent: int) -> Column:
             found = [_part_keys(values, bounds, own, size > 0, ends, threshold),
                      _part_keys(values, bounds, own + 1, (size > 0) & above, ends, threshold)]
             texts, hashes = (np.concatenate(x) for x in zip(*found))
-            order = np.argsort(texts, kind="stable")
-            keys.append((np.bincount(texts, minlength=block.rows), hashes[order]))
-        flat = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts]).astype(kind, copy=False)
-        offsets = np.append(0, np.cumsum(flat([k[0] for k in keys], np.int64))).astype(np.int32)
-        lists = pa.ListArray.from_arrays(offsets, flat([k[1] for k in keys], np.uint64).view(np.int64))
-        return pa.StructArray.from_arrays(
-            [pa.array(flat(sizes, np.int64)), pa.array(flat(digests, np.uint64).view(np.int64)), lists],
-            ["size", "digest", "keys"])
+            counts.append(np.bincount(texts, minlength=block.rows))
+            keys.append(hashes[np.argsort(texts, kind="stable")])
+        return pa.StructArray.from_arrays([pa.array(sets, pa.binary()), _lists(counts, keys)], ["values", "keys"])
 
-    return F.arrow_udf(digest, "size bigint, digest bigint, keys array<bigint>")(text)
+    return F.arrow_udf(members, "values binary, keys array<bigint>")(text)
 
 
 def _part_keys(values, bounds, classes, chosen, ends, threshold) -> tuple[np.ndarray, np.ndarray]:
@@ -181,15 +217,10 @@ def _block_links(percent: int):
     return links
 
 
-def _set_bytes(text: Column, words: int) -> Column:
-    def sets(column: pa.Array) -> pa.Array:
-        out = []
-        for block in blocks(column):
-            values, bounds = shingle_sets(block, _WORDS, words)
-            out += [values[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-        return pa.array(out, pa.binary())
-
-    return F.arrow_udf(sets, "binary")(text)
+def _shared(keys: DataFrame) -> DataFrame:
+    """The keys that more than one id has, with the ``least`` of the ids."""
+    ends = keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+    return ends.where("least <> most").select("key", "least")
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -205,20 +236,22 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     known = docs.where(F.col(id_col).isNotNull())
     digests = docs.select(F.col(id_col).alias("id"), set_digests(F.col(text_col), words, percent).alias("set"))
     digests = digests.select("id", "set.*")
-    sets = materialize(digests.drop("keys"), "set-sizes")
+    sets = materialize(digests.drop("prefix"), "set-sizes")
     full = sets.where("id is not null and size > 0")
     equal = full.groupBy("size", "digest").agg(F.min("id").alias("first"))
+    copies = materialize(full.join(equal, ["size", "digest"]).select("id", "first", "size"), "equal-sets")
 
-    keys = digests.where("id is not null").select("id", F.explode("keys").alias("key"))
-    least = keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least <> most")
-    candidates = keys.join(least.select("key", "least"), "key").where("id <> least").select("id", "least").distinct()
-    copies = full.join(equal, ["size", "digest"]).select("id", "first", "size")
-    copies = materialize(copies, "equal-sets")
+    shingles = digests.where("id is not null").select("id", "size", F.explode("prefix").alias("key"))
+    matched = shingles.join(_shared(shingles).select("key"), "key").groupBy("id").agg(
+        F.count(F.lit(1)).alias("matches"), F.min("size").alias("size")).where(
+        F.col("matches") >= matches_needed(F.col("size")))
     # Of equal sets, only the first takes part; the others are tied to it.
-    first = copies.select("id", "first")
-    distinct = candidates.join(first, "id").select(F.col("first").alias("a"), "least").join(
-        first.select(F.col("id").alias("least"), F.col("first").alias("b")), "least").select("a", "b")
-    groups = components_of_links(distinct)
+    matched = matched.join(copies.where("id = first").select("id"), "id", "left_semi").select(F.col("id").alias("_id"))
+    members = known.join(matched, F.col(id_col) == F.col("_id"), "left_semi").select(
+        F.col(id_col).alias("id"), set_members(F.col(text_col), words, percent).alias("set"))
+    members = materialize(members.select("id", "set.*"), "set-members")
+    keys = members.select("id", F.explode("keys").alias("key"))
+    groups = components_of_links(keys.join(_shared(keys), "key").where("id <> least").select("id", "least"), "id", "least")
 
     blocked = groups.join(copies.where("id = first").select("id", "size"), "id")
     totals = blocked.groupBy("component").agg(F.ceil(F.sum("size") / block_shingles).alias("blocks"))
@@ -231,9 +264,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .alias("group"), F.col("blocks") > 1, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     tiles = tiles.toDF("id", "group", "large", "i", "j")
 
-    members = known.join(blocked.select(F.col("id").alias("_id")), F.col(id_col) == F.col("_id"), "left_semi")
-    values = members.select(F.col(id_col).alias("id"), _set_bytes(F.col(text_col), words).alias("values"))
-    links = values.join(tiles, "id").groupBy("group", "large", "i", "j").applyInPandas(
+    links = members.select("id", "values").join(tiles, "id").groupBy("group", "large", "i", "j").applyInPandas(
         _block_links(percent), "a bigint, b bigint")
     ties = copies.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     labels = components_of_links(links.unionByName(ties)).withColumnRenamed("id", "_id")
