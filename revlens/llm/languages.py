@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.hashing import Block, blocks, mix
+from revlens.llm.hashing import Block, blocks
 
 # First and last code point of the main letter blocks of each script.
 SCRIPTS = {
@@ -86,9 +86,11 @@ def _read_letters(block: Block) -> Letters:
     begins[cuts] = inside[cuts]
     starts, letters = np.flatnonzero(begins), np.flatnonzero(inside)
     first = np.searchsorted(letters, starts)
-    padded = np.concatenate([[0], folded, [0]]).astype(np.uint64)
-    gram = (padded[letters] << np.uint64(42)) | (padded[letters + 1] << np.uint64(21)) | padded[letters + 2]
-    buckets = (mix(gram) % np.uint64(TRIGRAMS)).astype(np.int32)
+    padded = np.concatenate([[0], folded, [0]]).astype(np.uint32)
+    gram = padded[:-2] * np.uint32(0x9E3779B1)
+    gram += padded[1:-1] * np.uint32(0x85EBCA77)
+    gram += padded[2:] * np.uint32(0xC2B2AE3D)
+    buckets = (gram[letters] >> np.uint32(16)).astype(np.int32)
     return Letters(starts, np.diff(np.append(first, len(letters))), buckets, first, script[codes[starts]],
                    np.searchsorted(starts, offsets), offsets)
 
@@ -103,21 +105,20 @@ def best_totals(scores: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     n, k = scores.shape
     width = int(np.sqrt(n)) + 1
     rows = -(-n // width)
-    scores = np.concatenate([scores, np.zeros((rows * width - n, k))]).reshape(rows, width, k)
-    penalty = np.append(penalty, np.zeros(rows * width - n)).reshape(rows, width)
-    ends = np.where(np.eye(k, dtype=bool), 0.0, -np.inf) + np.zeros((rows, 1, 1))
+    # Rows come last in memory, so that each step runs over all of them at once.
+    scores = np.concatenate([scores, np.zeros((rows * width - n, k))]).reshape(rows, width, k).transpose(1, 2, 0).copy()
+    penalty = np.append(penalty, np.zeros(rows * width - n)).reshape(rows, width).T.copy()
+    ends = np.where(np.eye(k, dtype=bool), 0.0, -np.inf)[:, :, None] + np.zeros(rows)  # by last and first language
     for i in range(width):
-        change = ends.max(axis=2, keepdims=True) - penalty[:, i, None, None]
-        ends = np.maximum(ends, change) + scores[:, i, None, :]
-    totals = np.zeros((rows, k))
+        ends = np.maximum(ends, ends.max(axis=0) - penalty[i]) + scores[i][:, None]
+    totals = np.zeros((k, rows))
     for row in range(1, rows):
-        totals[row] = (totals[row - 1][:, None] + ends[row - 1]).max(axis=0)
-        totals[row] -= totals[row].max()
+        totals[:, row] = (totals[:, row - 1] + ends[:, :, row - 1]).max(axis=1)
+        totals[:, row] -= totals[:, row].max()
     out = np.empty_like(scores)
     for i in range(width):
-        totals = np.maximum(totals, totals.max(axis=1, keepdims=True) - penalty[:, i, None]) + scores[:, i]
-        out[:, i] = totals
-    return out.reshape(-1, k)[:n]
+        totals = out[i] = np.maximum(totals, totals.max(axis=0) - penalty[i]) + scores[i]
+    return out.transpose(2, 0, 1).reshape(-1, k)[:n]
 
 
 def label_words(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
@@ -143,15 +144,18 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
 
     def count(batches):
         for batch in batches:
-            names = batch.column(0).to_pandas()
+            langs, names = pd.factorize(batch.column(0).to_pandas())
+            width = TRIGRAMS + len(SCRIPTS) + 1
+            total = np.zeros(len(names) * width, np.int64)
             for block in blocks(batch.column(1)):
                 found = _read_letters(block)
-                words = np.diff(found.bounds)
-                langs = names.iloc[block.first: block.first + block.rows].repeat(words)
-                letters = pd.DataFrame({"lang": langs.repeat(found.sizes).to_numpy(), "bucket": found.buckets})
-                scripts = pd.DataFrame({"lang": langs.to_numpy(), "bucket": TRIGRAMS + found.scripts.astype(np.int32)})
-                counts = pd.concat([letters, scripts]).groupby(["lang", "bucket"]).size().reset_index(name="n")
-                yield pa.RecordBatch.from_pandas(counts, preserve_index=False)
+                rows = (langs[block.first: block.first + block.rows] * width).repeat(np.diff(found.bounds))
+                total += np.bincount(rows.repeat(found.sizes) + found.buckets, minlength=len(total))
+                total += np.bincount(rows + TRIGRAMS + found.scripts, minlength=len(total))
+            seen = np.flatnonzero(total)
+            counts = {"lang": names.to_numpy()[seen // width], "bucket": (seen % width).astype(np.int32), "n": total[seen]}
+            yield pa.RecordBatch.from_pandas(pd.DataFrame(counts), preserve_index=False,
+                                             schema=pa.schema({"lang": pa.string(), "bucket": pa.int32(), "n": pa.int64()}))
 
     counts = chosen.select("_lang", text_col).mapInArrow(count, "lang string, bucket int, n bigint")
     counts = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
@@ -175,13 +179,14 @@ def identify(spark: SparkSession, text: Column, model: Model, penalty: float = 1
 
     def read(column: pa.Array) -> pa.Array:
         languages, weights, scripts = shared.value
+        tables = np.ascontiguousarray(weights.T, np.float32)
         names = np.array([*languages, UNKNOWN], object)
         langs, scores, spans = [], [], []
         for block in blocks(column):
             found = _read_letters(block)
             texts = np.repeat(np.arange(block.rows), np.diff(found.bounds))
             if k and len(texts):
-                points = np.stack([np.add.reduceat(w[found.buckets], found.first) for w in weights.T], 1)
+                points = np.stack([np.add.reduceat(w[found.buckets], found.first) for w in tables], 1)
                 allowed = scripts[found.scripts]
                 points = np.where(allowed.any(axis=1, keepdims=True), np.where(allowed, points, -1e4), 0.0)
                 labels = label_words(points, found.bounds, penalty)
