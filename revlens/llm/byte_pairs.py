@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+import unicodedata
 from itertools import chain
 
 import numpy as np
@@ -37,7 +39,7 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 class Encoder(dict):
     """Maps the words of texts to their token ids, working out new ones."""
 
-    def __init__(self, ranks: dict[bytes, int], keep: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], keep: int = 600_000):
         super().__init__()
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
@@ -51,7 +53,8 @@ class Encoder(dict):
             self.clear()
         data = word.encode()
         whole = self.ranks.get(data)
-        self[word] = ids = (whole,) if whole is not None else self.encode(data)
+        half = len(data) // 2
+        self[word] = ids = (whole,) if whole is not None else self.join(self.encode(data[:half]), self.encode(data[half:]))
         return ids
 
     def encode(self, data: bytes) -> tuple[int, ...]:
@@ -124,6 +127,28 @@ class Encoder(dict):
         return parts
 
 
+def word_splitter(pattern: str):
+    """A function that splits a text into the matches of ``pattern``. Texts of
+    Latin-1 characters take the standard library's engine, which is twice as
+    fast, with the letters, numbers and white space of Latin-1 written out."""
+    chars = [chr(code) for code in range(256)]
+    of_kind = {kind: re.escape("".join(c for c in chars if unicodedata.category(c)[0] == kind)) for kind in "LN"}
+    space = re.escape("".join(c for c in chars if regex.match(r"\s", c)))
+    short = pattern.replace(r"[^\s\p{L}\p{N}]", f"[^{space}{of_kind['L']}{of_kind['N']}]")
+    for name, members in ((r"\p{L}", of_kind["L"]), (r"\p{N}", of_kind["N"]), (r"\s", space)):
+        short = short.replace(name, f"[{members}]")
+    latin, every = re.compile(short.replace(r"\S", f"[^{space}]")).findall, regex.compile(pattern).findall
+
+    def split(text: str) -> list[str]:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return every(text)
+        return latin(text)
+
+    return split
+
+
 def decode(ids: np.ndarray, tokens: dict[int, bytes], fan: int = 256) -> bytes:
     """The bytes of the tokens ``ids``, concatenated level by level."""
     parts = [tokens[i] for i in ids.tolist()]
@@ -140,7 +165,7 @@ def token_ids(spark: SparkSession, text: Column, ranks: dict[bytes, int], patter
 
     def encode(texts: pa.Array) -> pa.Array:
         if not state:
-            state["encoder"], state["split"] = Encoder(shared.value), regex.compile(pattern).findall
+            state["encoder"], state["split"] = Encoder(shared.value), word_splitter(pattern)
         encoder, split = state["encoder"].__getitem__, state["split"]
         found = []
         for text in texts:

@@ -45,6 +45,16 @@ def test_token_ids_equal_the_library_and_decode_to_the_text(spark):
         assert row.ids == known.encode_ordinary(text) and bytes(row.bytes).decode() == text
 
 
+def test_latin_texts_are_split_as_all_others():
+    import regex
+
+    draw = random.Random(5)
+    split, every = byte_pairs.word_splitter(byte_pairs.PATTERN), regex.compile(byte_pairs.PATTERN).findall
+    for _ in range(300):
+        text = "".join(chr(draw.choice([draw.randrange(256), 32, 39, 115, 10, 233])) for _ in range(60))
+        assert split(text) == every(text)
+
+
 def test_languages_of_mixed_texts(spark):
     sides = {"aa": "the cat and the dog thought with their brother ", "bb": "der hund und die katze zwischen den straßen ",
              "ru": "кошка и собака живут вместе в доме "}
