@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators.mentions import explode_mentions
-from revlens.plans import collect, dashboard, enrich, ingest, offline_model, reports, staging, store_audit, triage
-from revlens.session import checkpoint_root, ensure_utc, new_work_dir
+from revlens.plans import (aspect_model, collect, dashboard, enrich, ingest, offline_model, reports, staging, store_audit,
+                           store_care, triage)
+from revlens.session import checkpoint_root, ensure_utc, materialize, new_work_dir
 from revlens.sources.tables import Tables
 
 
@@ -246,6 +247,14 @@ def collect_branch_reviews(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def plan_collection_requests(spark: SparkSession, root: str) -> DataFrame:
+    return collect.plan_collection_requests(_tables(spark, root).branches)
+
+
+def place_rating_history(spark: SparkSession, root: str) -> DataFrame:
+    return collect.place_rating_history(_tables(spark, root).place_payloads)
+
+
 # ---- enrichment and ingest ------------------------------------------------
 
 def unwrap_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -366,6 +375,25 @@ def triage_tender_records(spark: SparkSession, root: str) -> DataFrame:
     return out["routed"]
 
 
+def feed_load_report(spark: SparkSession, root: str, expected: tuple[str, ...] = triage.EXPECTED_FEEDS) -> DataFrame:
+    return triage.feed_load_report(_tables(spark, root).tender_records, expected)
+
+
+def evaluate_triage(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return triage.evaluate_triage(triage.classify_tender_records(t.tender_records, t.lexicon, t.term_weights), t.tender_labels)
+
+
+def publish_triage_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Routed records after hand labels, written as each feed's accepted and
+    review set to a work folder."""
+    t = _tables(spark, root)
+    settled = triage.settle_reviews(route_tender_records(spark, root), t.tender_labels)
+    settled = materialize(settled, "settled-tenders")
+    triage.write_sets(settled, t.tender_records.select("source").distinct(), f"{new_work_dir(spark, 'tender-sets')}/sets")
+    return triage.published_json(settled).select("source", "pos", "route", "settled_by", "record_json")
+
+
 def train_tech_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Train on the labelled records, save the model and its held-out
     accuracy in a work folder, and score every record."""
@@ -431,6 +459,61 @@ def stream_triage_records(spark: SparkSession, root: str) -> DataFrame:
     return triage_stream.routed_rows(spark, f"{work}/routed")
 
 
+def stream_complaint_alerts(spark: SparkSession, root: str, min_reviews: int = 3) -> DataFrame:
+    """Stream the store and return the places and days with enough complaints."""
+    from revlens.streaming import complaint_alerts
+    from revlens.streaming.sources import stream_table
+
+    work = new_work_dir(spark, "complaint-alerts")
+    stream = stream_table(spark, root, "review_store", _schema_of(spark, root, "review_store"))
+    complaint_alerts.start_complaint_alerts(stream, f"{work}/sink", f"{work}/checkpoint", min_reviews).awaitTermination()
+    return complaint_alerts.current_complaints(spark, f"{work}/sink", min_reviews)
+
+
+# ---- care of the store ----------------------------------------------------
+
+def rebuild_review_store(spark: SparkSession, root: str) -> DataFrame:
+    """The store rebuilt in a new folder, beside a count of the rows removed."""
+    work = new_work_dir(spark, "rebuilt-store")
+    removed = store_care.write_rebuilt_store(_tables(spark, root).review_store, f"{work}/review_store")
+    removed.write.parquet(f"{work}/removed")
+    return spark.read.parquet(f"{work}/review_store")
+
+
+def retry_failed_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Retry outcomes; the repaired store and the requests of pending reviews
+    are written to a work folder."""
+    t = _tables(spark, root)
+    work = new_work_dir(spark, "retries")
+    store_care.retry_failed_enrichment(t.review_store, t.model_responses).write.parquet(f"{work}/outcomes")
+    retried = spark.read.parquet(f"{work}/outcomes")
+    store_care.repair_store(t.review_store, retried).write.parquet(f"{work}/review_store")
+    store_care.pending_requests(t.review_store, retried).write.parquet(f"{work}/requests")
+    return retried
+
+
+def assign_survey_branches(spark: SparkSession, root: str) -> DataFrame:
+    """The branch of each hand-typed name; the store with those branches filled
+    in and the names left for manual repair are written to a work folder."""
+    t = _tables(spark, root)
+    work = new_work_dir(spark, "survey-branches")
+    store_care.assign_survey_branches(t.survey_reviews_raw, t.review_store, t.branches).write.parquet(f"{work}/names")
+    assigned = spark.read.parquet(f"{work}/names")
+    store_care.fill_branches(t.review_store, assigned).write.parquet(f"{work}/review_store")
+    assigned.where("status <> 'matched'").write.parquet(f"{work}/to_repair")
+    return assigned
+
+
+def review_reply_backlog(spark: SparkSession, root: str, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
+    t = _tables(spark, root)
+    return store_care.review_reply_backlog(t.review_store, t.owner_replies, as_of)
+
+
+def train_aspect_extractor(spark: SparkSession, root: str) -> DataFrame:
+    """Aspects of every stored review by a model learned from the enriched ones."""
+    return aspect_model.train_aspect_extractor(_tables(spark, root).review_store, new_work_dir(spark, "aspect-model"))
+
+
 # ---- further reports ------------------------------------------------------
 
 def model_response_health(spark: SparkSession, root: str) -> DataFrame:

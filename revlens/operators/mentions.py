@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.jsonx import as_array, field, scalar_text, with_strict_json
@@ -26,7 +26,24 @@ def explode_mentions(store: DataFrame, keep: tuple[str, ...] = ("review_id", "da
     """
     parsed = with_strict_json(store.select(*keep, "processed_at", "absa_result_json"), "absa_result_json", "_v")
     # Both labels are read before the explode, which keeps the filter on them above it.
-    labels = F.transform(as_array(F.col("_v")), lambda e: F.struct(
-        scalar_text(field(e, "aspect")).alias("aspect"), scalar_text(field(e, "polarity")).alias("polarity")))
+    labels = _labels(F.col("_v"))
     mentions = parsed.select(*keep, parse_processed_at(F.col("processed_at")).alias("processed_at"), F.inline(labels))
-    return mentions.where(F.col("aspect").isNotNull() & ~F.col("aspect").isin(*SYSTEM_ASPECTS))
+    return mentions.where(_is_mention(F.col("aspect")))
+
+
+def with_mentions(store: DataFrame, dst: str) -> DataFrame:
+    """Add ``dst``: the mentions of each stored row as an array of (aspect,
+    polarity), empty where :func:`explode_mentions` yields none."""
+    found = with_strict_json(store, "absa_result_json", "_v").withColumn("_labels", _labels(F.col("_v")))
+    kept = F.filter("_labels", lambda m: _is_mention(m["aspect"]))
+    return found.withColumn(dst, F.coalesce(kept, F.array().cast("array<struct<aspect: string, polarity: string>>"))
+                            ).drop("_v", "_labels")
+
+
+def _labels(parsed: Column) -> Column:
+    return F.transform(as_array(parsed), lambda e: F.struct(
+        scalar_text(field(e, "aspect")).alias("aspect"), scalar_text(field(e, "polarity")).alias("polarity")))
+
+
+def _is_mention(aspect: Column) -> Column:
+    return aspect.isNotNull() & ~aspect.isin(*SYSTEM_ASPECTS)

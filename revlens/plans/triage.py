@@ -10,10 +10,13 @@ nothing is shuffled before the counts.
 
 from __future__ import annotations
 
+import json
 import logging
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from revlens.functions.records import record_values, with_record_fields
 from revlens.functions.text import match_key, match_text
@@ -244,21 +247,93 @@ def triage_totals(summary: DataFrame) -> DataFrame:
                        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in SUMMARY_COUNTERS])
 
 
+# ---- feeds and hand labels ------------------------------------------------------
+
+EXPECTED_FEEDS = ("ksa_etimad", "ksa_forsah", "oman_it_tenderboard", "gulf_bids", "muni_portal", "uae_procure", "coast_bids")
+
+
+def feed_load_report(records: DataFrame, expected: tuple[str, ...] = EXPECTED_FEEDS) -> DataFrame:
+    """One row for each feed that is expected or has records: whether it
+    arrived, and how many of its records can be read."""
+    status = F.col("p.status")
+    counts = parse_records(records).groupBy("source").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(status == "ok").alias("records"),
+        F.count_if(status == "invalid_json").alias("invalid_json"), F.count_if(status == "not_object").alias("not_object"))
+    names = F.array(*map(F.lit, sorted(set(expected)))).cast("array<string>")
+    wanted = records.sparkSession.range(1).select(F.explode(names).alias("source"), F.lit(True).alias("is_expected"))
+    both = wanted.join(counts, "source", "full")
+    return both.select("source", F.coalesce("is_expected", F.lit(False)).alias("is_expected"),
+                       F.when(F.col("total").isNull(), "missing").otherwise("loaded").alias("status"),
+                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts.columns[1:]])
+
+
+def _hand_labels(labels: DataFrame) -> DataFrame:
+    """(source, pos, is_tech) with the latest label of each record."""
+    return labels.groupBy("source", "pos").agg(
+        (F.max(F.struct("labelled_at", "is_tech"))["is_tech"] == 1).alias("is_tech"))
+
+
+def evaluate_triage(classified: DataFrame, labels: DataFrame) -> DataFrame:
+    """Decisions against hand labels, per feed and method. ``accuracy`` leaves
+    out what went to review and is NULL if everything did."""
+    compared = classified.select("source", "pos", "label", "method").join(_hand_labels(labels), ["source", "pos"])
+    tech, of = F.col("is_tech"), lambda label: F.col("label") == label
+    counts = compared.groupBy("source", "method").agg(
+        F.count(F.lit(1)).alias("labelled"),
+        F.count_if(of(TECH) & tech).alias("tech_right"), F.count_if(of(TECH) & ~tech).alias("tech_wrong"),
+        F.count_if(of(NON_TECH) & ~tech).alias("nontech_right"), F.count_if(of(NON_TECH) & tech).alias("nontech_wrong"),
+        F.count_if(of(REVIEW) & tech).alias("review_tech"), F.count_if(of(REVIEW) & ~tech).alias("review_nontech"))
+    right = F.col("tech_right") + F.col("nontech_right")
+    return counts.withColumn("accuracy", F.try_divide(right, right + F.col("tech_wrong") + F.col("nontech_wrong")))
+
+
+def settle_reviews(routed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Routed records after hand labels: a labelled record in review is
+    accepted or dropped, and ``settled_by`` tells what decided."""
+    review = F.col("route") == "review"
+    joined = routed.join(_hand_labels(labels), ["source", "pos"], "left")
+    joined = joined.where(~review | F.coalesce("is_tech", F.lit(True)))
+    by_label = review & F.col("is_tech").isNotNull()
+    return joined.withColumn("settled_by", F.when(by_label, "label").otherwise("triage")).withColumn(
+        "route", F.when(by_label, "accepted").otherwise(F.col("route"))).drop("is_tech")
+
+
 ROUTED_COLUMNS = ("source", "pos", "route", "label", "method", "reason", "model_score")
+REVIEW_MEMBERS = ("_review_method", "_review_reason", "_model_score")
+
+
+@F.pandas_udf(StringType())
+def _without_review_members(records: pd.Series) -> pd.Series:
+    """JSON objects without the members that the publication adds; NULL stays."""
+    def strip(text):
+        try:
+            return json.dumps({k: v for k, v in json.loads(text).items() if k not in REVIEW_MEMBERS})
+        except RecursionError:  # nested too deeply to be written anew
+            return text
+    return records.map(strip, na_action="ignore")
+
+
+def published_json(routed: DataFrame) -> DataFrame:
+    """``routed`` with ``record_json`` as it is published: records in review
+    gain the members of ``REVIEW_MEMBERS``, the score only if there is one."""
+    review = F.col("route") == "review"
+    gained = F.to_json(F.struct(*[F.col(m[1:]).alias(m) for m in REVIEW_MEMBERS]))
+    # Few records have such a member already; only those are read and written anew.
+    own = F.when(review & F.col("record_json").rlike("_review_|_model_"), F.col("record_json"))
+    found = routed.withColumn("_own", _without_review_members(own))
+    body = F.regexp_replace(F.coalesce("_own", "record_json"), r"(?sU)\s*\}\s*$", "")
+    comma = F.when(body.rlike(r"(?sU)^\s*\{$"), "").otherwise(",")
+    text = F.when(review, F.concat(body, comma, F.substr(gained, F.lit(2)))).otherwise(F.col("record_json"))
+    return found.withColumn("record_json", text).drop("_own")
 
 
 def write_sets(routed: DataFrame, feeds: DataFrame, root: str) -> None:
     """Write the records of each feed's accepted and review set, one JSON text
-    per line, under ``<root>/route=<route>/source=<feed>``. Records to review
-    gain the members review_method, review_reason and model_score. A feed of
-    ``feeds`` (source) without records in a set gets an empty one. ``root``
-    must be a new folder; a later run's folder supersedes an earlier one."""
-    gained = F.to_json(F.struct("review_method", "review_reason", "model_score"), {"ignoreNullFields": "false"})
-    body = F.regexp_replace("record_json", r"(?sU)\s*\}\s*$", "")
-    comma = F.when(body.rlike(r"(?sU)^\s*\{$"), "").otherwise(",")
-    text = F.when(F.col("route") == "review", F.concat(body, comma, F.substr(gained, F.lit(2)))).otherwise(F.col("record_json"))
+    per line, under ``<root>/route=<route>/source=<feed>``. A feed of ``feeds``
+    (source) without records in a set gets an empty one. ``root`` must be a new
+    folder; a later run's folder supersedes an earlier one."""
     # Line breaks can only stand between the members of a record.
-    lines = routed.select("route", "source", F.translate(text, "\r\n", "  ").alias("value"))
+    lines = published_json(routed).select("route", "source", F.translate("record_json", "\r\n", "  ").alias("value"))
     lines.write.partitionBy("route", "source").text(root)
     both = feeds.select("source", F.explode(F.array(F.lit("accepted"), F.lit("review"))).alias("route"))
     empty = both.join(routed.select("route", "source").distinct(), ["route", "source"], "left_anti")

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("review_store", "branches", "place_payloads", "maps_reviews_raw", "tweets_raw",
           "survey_reviews_raw", "model_responses", "tender_records", "tender_labels", "lexicon",
-          "term_weights")
+          "term_weights", "owner_replies")
 
 
 def duck(root: str):

@@ -121,8 +121,8 @@ def test_routing_and_outputs(spark, work):
     read = lambda route, feed: [json.loads(r.value) for r in spark.read.text(
         os.path.join(work, "routed", f"route={route}", f"source={feed}")).collect()]
     assert read("accepted", "f1") == [{"Title": "software suite"}]
-    assert read("review", "f2") == [{"Title": "chairs xa", "review_method": "model_review", "review_reason": "",
-                                    "model_score": 0.1}]
+    assert read("review", "f2") == [{"Title": "chairs xa", "_review_method": "model_review", "_review_reason": "",
+                                    "_model_score": 0.1}]
     assert read("review", "f1") == read("accepted", "f2") == read("accepted", "f3") == read("review", "f3") == []
 
 
