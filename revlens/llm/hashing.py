@@ -62,8 +62,9 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
 
 def alphabet(inside, lower: bool = True) -> np.ndarray:
     """A table from byte to byte that gives 0 for bytes outside words and
-    folds A-Z to a-z if ``lower``. ``inside(byte)`` tells what belongs to words."""
-    table = np.array([b if inside(b) else 0 for b in range(256)], np.uint8)
+    folds A-Z to a-z if ``lower``. ``inside(byte)`` tells what belongs to words.
+    The null character becomes 255, which occurs in no text."""
+    table = np.array([(b or 255) if inside(b) else 0 for b in range(256)], np.uint8)
     if lower:
         table[65:91] = table[97:123]
     return table

@@ -146,7 +146,7 @@ def test_repeated_passages_stay_once(spark):
 @pytest.mark.parametrize("words,percent,block", [(3, 90, 2_000_000), (5, 80, 2_000_000), (3, 90, 700)])
 def test_near_copy_groups_equal_brute_force(spark, words, percent, block):
     draw = random.Random(words)
-    texts = [None, "", " \n", "one", "One", "one two", "one two"]
+    texts = [None, "", " \n", "one", "One", "one two", "one two", "one\0two", "\0"]
     for base in range(6):
         text = made_up_words(base, draw.choice([9, 14, 40, 150]), 60)
         for _ in range(12):
