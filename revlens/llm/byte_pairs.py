@@ -159,13 +159,14 @@ def decode(ids: np.ndarray, tokens: dict[int, bytes], fan: int = 256) -> bytes:
 
 def token_ids(spark: SparkSession, text: Column, ranks: dict[bytes, int], pattern: str = PATTERN) -> Column:
     """The token ids of each whole text as an array; a null or empty text has
-    none. The vocabulary is sent to every executor; its size is fixed."""
-    shared = spark.sparkContext.broadcast(ranks)
-    state: dict = {}
+    none. The vocabulary is sent to every executor; its size is fixed. A Python
+    process keeps its encoder beside it, so that later tasks know its words."""
+    shared = spark.sparkContext.broadcast({"ranks": ranks})
 
     def encode(texts: pa.Array) -> pa.Array:
-        if not state:
-            state["encoder"], state["split"] = Encoder(shared.value), word_splitter(pattern)
+        state = shared.value
+        if "encoder" not in state:
+            state["encoder"], state["split"] = Encoder(state["ranks"]), word_splitter(pattern)
         encoder, split = state["encoder"].__getitem__, state["split"]
         found = []
         for text in texts:
