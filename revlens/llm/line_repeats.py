@@ -1,8 +1,9 @@
 """Removal of passages that recur in a corpus, found by windows of three lines.
 
-A line is a row of a text, cut further at the ends of its sentences and after
-every ``LINE_WORDS`` words, so that a passage without line breaks has lines
-too. The hashes of each three consecutive lines are compared over the whole
+A line is a row of a text, cut further at the ends of its sentences and inside
+them, so that a passage without line breaks has lines too. Where a sentence is
+cut depends only on the few words around the cut: a passage has the same lines
+wherever it stands, except for a few words at its ends. The hashes of each three consecutive lines are compared over the whole
 corpus. The document with the smallest id keeps a window; in all others, and
 where a document repeats itself, the lines that its repeated windows cover
 together are removed.
@@ -18,13 +19,35 @@ from pyspark.sql import functions as F
 from revlens.llm.hashing import Block, alphabet, blocks, mix, powers, words
 
 WINDOW = 3
-LINE_WORDS = 16
+REACH = 3
+# Longer lines are cut by count, mostly where the same few words recur on and on.
+# A prime length lets lines begin at each of these in turn, wherever the first did.
+LINE_WORDS = 11
 MIN_WORDS = 10
 
 _WORDS = alphabet(lambda b: b != 32 and not 9 <= b <= 13, lower=False)
 _SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
 
 
+def _cuts(hashes: np.ndarray, begins: np.ndarray, reach: int) -> np.ndarray:
+    """Words before which a sentence is cut: those that have, with the word
+    before them, the smallest hash within ``reach`` places on both sides. All
+    words that are compared stand in one sentence; ``begins`` marks its first."""
+    found = np.zeros(len(hashes), bool)
+    n = len(hashes) - 2 * reach - 1
+    if n <= 0:
+        return found
+    pairs = mix(hashes[:-1] * powers(2)[1] + hashes[1:])
+    sentences = np.cumsum(begins, dtype=np.int32)
+    least = sentences[:n] == sentences[2 * reach + 1:]
+    middle = pairs[reach: reach + n]
+    for i in range(reach):
+        least &= middle < pairs[i: i + n]
+        least &= middle <= pairs[reach + 1 + i: reach + 1 + i + n]
+    found[reach + 1: reach + 1 + n] = least
+    return found
+
+
 def _windows(block: Block, min_words: int):
     """Start and end byte of every line, the lines' texts, and for each window
     its hash and first line. Windows of under ``min_words`` words are left out."""
@@ -38,6 +61,7 @@ def _windows(block: Block, min_words: int):
     begins[1:] = (rows[1:] != rows[:-1]) | (texts[1:] != texts[:-1])
     stops = _SENTENCE_END[block.data[found.ends - 1]]
     begins[2:] |= stops[1:-1] & ~stops[:-2]  # a mark after every word ends no sentence
+    begins |= _cuts(found.hashes, begins, REACH)
     first = np.flatnonzero(begins)
     place = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
     begins |= place % LINE_WORDS == 0

@@ -143,6 +143,14 @@ def test_repeated_passages_stay_once(spark):
     assert [r.text for r in line_repeats.remove_repeats(twice).collect()] == [passage] * 2
 
 
+def test_repeated_passages_inside_a_sentence(spark):
+    passage = " ".join(made_up_words(5, 60, 5000))
+    texts = [passage] + [" ".join([*made_up_words(20 + n, n, 5000), passage]) for n in range(1, 17)]
+    for row in line_repeats.remove_repeats(docs_of(spark, texts)).where("doc_id > 0").collect():
+        left = row.text.split()
+        assert left[:row.doc_id] == texts[row.doc_id].split()[:row.doc_id] and len(left) < row.doc_id + 20
+
+
 @pytest.mark.parametrize("words,percent,block", [(3, 90, 2_000_000), (5, 80, 2_000_000), (3, 90, 700)])
 def test_near_copy_groups_equal_brute_force(spark, words, percent, block):
     draw = random.Random(words)
