@@ -94,14 +94,15 @@ def powers(n: int, inverse: bool = False) -> np.ndarray:
     return _powers[name][:n]
 
 
-def words(block: Block, table: np.ndarray) -> Words:
-    """The maximal runs of bytes that ``table`` keeps, within each text."""
+def words(block: Block, table: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    """The maximal runs of bytes that ``table`` keeps, within each text and
+    between ``cuts``, bytes before which words are cut."""
     data = table[block.data]
     inside = data != 0
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
-    cuts = block.offsets[1:-1]
+    cuts = block.offsets[1:-1] if cuts is None else np.concatenate([block.offsets[1:-1], cuts])
     cuts = cuts[(cuts > 0) & (cuts < len(data))]
     begins[cuts] = inside[cuts]
     stops[cuts - 1] = inside[cuts - 1]

@@ -151,6 +151,18 @@ def test_repeated_passages_inside_a_sentence(spark):
         assert left[:row.doc_id] == texts[row.doc_id].split()[:row.doc_id] and len(left) < row.doc_id + 20
 
 
+def test_repeated_short_lines_and_texts_without_spaces(spark):
+    draw = random.Random(3)
+    own = [" ".join(made_up_words(i, 30, 5000)) for i in range(20, 23)]
+    kanji = lambda n: "".join(chr(draw.randrange(0x4E00, 0x9FA0)) for _ in range(n))
+    passage, others = kanji(120), [kanji(40) for _ in range(2)]
+    texts = [f"Home\nNews\nContact\n{own[0]}", f"{own[1]}\nHome\nNews\nContact", f"Home\nNews\n{own[2]}",
+             f"{others[0]}\n{passage}", f"{others[1]}\n{passage}", others[1][:25] + passage]
+    rows = {r.doc_id: r.text for r in line_repeats.remove_repeats(docs_of(spark, texts)).collect()}
+    assert [rows[i] for i in range(5)] == [texts[0], own[1], texts[2], texts[3], others[1]]
+    assert len(rows[5]) < 60 and rows[5].startswith(others[1][:5])
+
+
 @pytest.mark.parametrize("words,percent,block", [(3, 90, 2_000_000), (5, 80, 2_000_000), (3, 90, 700)])
 def test_near_copy_groups_equal_brute_force(spark, words, percent, block):
     draw = random.Random(words)
