@@ -19,11 +19,11 @@ from revlens.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters and those with no language of at least
-    half of their letters; fill in the language where it is missing."""
+    """Drop documents in which no language is recognised; fill in the main
+    language where it is missing. Texts may mix any number of languages."""
     model = languages.train(docs)
     found = docs.withColumn("_found", languages.identify(spark, F.col("text"), model))
-    kept = found.where((F.col("_found.lang") != languages.UNKNOWN) & (F.col("_found.score") >= 0.5))
+    kept = found.where(F.col("_found.lang") != languages.UNKNOWN)
     return kept.select(*[F.coalesce("lang", "_found.lang").alias(c) if c == "lang" else c for c in docs.columns])
 
 

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from revlens.llm import byte_pairs, credentials, languages, line_repeats, near_copies, page_text, quality, url_rules
 from revlens.llm.leaked_items import leaked_items
 from revlens.llm.neighbours import nearest_neighbours
@@ -71,6 +72,15 @@ def test_languages_of_mixed_texts(spark):
     assert [(s.lang, mixed[s.start:s.end].split()[0]) for s in rows[5].spans] == [("aa", "the"), ("bb", "der"), ("ru", "кошка")]
 
 
+def test_texts_in_three_languages_are_known(spark):
+    sides = {"el": "η γάτα και ο σκύλος ", "en": "the cat and the dog ", "ru": "кошка и собака живут "}
+    rows = [(i, text * 5, lang) for i, (lang, text) in enumerate([*sides.items()] * 5)]
+    rows += [(90, "".join(text * 4 for text in sides.values()), None), (91, "12 !?", "en")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept.keys() == {*range(15), 90} and kept[90] in sides
+
+
 def test_best_path_equals_plain_recursion():
     draw = np.random.default_rng(0)
     for n in (1, 2, 7, 50):
