@@ -209,7 +209,7 @@ def linked_sets(ids: np.ndarray, sizes: np.ndarray, values: np.ndarray, percent:
 
 def _block_links(percent: int):
     def links(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("id").sort_values("id")
+        rows = rows.drop_duplicates(["id", "values"]).sort_values("id")
         sets = [np.frombuffer(x, np.uint64) for x in rows["values"]]
         a, b = linked_sets(rows["id"].to_numpy(), np.array([len(s) for s in sets]), np.concatenate(sets), percent)
         return pd.DataFrame({"a": a, "b": b})

@@ -202,6 +202,13 @@ def test_near_copy_groups_equal_brute_force(spark, words, percent, block):
     assert got == {i: (len(s), least[group[i]]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_of_two_texts_with_one_id(spark):
+    texts = [made_up_words(seed, 100, 5000) for seed in (41, 42)]
+    rows = [(5, texts[0]), (5, texts[1]), (6, texts[0][:-1]), (7, texts[1][:-1])]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in rows], "doc_id bigint, text string")
+    assert {(r.doc_id, r.component_id) for r in near_copies.near_copy_groups(docs).collect()} == {(5, 5), (6, 5), (7, 5)}
+
+
 def test_leaks_equal_brute_force(spark):
     items = [" ".join(made_up_words(i, 30, 2000)) for i in range(5)] + ["tiny item", "", None, "tiny item"]
     noise = lambda i: " ".join(made_up_words(100 + i, 50, 3000))
