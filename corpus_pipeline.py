@@ -33,10 +33,24 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
     return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """One row of each id, the first by all columns. Rows without an id stay
+    once for each text that no row with an id has."""
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256)))
+    repeated = keyed.groupBy("_key").count().where("_key is not null and count > 1").select("_key")
+    texts = docs.where("doc_id is not null").select(F.sha2("text", 256).alias("_key")).distinct()
+    held = texts.join(keyed.where("doc_id is null").select("_key"), "_key", "left_semi")
+    several = keyed.join(repeated.join(held, "_key", "left_anti"), "_key", "left_semi")
+    least = several.groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("_row"))
+    single = keyed.join(repeated.unionByName(held), "_key", "left_anti")
+    return single.select(*docs.columns).unionByName(least.select("_row.*"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies, keep one row: that with the smallest id.
+    Rows without an id are in no group and go only if another row has their text."""
     groups = near_copy_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(groups, F.col("doc_id") == F.col("_copy"), "left_anti").select(*docs.columns)
+    return one_row_each(docs).join(groups, F.col("doc_id") == F.col("_copy"), "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -209,6 +209,14 @@ def test_near_copies_of_two_texts_with_one_id(spark):
     assert {(r.doc_id, r.component_id) for r in near_copies.near_copy_groups(docs).collect()} == {(5, 5), (6, 5), (7, 5)}
 
 
+def test_one_row_stays_of_each_group_of_copies(spark):
+    texts = [" ".join(made_up_words(seed, 60, 5000)) for seed in (51, 52, 53)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (3, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, texts[2]), (1, texts[0]), (3, texts[1])]
+
+
 def test_leaks_equal_brute_force(spark):
     items = [" ".join(made_up_words(i, 30, 2000)) for i in range(5)] + ["tiny item", "", None, "tiny item"]
     noise = lambda i: " ".join(made_up_words(100 + i, 50, 3000))
