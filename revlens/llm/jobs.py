@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import byte_pairs, credentials, languages, line_repeats, near_copies, page_text, quality, url_rules
+from revlens.llm.clusters import cluster_vectors
 from revlens.llm.leaked_items import leaked_items
 from revlens.llm.neighbours import nearest_neighbours
 from revlens.sources.tables import read_table
@@ -96,6 +97,11 @@ def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
     return nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors)
 
 
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every vector, and how well the clusters fit."""
+    return cluster_vectors(read_table(spark, root, "embeddings"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learned from three quarters of the labels."""
     docs = read_table(spark, root, "documents")
