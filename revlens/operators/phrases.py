@@ -1,18 +1,70 @@
-"""Token n-grams for whole-token phrase matching.
-
-A phrase matches a text when its matching key occurs as a run of whole
-tokens in the text's key. Instead of testing every phrase against every text
-(a product of the two), each text key is cut into its token n-grams up to the
-longest phrase length and the n-grams are equi-joined with the phrase keys
-(see the triage rule inputs), so the work grows with text length, not with
-texts times phrases.
+"""Whole-token phrase matching.
+
+A phrase matches a text when its matching key occurs as a run of whole tokens in
+the text's key. Phrases that fit into a task are kept in a prefix tree over tokens,
+and a text is read once, however many phrases there are. More phrases than that are
+joined: a text's token n-grams meet the first tokens of each phrase, and only texts
+that share them are looked at.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.functions.text import match_key, match_text
+
+#: Tokens by which texts and phrases meet when they are joined.
+HEAD_TOKENS = 5
+
+
+class PhraseTree:
+    """Phrases (list_name, ord, phrase) by the tokens of their keys. Of phrases with
+    one key, a list keeps the first."""
+
+    def __init__(self, phrases: Iterable[tuple[str, int, str]]):
+        self.root: dict = {}
+        self.keys: dict[str, set[str]] = {}
+        for name, place, phrase in phrases:
+            key = match_text(phrase)
+            self.keys.setdefault(name, set()).add(key)
+            if key:
+                node = self.root
+                for token in key.split(" "):
+                    node = node.setdefault(token, {})
+                ends = node.setdefault("", {})  # no token is empty
+                ends[name] = min(ends.get(name, (place, phrase)), (place, phrase))
+
+    def first_phrases(self, key: str) -> dict[str, str]:
+        """The first phrase of each list that occurs in the text with this key."""
+        best: dict[str, tuple[int, str]] = {}
+        tokens = key.split(" ")
+        for start in range(len(tokens)):
+            node = self.root
+            for token in tokens[start:]:
+                node = node.get(token) if token else None
+                if node is None:
+                    break
+                for name, hit in node.get("", {}).items():
+                    best[name] = min(best.get(name, hit), hit)
+        return {name: phrase for name, (_, phrase) in best.items()}
+
+
+def first_phrases_joined(keys: DataFrame, phrases: DataFrame) -> DataFrame:
+    """(key, found) for the distinct texts of ``keys`` (key) in which a phrase of
+    ``phrases`` (list_name, ord, phrase) occurs: ``found`` maps each list to its first
+    such phrase. Any number of phrases will do."""
+    known = phrases.withColumn("phrase_key", match_key(F.col("phrase"))).where("phrase_key <> ''")
+    known = known.groupBy("list_name", "phrase_key").agg(F.min(F.struct("ord", "phrase")).alias("hit"))
+    known = known.withColumn("head", F.substring_index("phrase_key", " ", HEAD_TOKENS))
+    texts = keys.select("key", F.sha2("key", 256).alias("text"))
+    heads = texts.select("text", F.explode(token_ngrams(F.col("key"), HEAD_TOKENS)).alias("head"))
+    spaced = lambda c: F.concat(F.lit(" "), F.col(c), F.lit(" "))
+    hits = heads.join(known, "head").join(texts, "text").where(F.contains(spaced("key"), spaced("phrase_key")))
+    first = hits.groupBy("key", "list_name").agg(F.min("hit").alias("hit"))
+    return first.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("list_name", "hit.phrase"))).alias("found"))
 
 
 def token_ngrams(key: Column, max_n: int) -> Column:

@@ -1,11 +1,11 @@
 """Tender triage: schemaless feed records to technology, review or
 non-technology decisions by phrase rules and a linear term model.
 
-Records are parsed once (document order kept), then every rule input is a
-column: the n-grams of a text are intersected with the phrase keys of each
-list, its tokens with the weighted terms. The cascade is one ``when`` chain in
-which the first matching rule wins. A decision needs its own record only, so
-nothing is shuffled before the counts.
+Records are parsed once (document order kept), then the phrases and weighted terms
+of each text are looked up in a prefix tree, which takes as long for many phrases as
+for few. The cascade is one ``when`` chain in which the first matching rule wins. A
+decision needs its own record only, so nothing is shuffled before the counts; only
+phrase lists too large for a task are joined.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType
 
 from revlens.functions.records import record_values, with_record_fields
 from revlens.functions.text import match_key, match_text
-from revlens.operators.phrases import token_ngrams
+from revlens.operators.phrases import PhraseTree, first_phrases_joined
 from revlens.session import materialize
 
 log = logging.getLogger(__name__)
@@ -70,51 +70,67 @@ def parse_tender_records(records: DataFrame) -> DataFrame:
 
 # ---- rule inputs --------------------------------------------------------------
 
-MAX_DICTIONARY_ROWS = 100_000
-
-
-def rule_dictionary(lexicon: DataFrame, weights: DataFrame) -> DataFrame:
-    """One row with all phrase lists and term weights: ``phrases`` (list ->
-    matching key -> first phrase with it), ``exact`` (keys of the exact-title
-    list), ``weights`` (term -> weight) and ``longest`` (tokens of the longest
-    phrase). Every task holds the row, so both tables may have
-    ``MAX_DICTIONARY_ROWS`` rows at most; more raise an error."""
-    rows = lexicon.limit(MAX_DICTIONARY_ROWS + 1).count() + weights.limit(MAX_DICTIONARY_ROWS + 1).count()
-    if rows > MAX_DICTIONARY_ROWS:
-        raise ValueError(f"phrase lists and term weights have more than {MAX_DICTIONARY_ROWS} rows")
-    keyed = lexicon.select("list_name", "ord", "phrase", match_key(F.col("phrase")).alias("key"))
-    first = keyed.groupBy("list_name", "key").agg(F.min(F.struct("ord", "phrase")).alias("hit"))
-    by_list = first.groupBy("list_name").agg(F.map_from_entries(F.collect_list(F.struct("key", "hit"))).alias("hits"))
-    phrases = by_list.agg(F.map_from_entries(F.collect_list(F.struct("list_name", "hits"))).alias("phrases"))
-    exact = keyed.where(F.col("list_name") == EXACT_LIST).agg(F.collect_set("key").alias("exact"))
-    longest = keyed.where(F.col("list_name").isin(*MATCH_LISTS)).agg(
-        F.coalesce(F.max(F.size(F.split("key", " "))), F.lit(1)).alias("longest"))
-    terms = weights.where("term is not null").groupBy("term").agg(F.sum("weight").alias("weight")).agg(
-        F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("weights"))
-    return phrases.crossJoin(exact).crossJoin(longest).crossJoin(terms)
+#: Phrases and term weights that every Python process holds; larger tables are joined.
+HELD_ROWS = 200_000
+PHRASE_COLUMNS = tuple(f"{name}_{field}" for field in ("title", "context") for name in MATCH_LISTS)
+
+
+def _held_inputs(records: DataFrame, phrases: list, weights: list) -> DataFrame:
+    """The rule inputs by one look at each record. A process builds the prefix tree
+    of the phrases once and keeps it for later tasks."""
+    shared = records.sparkSession.sparkContext.broadcast(
+        {"phrases": [tuple(r) for r in phrases], "weights": {r.term: r.weight or 0.0 for r in weights}})
+
+    @F.pandas_udf(", ".join(f"{c} string" for c in PHRASE_COLUMNS) + ", is_exact boolean, score double")
+    def look(titles: pd.Series, contexts: pd.Series) -> pd.DataFrame:
+        state = shared.value
+        if "tree" not in state:
+            state["tree"] = PhraseTree(state["phrases"])
+        tree, weight = state["tree"], state["weights"]
+        exact, bias = tree.keys.get(EXACT_LIST, set()), weight.get(BIAS_TERM, 0.0)
+        rows = []
+        for title, context in zip(titles, contexts):
+            title_key, context_key = match_text(title), match_text(context)
+            found = [tree.first_phrases(key) for key in (title_key, context_key)]
+            terms = (title_key if title else context_key).split(" ")
+            score = bias + sum(weight.get(term, 0.0) for term in terms if term and term != BIAS_TERM)
+            rows.append((*(hits.get(name) for hits in found for name in MATCH_LISTS), title_key in exact, score))
+        return pd.DataFrame(rows, columns=[*PHRASE_COLUMNS, "is_exact", "score"])
+
+    # As in parse_records, the generator keeps filters from repeating the Python call.
+    return records.withColumn("_found", F.explode(F.array(look("title", "context")))).select(*records.columns, "_found.*")
+
+
+def _joined_inputs(records: DataFrame, lexicon: DataFrame, weights: DataFrame) -> DataFrame:
+    """The rule inputs for phrase lists or models of any size, by shuffled joins over
+    the distinct texts. Frequent texts are split by adaptive skew handling."""
+    keys = materialize(records.select(F.explode(F.array("title_key", "context_key")).alias("key")).distinct(), "match-keys")
+    phrases = first_phrases_joined(keys, lexicon.where(F.col("list_name").isin(*MATCH_LISTS)))
+    exact = lexicon.where(F.col("list_name") == EXACT_LIST).select(match_key(F.col("phrase")).alias("key")).distinct()
+    terms = keys.select("key", F.explode(F.split("key", " ")).alias("term")).where(~F.col("term").isin("", BIAS_TERM))
+    sums = terms.join(weights, "term").groupBy("key").agg(F.sum("weight").alias("sum"))
+    known = keys.join(phrases, "key", "left").join(exact.withColumn("exact", F.lit(True)), "key", "left").join(sums, "key", "left")
+    bias = weights.where(F.col("term") == BIAS_TERM).agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("_bias"))
+    out = records.crossJoin(F.broadcast(bias))
+    for field in ("title", "context"):
+        side = known.select(F.col("key").alias(f"_{field}"), F.struct("found", "exact", "sum").alias(f"_{field}_found"))
+        out = out.join(side, F.col(f"{field}_key") == F.col(f"_{field}"), "left")
+    phrase = {f"{name}_{field}": F.col(f"_{field}_found.found")[name] for field in ("title", "context") for name in MATCH_LISTS}
+    total = F.when(F.col("title") != "", F.col("_title_found.sum")).otherwise(F.col("_context_found.sum"))
+    out = out.withColumns({**phrase, "is_exact": F.coalesce("_title_found.exact", F.lit(False)),
+                           "score": F.col("_bias") + F.coalesce(total, F.lit(0.0))})
+    return out.select(*records.columns, *PHRASE_COLUMNS, "is_exact", "score")
 
 
 def rule_inputs(records: DataFrame, lexicon: DataFrame, weights: DataFrame) -> DataFrame:
     """Parsed records with, per record: the first title and context phrase of
     each list, the exact-title flag and the model score."""
-    row = materialize(rule_dictionary(lexicon, weights), "rule-dictionary")
-    out = records.crossJoin(F.broadcast(row))
-    longest = row.first()["longest"]
-    out = out.withColumns({f"_{field}": token_ngrams(F.col(f"{field}_key"), longest) for field in ("title", "context")})
-
-    def first_phrase(field: str, name: str) -> Column:
-        hits = F.col("phrases")[name]
-        found = F.array_intersect(F.col(f"_{field}"), F.map_keys(hits))
-        return F.array_min(F.transform(found, lambda key: hits[key]))["phrase"]
-
-    key = F.when(F.col("title") != "", F.col("title_key")).otherwise(F.col("context_key"))
-    tokens = F.filter(F.split(key, " "), lambda t: (t != "") & (t != BIAS_TERM))
-    out = out.withColumns({"_tokens": tokens, "_terms": F.array_intersect(tokens, F.map_keys("weights"))})
-    score = F.aggregate("_terms", F.coalesce(F.col("weights")[BIAS_TERM], F.lit(0.0)), lambda total, term: total
-                        + F.coalesce(F.col("weights")[term], F.lit(0.0)) * F.size(F.filter("_tokens", lambda t: t == term)))
-    phrases = {f"{name}_{field}": first_phrase(field, name) for field in ("title", "context") for name in MATCH_LISTS}
-    out = out.withColumns({**phrases, "is_exact": F.array_contains("exact", F.col("title_key")), "score": score})
-    return out.drop("phrases", "exact", "longest", "weights", "_title", "_context", "_tokens", "_terms")
+    lexicon = lexicon.where("phrase is not null").select("list_name", "ord", "phrase")
+    weights = weights.where("term is not null").groupBy("term").agg(F.sum("weight").alias("weight"))
+    held = [table.limit(HELD_ROWS + 1).collect() for table in (lexicon, weights)]
+    if sum(map(len, held)) <= HELD_ROWS:
+        return _held_inputs(records, *held)
+    return _joined_inputs(records, lexicon, weights)
 
 
 def match_phrases(inputs: DataFrame) -> DataFrame:

@@ -126,8 +126,9 @@ def test_routing_and_outputs(spark, work):
     assert read("review", "f1") == read("accepted", "f2") == read("accepted", "f3") == read("review", "f3") == []
 
 
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_rule_inputs_match_brute_force(spark, data_dir, sf):
+@pytest.mark.parametrize("sf,held_rows", [("sf0.01", 200_000), ("odd", 200_000), ("odd", 0)])
+def test_rule_inputs_match_brute_force(spark, data_dir, monkeypatch, sf, held_rows):
+    monkeypatch.setattr(triage, "HELD_ROWS", held_rows)
     root = os.path.join(data_dir, sf)
     records = spark.read.parquet(os.path.join(root, "tender_records.parquet"))
     lexicon = spark.read.parquet(os.path.join(root, "lexicon.parquet"))
@@ -152,3 +153,27 @@ def test_rule_inputs_match_brute_force(spark, data_dir, sf):
     exact_keys = {k for _, _, k in lists.get("source_review_exact", [])}
     for r in inputs.select("source", "pos", "is_exact").collect():
         assert r.is_exact == (parsed[(r.source, r.pos)].title_key in exact_keys)
+
+
+def test_many_and_long_phrases_are_found_alike(spark, monkeypatch):
+    """Phrases and titles made up for the test."""
+    long = " ".join(f"w{i}" for i in range(12))
+    phrases = [("tech", i, f"part {i % 900} of {i}") for i in range(3000)] + [("nontech", 0, long), ("nontech", 1, "w3 w4")]
+    titles = ["about part 7 of 907 and part 7 of 7", f"x {long} y", long[:-1], "w3 w4", "part 7", ""]
+    records = spark.createDataFrame([("f", i, json.dumps({"Title": t})) for i, t in enumerate(titles)], REC_SCHEMA)
+    lexicon, weights = spark.createDataFrame(phrases, LEX_SCHEMA), spark.createDataFrame([], W_SCHEMA)
+    found = []
+    for held_rows in (200_000, 10):
+        monkeypatch.setattr(triage, "HELD_ROWS", held_rows)
+        inputs = triage.rule_inputs(triage.parsed_ok(triage.parse_records(records)), lexicon, weights)
+        found.append([(r.tech_title, r.nontech_title) for r in inputs.orderBy("pos").collect()])
+    assert found[0] == found[1] == [("part 7 of 7", None), (None, long), (None, "w3 w4"), (None, "w3 w4"), (None, None),
+                                    (None, None)]
+
+
+def test_exact_titles_again_and_again(spark, data_dir):
+    from revlens import jobs
+
+    root = os.path.join(data_dir, "sf0.001")
+    results = [sorted(map(tuple, jobs.match_exact_titles(spark, root).collect())) for _ in range(3)]
+    assert results[0] == results[1] == results[2] and results[0]
