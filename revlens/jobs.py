@@ -9,6 +9,7 @@ layout.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.operators.mentions import explode_mentions
 from revlens.plans import (aspect_model, collect, dashboard, enrich, ingest, offline_model, reports, staging, store_audit,
@@ -283,6 +284,24 @@ def enrich_new_reviews(spark: SparkSession, root: str) -> DataFrame:
     return enrich.enrich_new_reviews(staging.new_reviews(t.all_staged(), t.review_store), t.model_responses)
 
 
+def resume_enrichment_run(spark: SparkSession, root: str, batches: int = 4, stop_after: int = 1) -> DataFrame:
+    """An enrichment run that stops after some of its batches and is started again,
+    with the offline backend in place of the hosted model: how often each new review
+    was sent to the backend. Reviews with a response in ``model_responses`` are not."""
+    t = _tables(spark, root)
+    known = t.model_responses.select("review_id").distinct()
+    reviews = materialize(_fresh_all(spark, root).select("review_id", "normalized_text"), "reviews-to-enrich")
+    requests = reviews.join(known, "review_id", "left_anti")
+    landing = f"{new_work_dir(spark, 'responses')}/raw"
+    size = -(-requests.count() // batches) or 1
+    for most in (stop_after, None):
+        enrich.land_responses(requests, offline_model.offline_responses, landing, size, most)
+    calls = spark.read.parquet(landing).groupBy("review_id").agg(F.count(F.lit(1)).cast("int").alias("calls"))
+    marked = reviews.join(known.withColumn("answered_before", F.lit(True)), "review_id", "left").join(calls, "review_id", "left")
+    return marked.select("review_id", F.coalesce("answered_before", F.lit(False)).alias("answered_before"),
+                         F.coalesce("calls", F.lit(0)).alias("calls"))
+
+
 def extract_aspects_offline(spark: SparkSession, root: str) -> DataFrame:
     """New reviews enriched by the offline cue-matching backend."""
     fresh = _fresh_all(spark, root)

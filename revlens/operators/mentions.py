@@ -9,6 +9,9 @@ from revlens.functions.jsonx import as_array, field, scalar_text, with_strict_js
 from revlens.functions.times import parse_processed_at
 from revlens.taxonomy import SYSTEM_ASPECTS
 
+# A number that stands as a label. VARIANT would write 1e3 and 1.50 in its own way.
+_NUMBER_LABEL = (r'("(?:aspect|polarity)"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])')
+
 MENTION_COLUMNS = ("review_id", "data_source", "place_name", "raw_review", "normalized_text",
                    "rating", "processed_at", "aspect", "polarity")
 
@@ -24,7 +27,7 @@ def explode_mentions(store: DataFrame, keep: tuple[str, ...] = ("review_id", "da
     failure markers (System, Error) are dropped; NULL polarity is kept.
     ``processed_at`` becomes the parsed timestamp.
     """
-    parsed = with_strict_json(store.select(*keep, "processed_at", "absa_result_json"), "absa_result_json", "_v")
+    parsed = _with_parsed_labels(store.select(*keep, "processed_at", "absa_result_json"))
     # Both labels are read before the explode, which keeps the filter on them above it.
     labels = _labels(F.col("_v"))
     mentions = parsed.select(*keep, parse_processed_at(F.col("processed_at")).alias("processed_at"), F.inline(labels))
@@ -34,10 +37,16 @@ def explode_mentions(store: DataFrame, keep: tuple[str, ...] = ("review_id", "da
 def with_mentions(store: DataFrame, dst: str) -> DataFrame:
     """Add ``dst``: the mentions of each stored row as an array of (aspect,
     polarity), empty where :func:`explode_mentions` yields none."""
-    found = with_strict_json(store, "absa_result_json", "_v").withColumn("_labels", _labels(F.col("_v")))
+    found = _with_parsed_labels(store).withColumn("_labels", _labels(F.col("_v")))
     kept = F.filter("_labels", lambda m: _is_mention(m["aspect"]))
     return found.withColumn(dst, F.coalesce(kept, F.array().cast("array<struct<aspect: string, polarity: string>>"))
-                            ).drop("_v", "_labels")
+                            ).drop("_v", "_labels", "_quoted")
+
+
+def _with_parsed_labels(store: DataFrame) -> DataFrame:
+    """Add ``_v``, the parsed aspect list with number labels as their JSON text."""
+    quoted = store.withColumn("_quoted", F.regexp_replace("absa_result_json", _NUMBER_LABEL, '$1"$2"'))
+    return with_strict_json(quoted, "_quoted", "_v")
 
 
 def _labels(parsed: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.jsonx import as_array, field, is_string, with_repaired_json, with_strict_json
+from revlens.session import materialize, new_work_dir
 from revlens.taxonomy import (ASPECTS, FAILURE_ASPECT, INTERNAL_ERROR, JSON_ERROR, NO_CANDIDATES, NO_CONTENT,
                               NO_VALID_ASPECTS, NOT_ARRAY, POLARITIES, TIMEOUT)
 
@@ -104,14 +105,32 @@ def one_response(responses: DataFrame) -> DataFrame:
     return responses.groupBy("review_id").agg(best.alias("_r")).select("review_id", "_r.http_status", "_r.body")
 
 
-def land_responses(requests: DataFrame, backend, path: str) -> DataFrame:
-    """The responses to ``requests``, landed at ``path``. Only reviews without
-    a landed response are sent to ``backend``, so that a repeated run does not
-    call the model again. The folder is created if it is missing."""
+#: Requests whose answers are landed together; a run that stops loses no more than these.
+BATCH_REQUESTS = 10_000
+
+
+def land_responses(requests: DataFrame, backend, path: str, batch_requests: int = BATCH_REQUESTS,
+                   max_batches: int | None = None) -> DataFrame:
+    """The responses to ``requests``, landed at ``path`` while the run goes on.
+
+    Reviews without a landed response are sent to ``backend`` in batches of about
+    ``batch_requests``, and each batch is landed before the next is sent. A run that
+    stopped is continued by calling this again with the same folder: only what has no
+    answer yet is asked. ``max_batches`` ends a run early, for one that may only send
+    so much. The folder is created if it is missing.
+    """
     spark = requests.sparkSession
     spark.createDataFrame([], RESPONSE_SCHEMA).write.mode("append").parquet(path)
-    landed = spark.read.schema(RESPONSE_SCHEMA).parquet(path)
-    backend(requests.join(landed, "review_id", "left_anti")).write.mode("append").parquet(path)
+    landed = spark.read.schema(RESPONSE_SCHEMA).parquet(path).select("review_id").distinct()
+    waiting = materialize(requests.dropDuplicates(["review_id"]).join(landed, "review_id", "left_anti"), "requests")
+    batches = -(-waiting.count() // batch_requests)
+    if batches:
+        folder = f"{new_work_dir(spark, 'request-batches')}/requests"
+        number = F.pmod(F.xxhash64("review_id"), F.lit(batches))
+        waiting.withColumn("batch", number).repartition("batch").write.partitionBy("batch").parquet(folder)
+        queue = spark.read.parquet(folder)
+        for batch in range(min(batches, max_batches or batches)):
+            backend(queue.where(F.col("batch") == batch).drop("batch")).write.mode("append").parquet(path)
     return one_response(spark.read.schema(RESPONSE_SCHEMA).parquet(path))
 
 

@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from revlens.operators.mentions import explode_mentions
 from revlens.plans import reports
 from revlens.sources.tables import REVIEW_STORE_SCHEMA
 
@@ -48,6 +49,16 @@ def test_reviews_parsed(store):
     assert sorted(got) == ["r1", "r1", "r2", "r2", "r2", "r4", "r5"]
 
 
+def test_number_labels_keep_their_text(spark):
+    lists = ['[{"aspect": 1e3, "polarity": 1.50}, {"polarity":5.0 , "aspect":-0}, {"aspect": true, "polarity": null}]',
+             '[{"aspect": 01, "polarity": 1}]', r'[{"aspect": "\"aspect\": 5, ", "polarity": 2E-7}]']
+    rows = spark.createDataFrame([(str(i), text, None) for i, text in enumerate(lists)],
+                                 "review_id string, absa_result_json string, processed_at string")
+    found = explode_mentions(rows, keep=("review_id",)).orderBy("review_id", "aspect").collect()
+    assert [(r.review_id, r.aspect, r.polarity) for r in found] == [
+        ("0", "-0", "5.0"), ("0", "1e3", "1.50"), ("0", "true", None), ("2", '"aspect": 5, ', "2E-7")]
+
+
 def test_aspect_summary(store):
     got = tuples(reports.aspect_summary(reports.reviews_parsed(store)),
                  ["data_source", "aspect", "polarity", "mention_count", "unique_reviews", "percentage_in_source",

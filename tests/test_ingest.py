@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from revlens.plans import enrich, ingest
 from revlens.sources.tables import STAGED_TABLES
 
@@ -60,6 +62,39 @@ def test_backend_is_called_once_per_review(spark, data_dir, work):
     assert len(ids) == len(set(ids)) == n and calls.value == n
 
 
+def test_a_stopped_run_asks_only_for_what_is_unanswered(spark, work):
+    """Requests made up for the test, one of them staged twice."""
+    requests = spark.createDataFrame([(f"r{i % 50}", "text") for i in range(51)], "review_id string, prompt string")
+    landing, asked = os.path.join(work, "landing"), spark.sparkContext.accumulator(0)
+
+    def backend(batch, fails=False):
+        def answer(parts):
+            for pdf in parts:
+                asked.add(len(pdf))
+                yield pdf.assign(http_status=500, body=None)[["review_id", "http_status", "body"]]
+        if fails:
+            raise ConnectionError("made up failure")
+        return batch.mapInPandas(answer, enrich.RESPONSE_SCHEMA)
+
+    answered = enrich.land_responses(requests, backend, landing, batch_requests=10, max_batches=2).count()
+    assert 0 < answered < 50 and asked.value == answered
+    batches = iter([False, True])
+    with pytest.raises(ConnectionError):
+        enrich.land_responses(requests, lambda batch: backend(batch, next(batches)), landing, batch_requests=10)
+    for _ in range(2):
+        assert enrich.land_responses(requests, backend, landing, batch_requests=10).count() == 50
+        assert asked.value == 50
+
+
+def test_no_review_is_sent_twice_over_two_starts(spark, data_dir):
+    from revlens import jobs
+
+    root = os.path.join(data_dir, "odd")
+    rows = jobs.resume_enrichment_run(spark, root).collect()
+    assert len(rows) == jobs.new_reviews(spark, root).count() == len({r.review_id for r in rows})
+    assert {(r.answered_before, r.calls) for r in rows} == {(True, 0), (False, 1)}
+
+
 def test_run_time_is_utc_whatever_the_drivers_zone(spark, monkeypatch):
     import time
 
