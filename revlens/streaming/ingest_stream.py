@@ -1,25 +1,26 @@
 """The daily ingest as a file stream over every staged batch.
 
-The stream of staged rows gets its ids, loses ids already in the initial
-store (a stream-static anti join), and feeds one stateful aggregation keyed
-by review id that keeps the preferred copy (earliest collected, then the
-smallest branch number) in the checkpointed state store. Each kept copy
-carries the timestamp of the micro-batch it arrived in; the aggregation also
-tracks the id's first and latest micro-batch times. In update mode Spark
-emits every id a micro-batch touched; only ids whose kept copy arrived in
-that micro-batch (new ids, or an earlier-collected copy) are enriched and
-written, to ``<sink>/batch=<id>/attempt=<uuid>`` (a replay adds an attempt;
-readers take one committed attempt per micro-batch). So a review seen
-again later is never loaded twice, no micro-batch re-reads what earlier ones
-loaded, and processed_at is the time of the micro-batch that first saw the
-id. Readers take the newest version per id.
+The stream of staged rows gets its ids and loses ids already in the initial store (a
+stream-static anti join). For each remaining id, the checkpointed state holds when and
+by which branch its preferred copy was collected (the earliest, then the smallest branch
+number) and the time of the micro-batch that first saw it, but nothing of the review
+itself. A copy passes only if it is preferred to the one before; it is then enriched and
+written to ``<sink>/batch=<id>/attempt=<uuid>`` (a replay adds an attempt; readers take
+one committed attempt per micro-batch). So a review seen again later is never loaded
+twice, no micro-batch re-reads what earlier ones loaded, and processed_at is the time of
+the micro-batch that first saw the id. Readers take the newest version per id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor
 
+from revlens.functions.numbers import parse_whole_number
 from revlens.functions.text import normalize_arabic
 from revlens.functions.times import format_store_stamp
 from revlens.operators.earliest import earliest_per_key
@@ -27,20 +28,45 @@ from revlens.plans import enrich, ingest, staging
 from revlens.streaming.sources import changelog_path, read_changelog
 
 
+class PreferredCopies(StatefulProcessor):
+    """Passes on the preferred copy of a review if it is new."""
+
+    def init(self, handle) -> None:
+        self.kept = handle.getValueState("kept", "collected_at string, branch bigint, first_seen timestamp")
+
+    @staticmethod
+    def order(collected_at, branch) -> tuple:
+        """Smaller values first, missing ones last."""
+        return collected_at is None, collected_at or "", branch is None, branch or 0
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        texts = lambda row: tuple("" if value is None else str(value) for value in row)
+        best = min(rows, key=lambda row: (self.order(row.collected_at, row["_branch"]), texts(row)))
+        kept = self.kept.get() if self.kept.exists() else None
+        if kept is None or self.order(best.collected_at, best["_branch"]) < self.order(*kept[:2]):
+            first_seen = kept[2] if kept else best["_arrived"]
+            self.kept.update((best.collected_at, best["_branch"], first_seen))
+            yield Row(**{**best.asDict(), "_first_seen": first_seen})
+
+    def close(self) -> None:
+        pass
+
+
 def kept_copies(rows: DataFrame, store: DataFrame) -> DataFrame:
-    """Streaming: the preferred copy per new review id, with batch times."""
+    """Streaming: each new preferred copy of a review that is not in ``store``, with
+    the time of the micro-batch that first saw the review."""
     fresh = staging.with_review_id(rows).join(staging.stored_ids(store), "review_id", "left_anti")
-    fresh = fresh.withColumn("_arrived", F.current_timestamp())
-    return earliest_per_key(fresh, "review_id", staging.copy_order(fresh),
-                            extra={"_first_seen": F.min("_arrived"), "_last_seen": F.max("_arrived")})
+    fresh = fresh.withColumns({"_branch": parse_whole_number(F.col("branch_id")), "_arrived": F.current_timestamp()})
+    kept = T.StructType([*fresh.schema.fields, T.StructField("_first_seen", T.TimestampType())])
+    return fresh.groupBy("review_id").transformWithState(PreferredCopies(), kept, "Update", "None")
 
 
 def micro_batch_writer(responses: DataFrame, sink: str):
-    """The foreachBatch body: enrich and write the ids whose kept copy is new."""
+    """The foreachBatch body: enrich and write the copies that passed."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # Read twice below; without the copy, the stateful step would run twice.
-        changed = batch.where(F.col("_arrived") == F.col("_last_seen")).persist()
+        changed = batch.persist()
         try:
             fresh = staging.typed(changed).withColumn("normalized_text", normalize_arabic(F.col("raw_review")))
             relevant = responses.join(fresh.select("review_id"), "review_id", "left_semi")
@@ -76,7 +102,6 @@ def loaded_rows(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def ingest_schema():
-    from pyspark.sql import types as T
     from revlens.sources.tables import REVIEW_STORE_SCHEMA
 
     return T.StructType(REVIEW_STORE_SCHEMA.fields + [T.StructField("processing_date", T.DateType())])
