@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.mentions import explode_mentions
-from revlens.plans import (aspect_model, collect, dashboard, enrich, ingest, offline_model, reports, staging, store_audit,
+from revlens.plans import (aspect_model, collect, daily_reports, dashboard, enrich, ingest, offline_model, reports, staging, store_audit,
                            store_care, triage)
 from revlens.session import checkpoint_root, ensure_utc, materialize, new_work_dir
 from revlens.sources.tables import Tables
@@ -66,6 +66,21 @@ def refresh_report_views(spark: SparkSession, root: str) -> DataFrame:
     return reports.refresh_views(spark, _tables(spark, root).review_store)
 
 
+def update_daily_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Count the store's days in two runs, as two mornings would, write every report,
+    and return what the aspect report showed after each day."""
+    store = _tables(spark, root).review_store
+    work = new_work_dir(spark, "daily-reports")
+    days = [r.day for r in reports.parse_processing_time(store).select(F.col("processing_date").alias("day")).distinct().collect()]
+    latest = max((d for d in days if d is not None), default=None)
+    daily_reports.add_days(store, f"{work}/counted", [d for d in days if d != latest])
+    daily_reports.add_days(store, f"{work}/counted")
+    found = daily_reports.current_reports(spark, f"{work}/counted")
+    for name, report in found.items():
+        report.write.parquet(f"{work}/reports/{name}")
+    return spark.read.parquet(f"{work}/reports/aspect_history")
+
+
 # ---- dashboard ------------------------------------------------------------
 
 def executive_totals(spark: SparkSession, root: str) -> DataFrame:
