@@ -28,6 +28,8 @@ GROUPS = 12
 BITS = 5
 MOST = (1 << BITS) - 1
 RANGE_WORDS = 30_000
+#: Pairs of words that a task verifies at a time, which bounds its memory.
+PAIRS_AT_ONCE = 1 << 20
 #: A change can touch the first or the last letters of a word, but not both.
 EDGE = 3
 
@@ -160,15 +162,24 @@ def variant_pairs(names: list[str], own: np.ndarray, step: int = 20_000) -> Iter
             wanted = nodes * (edge.max(initial=0) + 1) + edge[rows]
             begins = np.searchsorted(keys, wanted)
             n = np.searchsorted(keys, wanted, "right") - begins
-            a = np.repeat(rows, n)
-            b = places[np.repeat(begins - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-            # Two words in the trie meet twice, and words alike at both edges do so for each edge.
-            once = ~own[a] | (a < b)
-            if i:
-                once &= edges[0][0][a] != edges[0][0][b]
-            a, b = a[once], b[once]
-            near = one_apart(letters, a, b)
-            yield a[near], b[near]
+            for part in _parts(n, PAIRS_AT_ONCE):
+                a = np.repeat(rows[part], n[part])
+                b = places[np.repeat(begins[part] - (np.cumsum(n[part]) - n[part]), n[part]) + np.arange(len(a))]
+                # Two words in the trie meet twice, and words alike at both edges do so for each edge.
+                once = ~own[a] | (a < b)
+                if i:
+                    once &= edges[0][0][a] != edges[0][0][b]
+                a, b = a[once], b[once]
+                near = one_apart(letters, a, b)
+                yield a[near], b[near]
+
+
+def _parts(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Slices of ``sizes`` that add up to about ``most`` each."""
+    ends = np.cumsum(sizes)
+    cuts = np.unique(np.searchsorted(ends, np.arange(most, ends[-1] if len(ends) else 0, most), "right"))
+    for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)]):
+        yield slice(first, last)
 
 
 # ---- all words ------------------------------------------------------------------
