@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revlens.operators.mentions import explode_mentions
 from revlens.plans import (aspect_model, collect, daily_reports, dashboard, enrich, ingest, offline_model, reports, staging, store_audit,
                            store_care, triage)
-from revlens.session import checkpoint_root, ensure_utc, materialize, new_work_dir
+from revlens.session import checkpoint_root, ensure_utc, materialize, new_work_dir, shared_dir
 from revlens.sources.tables import Tables
 
 
@@ -403,9 +403,11 @@ def triage_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def triage_tender_records(spark: SparkSession, root: str) -> DataFrame:
-    """A triage run writing routed sets, counts and quarantine to a work folder."""
+    """A triage run: counts and quarantine go to a work folder, and the routed sets
+    replace those of the run before."""
     t = _tables(spark, root)
-    out = triage.run_triage(t.tender_records, t.lexicon, t.term_weights, new_work_dir(spark, "triage"))
+    out = triage.run_triage(t.tender_records, t.lexicon, t.term_weights, new_work_dir(spark, "triage"),
+                            shared_dir(spark, "routed-tenders"))
     return out["routed"]
 
 
@@ -419,12 +421,11 @@ def evaluate_triage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_triage_sets(spark: SparkSession, root: str) -> DataFrame:
-    """Routed records after hand labels, written as each feed's accepted and
-    review set to a work folder."""
+    """Routed records after hand labels; they replace each feed's accepted and review set."""
     t = _tables(spark, root)
     settled = triage.settle_reviews(route_tender_records(spark, root), t.tender_labels)
     settled = materialize(settled, "settled-tenders")
-    triage.write_sets(settled, t.tender_records.select("source").distinct(), f"{new_work_dir(spark, 'tender-sets')}/sets")
+    triage.write_sets(settled, t.tender_records.select("source").distinct(), shared_dir(spark, "published-tenders"))
     return triage.published_json(settled).select("source", "pos", "route", "settled_by", "record_json")
 
 

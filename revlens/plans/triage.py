@@ -14,7 +14,7 @@ import json
 import logging
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -22,6 +22,7 @@ from revlens.functions.records import record_values, with_record_fields
 from revlens.functions.text import match_key, match_text
 from revlens.operators.phrases import PhraseTree, first_phrases_joined
 from revlens.session import materialize
+from revlens.sources.runs import finish_run, finished_runs, new_run
 
 log = logging.getLogger(__name__)
 
@@ -343,22 +344,37 @@ def published_json(routed: DataFrame) -> DataFrame:
     return found.withColumn("record_json", text).drop("_own")
 
 
-def write_sets(routed: DataFrame, feeds: DataFrame, root: str) -> None:
-    """Write the records of each feed's accepted and review set, one JSON text
-    per line, under ``<root>/route=<route>/source=<feed>``. A feed of ``feeds``
-    (source) without records in a set gets an empty one. ``root`` must be a new
-    folder; a later run's folder supersedes an earlier one."""
+def write_sets(routed: DataFrame, feeds: DataFrame, root: str) -> str:
+    """Replace the accepted and the review set of every feed of ``feeds`` (source).
+
+    The sets are written to a new folder below ``root``, which is returned, as one JSON
+    text per line under ``route=<route>/source=<feed>``. A feed without records in a set
+    gets an empty one. :func:`read_sets` takes the sets of the latest run only, and those
+    of the run before as long as this one is not finished."""
+    folder = new_run(root)
     # Line breaks can only stand between the members of a record.
     lines = published_json(routed).select("route", "source", F.translate("record_json", "\r\n", "  ").alias("value"))
-    lines.write.partitionBy("route", "source").text(root)
+    lines.write.partitionBy("route", "source").text(folder)
     both = feeds.select("source", F.explode(F.array(F.lit("accepted"), F.lit("review"))).alias("route"))
     empty = both.join(routed.select("route", "source").distinct(), ["route", "source"], "left_anti")
     for route, source in empty.select("route", "source").collect():
-        routed.sparkSession.createDataFrame([], "value string").write.text(f"{root}/route={route}/source={source}")
+        routed.sparkSession.createDataFrame([], "value string").write.text(f"{folder}/route={route}/source={source}")
+    finish_run(routed.sparkSession, folder)
+    return folder
+
+
+def read_sets(spark: SparkSession, root: str) -> DataFrame:
+    """(value, route, source): the records of all sets that the latest run wrote below ``root``."""
+    schema = "value string, route string, source string"
+    runs = finished_runs(spark, root)
+    return spark.read.schema(schema).text(runs[-1]) if runs else spark.createDataFrame([], schema)
 
 
-def run_triage(records: DataFrame, lexicon: DataFrame, weights: DataFrame, out_root: str | None = None):
-    """A triage run: classify every parsed record, route, count, and write.
+def run_triage(records: DataFrame, lexicon: DataFrame, weights: DataFrame, out_root: str | None = None,
+               sets_root: str | None = None):
+    """A triage run: classify every parsed record, route, count, and write. The counts go
+    to the new folder ``out_root``, the sets below ``sets_root``, where they replace those
+    of the run before (by default below ``out_root``).
 
     Returns routed rows, per-feed summary, totals and quarantined records.
     Feeds are independent: a feed's malformed rows are quarantined without
@@ -374,7 +390,7 @@ def run_triage(records: DataFrame, lexicon: DataFrame, weights: DataFrame, out_r
     totals = triage_totals(summary)
     bad = quarantined(parsed)
     if out_root:
-        write_sets(routed, records.select("source").distinct(), f"{out_root}/routed")
+        write_sets(routed, records.select("source").distinct(), sets_root or f"{out_root}/routed")
         summary.write.parquet(f"{out_root}/summary")
         totals.write.parquet(f"{out_root}/totals")
         bad.write.parquet(f"{out_root}/quarantine")

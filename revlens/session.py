@@ -66,6 +66,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "revlens", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """The folder below the checkpoint root that all runs of a job share."""
+    return os.path.join(checkpoint_root(spark), "revlens", name)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a table in a fresh folder below the shared
     checkpoint root and read it back.

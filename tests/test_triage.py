@@ -118,12 +118,22 @@ def test_routing_and_outputs(spark, work):
     assert routed[("f2", 0)].route == "review" and routed[("f2", 0)].model_score == pytest.approx(0.1)
     assert [r.reason for r in out["quarantine"].collect()] == ["invalid_json"] * 2
     assert out["totals"].first().total == 3
-    read = lambda route, feed: [json.loads(r.value) for r in spark.read.text(
-        os.path.join(work, "routed", f"route={route}", f"source={feed}")).collect()]
-    assert read("accepted", "f1") == [{"Title": "software suite"}]
-    assert read("review", "f2") == [{"Title": "chairs xa", "_review_method": "model_review", "_review_reason": "",
-                                    "_model_score": 0.1}]
-    assert read("review", "f1") == read("accepted", "f2") == read("accepted", "f3") == read("review", "f3") == []
+    sets_root = os.path.join(work, "routed")
+    sets = lambda: {(r.route, r.source, r.value) for r in triage.read_sets(spark, sets_root).collect()}
+    assert {s[:2]: json.loads(s[2]) for s in sets()} == {
+        ("accepted", "f1"): {"Title": "software suite"},
+        ("review", "f2"): {"Title": "chairs xa", "_review_method": "model_review", "_review_reason": "", "_model_score": 0.1}}
+    # A second run with fewer records replaces all sets, and leaves empty ones where nothing remains.
+    folder = triage.write_sets(triage.route(triage.classify_tender_records(
+        records.where("source = 'f2'"), spark.createDataFrame(FIXTURE_LEXICON, LEX_SCHEMA),
+        spark.createDataFrame([("__bias__", 0.1)], W_SCHEMA))), records.select("source").distinct(), sets_root)
+    assert {s[:2] for s in sets()} == {("review", "f2")}
+    for route, feed in (("accepted", "f1"), ("review", "f1"), ("accepted", "f2"), ("accepted", "f3"), ("review", "f3")):
+        assert spark.read.text(os.path.join(folder, f"route={route}", f"source={feed}")).count() == 0
+    triage.write_sets(triage.route(triage.classify_tender_records(
+        records.limit(0), spark.createDataFrame([], LEX_SCHEMA), spark.createDataFrame([], W_SCHEMA))),
+        records.select("source").distinct(), sets_root)
+    assert sets() == set()
 
 
 @pytest.mark.parametrize("sf,held_rows", [("sf0.01", 200_000), ("odd", 200_000), ("odd", 0)])
