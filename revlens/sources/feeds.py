@@ -1,4 +1,5 @@
-"""Input files that are not tables: the branch list and tender feeds."""
+"""Input files that are not tables: the branch list, and tender feeds as JSON Lines
+(:mod:`revlens.sources.json_arrays` reads those that are JSON arrays)."""
 
 from __future__ import annotations
 
@@ -16,27 +17,6 @@ def read_branches(spark: SparkSession, path: str) -> DataFrame:
     return text.select(F.inline(found)).withColumnRenamed("id", "branch_id")
 
 
-def read_feed_arrays(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Tender feeds stored as one JSON array per file (``<feed>.json``).
-
-    Returns (records, failed_feeds): one row (source, pos, record_json) per
-    array element, the source being the file stem; and one row per file that
-    is missing, not JSON or not an array (source, reason). A bad file fails
-    only its own feed. Each file is read whole by one task, so very large
-    feeds belong in JSON Lines (see :func:`read_feed_lines`).
-    """
-    files = (spark.read.option("wholetext", "true").option("pathGlobFilter", "*.json").text(folder)
-             .select(F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.json$", 1).alias("source"),
-                     F.col("value")))
-    parsed = files.select("source", F.from_json("value", "array<string>").alias("_elements"),
-                          F.try_parse_json("value").alias("_v"))
-    ok = F.col("_elements").isNotNull()
-    records = parsed.where(ok).select("source", F.posexplode("_elements").alias("pos", "record_json"))
-    failed = parsed.where(~ok).select(
-        "source", F.when(F.col("_v").isNull(), "invalid_json").otherwise("not_array").alias("reason"))
-    return records.select("source", F.col("pos").cast("bigint"), "record_json"), failed
-
-
 def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Tender feeds as JSON Lines (``<feed>.jsonl``, one record per line),
     split across tasks like any text file.

@@ -3,7 +3,8 @@
 import json
 import os
 
-from revlens.sources.feeds import read_branches, read_feed_arrays, read_feed_lines
+from revlens.sources.feeds import read_branches, read_feed_lines
+from revlens.sources.json_arrays import read_json_arrays
 from revlens.sources.staged_csv import read_latest_staged_csv, write_review_csv
 
 
@@ -45,11 +46,11 @@ def test_feed_arrays_and_lines(spark, work):
         json.dump({"Title": "x"}, f)
     with open(os.path.join(feeds, "broken.json"), "w", encoding="utf-8") as f:
         f.write("[{")
-    records, failed = read_feed_arrays(spark, feeds)
-    got = sorted((r.source, r.pos, json.loads(r.record_json)) for r in records.collect()
+    records, failed = read_json_arrays(spark, feeds)
+    got = sorted((r.source, r.element_no, json.loads(r.record_json)) for r in records.collect()
                  if r.source == "ksa_demo")
     assert [(p, v) for _, p, v in got] == [(0, {"Title": "a"}), (1, {"Title": "b"}), (2, 5)]
-    assert {(r.source, r.reason) for r in failed.collect()} == {("obj", "not_array"), ("broken", "invalid_json")}
+    assert {r.source for r in failed.collect()} == {"obj", "broken"}
     lines_dir = os.path.join(work, "lines")
     os.makedirs(lines_dir)
     with open(os.path.join(lines_dir, "big.jsonl"), "w", encoding="utf-8") as f:
