@@ -444,6 +444,19 @@ def train_tech_classifier(spark: SparkSession, root: str) -> DataFrame:
     return scores
 
 
+def triage_with_fitted_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit a model to the hand labels, save it with its held-out accuracy in a work
+    folder, and triage every record with the saved model."""
+    from revlens.plans import classifier
+
+    t = _tables(spark, root)
+    parsed = _parsed_records(spark, root)
+    work = new_work_dir(spark, "fitted-triage")
+    model, accuracy = classifier.train_margin_model(parsed, t.tender_labels, f"{work}/model")
+    accuracy.write.parquet(f"{work}/holdout_accuracy")
+    return triage.classify_fitted(triage.rule_inputs(parsed, t.lexicon, t.term_weights.limit(0)), model)
+
+
 # ---- streaming ------------------------------------------------------------
 
 def _schema_of(spark: SparkSession, root: str, name: str):

@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType
 from revlens.functions.records import record_values, with_record_fields
 from revlens.functions.text import match_key, match_text
 from revlens.operators.phrases import PhraseTree, first_phrases_joined
+from revlens.plans import classifier
 from revlens.session import materialize
 from revlens.sources.runs import finish_run, finished_runs, new_run
 
@@ -182,8 +183,7 @@ def _conflict(kind: str) -> Column:
     return F.concat(F.lit("TECH="), F.col(f"tech_{kind}"), F.lit(" | NONTECH="), F.col(f"nontech_{kind}"))
 
 
-def general_decision() -> Column:
-    model_label = margin_label(F.col("score"))
+def general_decision(model_label: Column) -> Column:
     rules = None
     for kind in ("title", "context"):
         tech, nontech = F.col(f"tech_{kind}"), F.col(f"nontech_{kind}")
@@ -203,12 +203,13 @@ def general_decision() -> Column:
     return rules.otherwise(model)
 
 
-def classify(inputs: DataFrame) -> DataFrame:
-    """(source, pos, label, method, reason, score) plus the parsed columns."""
+def classify(inputs: DataFrame, model_label: Column | None = None) -> DataFrame:
+    """(source, pos, label, method, reason, score) plus the parsed columns. Where no
+    rule decides, ``model_label`` does, which is that of the ``score`` by default."""
     missing = (F.col("title") == "") & (F.col("context") == "")
     decision = (F.when(missing, _decision(REVIEW, "missing_text", ""))
                 .when(F.col("record_source").isin(*PREFILTERED_SOURCES), prefiltered_decision())
-                .otherwise(general_decision()))
+                .otherwise(general_decision(margin_label(F.col("score")) if model_label is None else model_label)))
     out = inputs.withColumn("_d", decision)
     is_model = F.col("_d.method").isin("model", "model_review")
     return out.withColumns({
@@ -222,6 +223,15 @@ def classify_tender_records(records: DataFrame, lexicon: DataFrame, weights: Dat
     return classify(rule_inputs(parsed, lexicon, weights))
 
 
+def classify_fitted(inputs: DataFrame, model) -> DataFrame:
+    """Decisions with the fitted ``model`` of :mod:`revlens.plans.classifier` in place of
+    term weights. ``fitted_score`` is its margin for every record with text; where it
+    cannot be computed, it is null and the model's plain prediction counts."""
+    scored = classifier.margins(model, inputs.drop("score")).withColumn("score", F.col("fitted_score"))
+    plain = F.when(F.col("fitted_score").isNull(), F.col("predicted")).otherwise(margin_label(F.col("fitted_score")))
+    return classify(scored, plain).select("source", "pos", "label", "method", "reason", "fitted_score")
+
+
 def classify_prefiltered(inputs: DataFrame) -> DataFrame:
     """Decisions for records of the feeds already narrowed to IT."""
     d = inputs.where(F.col("record_source").isin(*PREFILTERED_SOURCES)).withColumn("_d", prefiltered_decision())

@@ -187,3 +187,41 @@ def test_exact_titles_again_and_again(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     results = [sorted(map(tuple, jobs.match_exact_titles(spark, root).collect())) for _ in range(3)]
     assert results[0] == results[1] == results[2] and results[0]
+
+
+def test_triage_with_a_fitted_model(spark, data_dir, work):
+    """Rules decide as before; the margin of the saved model decides the rest."""
+    from pyspark.ml import PipelineModel
+    from pyspark.sql import functions as F
+
+    from revlens.plans import classifier
+
+    read = lambda name: spark.read.parquet(os.path.join(data_dir, "sf0.1", f"{name}.parquet"))
+    records, lexicon = read("tender_records"), read("lexicon")
+    parsed = triage.parsed_ok(triage.parse_records(records))
+    path = os.path.join(work, "model")
+    model, accuracy = classifier.train_margin_model(parsed, read("tender_labels"), path)
+    row = accuracy.first()
+    assert row.holdout_rows > 100 and row.accuracy >= 0.7
+    fitted = triage.classify_fitted(triage.rule_inputs(parsed, lexicon, read("term_weights").limit(0)), PipelineModel.load(path))
+    fixed = triage.classify_tender_records(records, lexicon, read("term_weights")).select(
+        "source", "pos", F.struct("label", "method", "reason").alias("fixed"), "title", "context")
+    by_model = 0
+    for r in fitted.dropDuplicates(["source", "pos"]).join(fixed.dropDuplicates(["source", "pos"]), ["source", "pos"]).collect():
+        assert (r.fitted_score is None) == (not r.title and not r.context)
+        if r.fixed.method.startswith("model"):
+            by_model += 1
+            label = 2 if abs(r.fitted_score) < 0.15 else int(r.fitted_score > 0)
+            assert (r.label, r.method, r.reason) == (label, "model_review" if label == 2 else "model", "")
+        else:
+            assert (r.label, r.method, r.reason) == tuple(r.fixed)
+    assert by_model > 10
+
+
+def test_the_plain_prediction_counts_where_scoring_fails(spark):
+    inputs = spark.createDataFrame([("f", 0, "Tender", "other", None, 1)],
+                                   "source string, pos bigint, title string, record_source string, score double, predicted int")
+    inputs = inputs.selectExpr("*", "title as context", "'' as activity", "'' as activity_key", "'' as category_key", "false as is_exact",
+                               *[f"cast(null as string) as {c}" for c in triage.PHRASE_COLUMNS])
+    row = triage.classify(inputs, triage.F.col("predicted")).first()
+    assert (row.label, row.method, row.score) == (1, "model", None)
