@@ -2,8 +2,8 @@
 
 Assignments, access keys and long hexadecimal strings are reported wherever
 they stand. Identifiers, endpoints and short or bare secrets are weak: alone
-they are mostly harmless. They are reported only if a complementary part lies
-close by in the same paragraph, which an interval join over their places finds.
+they are mostly harmless. They are reported only if a complementary part lies in
+the same paragraph, which an interval join of places and paragraphs finds.
 """
 
 from __future__ import annotations
@@ -27,15 +27,15 @@ _WEAK = {
     "endpoint": re.compile(r"""(?ai:\b(?:host(?:name)?|endpoint|server)["']?\x20*[:=]\x20*["']?[\w.:/-]{4,}"""
                            r"""|\b(?:postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp|ssh)://[^\s"'<>]+)"""),
 }
-# What each weak part must lie close to.
+# What each weak part must stand together with.
 _NEEDS = {"identifier": ("assign", "access", "hex", "key"), "key": ("access", "identifier", "endpoint"),
           "endpoint": ("assign", "access", "hex", "key")}
 _SCOPE = re.compile(r"\n\s*\n")
 
 
-def find_spans(text: str, reach: int = 300) -> list[tuple[int, str, int]]:
+def find_spans(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) of all secrets in ``text`` by start and kind. Parts
-    complement each other within ``reach`` characters and one paragraph."""
+    complement each other anywhere in one paragraph."""
     spans = [(m.start(), "assign", m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
     spans += [(m.start(), "access", m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 16]
     spans += [(m.start(), "hex", m.end()) for m in _HEX.finditer(text)]
@@ -44,36 +44,25 @@ def find_spans(text: str, reach: int = 300) -> list[tuple[int, str, int]]:
         strong = sorted((start, end) for start, _, end in spans)
         overlaps = lambda a, b: (i := bisect_left(strong, (b,))) and strong[i - 1][1] > a
         weak = [s for s in weak if not overlaps(s[0], s[2])]
-        spans += _linked(spans, weak, [m.start() for m in _SCOPE.finditer(text)], reach)
+        spans += _linked(spans, weak, [m.start() for m in _SCOPE.finditer(text)])
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
-def _linked(strong, weak, breaks: list[int], reach: int) -> list[tuple[int, str, int]]:
-    """The weak spans with a complementary one within reach: an interval join
-    by place, one sorted list of starts for each kind and paragraph."""
-    places: dict[tuple[int, str], list[int]] = {}
-    for start, kind, _ in sorted(strong + weak):
-        places.setdefault((bisect_right(breaks, start), kind), []).append(start)
+def _linked(strong, weak, breaks: list[int]) -> list[tuple[int, str, int]]:
+    """The weak spans that share a paragraph with a complementary one. ``breaks`` are the
+    places where paragraphs end, in order."""
+    held = {(bisect_right(breaks, start), kind) for start, kind, _ in strong + weak}
+    return [(start, kind, end) for start, kind, end in weak
+            if any((bisect_right(breaks, start), other) in held for other in _NEEDS[kind])]
 
-    def meets(start: int, kind: str, end: int) -> bool:
-        scope = bisect_right(breaks, start)
-        for other in _NEEDS[kind]:
-            starts = places.get((scope, other), ())
-            i = bisect_left(starts, start - reach)
-            if i < len(starts) and starts[i] <= end + reach:
-                return True
-        return False
 
-    return [span for span in weak if meets(*span)]
-
-
-def secret_spans(text: Column, reach: int = 300) -> Column:
+def secret_spans(text: Column) -> Column:
     """All secrets of each whole text as an array of (kind, start, end) in code
     points, end exclusive; empty for null and empty texts."""
 
     def scan(column: pa.Array) -> pa.Array:
         return pa.array(([{"kind": kind, "start": start, "end": end}
-                          for start, kind, end in find_spans(text.as_py() or "", reach)] for text in column),
+                          for start, kind, end in find_spans(text.as_py() or "")] for text in column),
                         pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
     return F.arrow_udf(scan, "array<struct<kind: string, start: int, end: int>>")(text)

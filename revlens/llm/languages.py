@@ -136,11 +136,11 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     """Learn from the labelled rows of ``docs``; of a language with more than
     about ``docs_per_language`` rows, from a share chosen by a hash of the id.
     Rows without a text or language teach nothing."""
-    lang = F.col(lang_col)
-    docs = docs.where(lang.isNotNull() & F.col(text_col).isNotNull())
-    sizes = docs.groupBy(lang.alias("_lang")).agg((docs_per_language / F.count(F.lit(1))).alias("_share"))
     draw = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) / 1_000_000
-    chosen = docs.join(F.broadcast(sizes), lang == F.col("_lang")).where(draw < F.col("_share"))
+    docs = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), draw.alias("draw"))
+    docs = docs.where("lang is not null and text is not null")
+    sizes = docs.groupBy("lang").agg((docs_per_language / F.count(F.lit(1))).alias("share"))
+    chosen = docs.join(F.broadcast(sizes), "lang").where("draw < share")
 
     def count(batches):
         for batch in batches:
@@ -157,7 +157,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
             yield pa.RecordBatch.from_pandas(pd.DataFrame(counts), preserve_index=False,
                                              schema=pa.schema({"lang": pa.string(), "bucket": pa.int32(), "n": pa.int64()}))
 
-    counts = chosen.select("_lang", text_col).mapInArrow(count, "lang string, bucket int, n bigint")
+    counts = chosen.select("lang", "text").mapInArrow(count, "lang string, bucket int, n bigint")
     counts = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())
     table = np.zeros((TRIGRAMS + len(SCRIPTS) + 1, len(languages)))

@@ -66,7 +66,8 @@ def _windows(column: pa.Array, span: int, run: int, short: np.ndarray, bitmap: n
             if bitmap is None:
                 near = counts[found.texts[first]] == length
             else:
-                near = np.isin(hashes, short["hash"][short["length"] == length])
+                wanted = short["hash"][short["length"] == length]
+                near = np.isin(hashes, wanted) if len(wanted) and wanted[0] else np.ones(len(hashes), bool)
             parts.append((hashes[near], first[near], np.full(near.sum(), length)))
         hashes, first, lengths = (np.concatenate(x) for x in zip(*parts))
         texts = found.texts[first] if len(first) else first
@@ -113,9 +114,11 @@ def _bitmap(items: DataFrame, text_col: str, span: int, run: int) -> np.ndarray:
 
 
 def _short_items(windows: DataFrame, span: int, most: int) -> np.ndarray:
-    short = windows.where(F.col("length") < span).select("hash", "length").distinct().limit(most + 1).toPandas()
-    if len(short) > most:
-        raise ValueError(f"more than {most} items are shorter than {span} words")
+    """Hash and length of the items under ``span`` words. Of more than ``most``, only the
+    lengths are given (with hash 0), and all windows of these lengths are to be joined."""
+    short = windows.where(F.col("length") < span).select("hash", "length").distinct()
+    held = short.limit(most + 1).toPandas()
+    short = held if len(held) <= most else short.select(F.lit(0).alias("hash"), "length").distinct().toPandas()
     return np.array(list(zip(short["hash"].to_numpy(np.int64).view(np.uint64), short["length"])),
                     [("hash", np.uint64), ("length", np.int64)])
 
@@ -129,8 +132,9 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
 
     Rows that agree in id and text come out as often as they go in. Items
     without words are ignored; an item without an id counts as a hit, but is
-    not listed. There may be ``most_short_items`` different items of fewer than
-    ``span`` words; more raise an error, since every task holds them.
+    not listed. Every task holds up to ``most_short_items`` different items of fewer
+    than ``span`` words, to look for them only; with more of them, all windows of their
+    lengths are joined.
     """
     windows = item_windows(items, item_col, item_text_col, span, run)
     spark = docs.sparkSession

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.columns import spare_names
 from revlens.llm.hashing import Block, alphabet, blocks, mix, powers, words
 
 WINDOW = 3
@@ -167,12 +168,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     key, text = F.col(id_col), F.col(text_col)
     windows = docs.where(key.isNotNull()).select(
-        key.alias("_id"), F.explode(window_hashes(text)).alias("_window"))
-    owners = windows.groupBy("_window").agg(F.min("_id").alias("_owner"), F.max("_id").alias("_last"))
-    owners = owners.where("_owner <> _last").select("_window", "_owner")
-    later = windows.join(owners, "_window").where("_id <> _owner")
-    repeated = later.groupBy("_id").agg(F.collect_set("_window").alias("_repeated"))
-    joined = docs.join(repeated, key == F.col("_id"), "left")
-    cut = joined.withColumn("_cut", _without(text, F.col("_repeated")))
-    return cut.select(*[F.coalesce("_cut", text).alias(c) if c == text_col else F.col(c) for c in docs.columns],
-                      F.col("_cut").isNotNull().alias("lines_removed"))
+        key.alias("id"), F.explode(window_hashes(text)).alias("window"))
+    owners = windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("last"))
+    owners = owners.where("owner <> last").select("window", "owner")
+    later = windows.join(owners, "window").where("id <> owner")
+    own_id, found, left = spare_names(docs, "id", "repeated", "left")
+    repeated = later.groupBy("id").agg(F.collect_set("window").alias(found)).withColumnRenamed("id", own_id)
+    cut = docs.join(repeated, key == F.col(own_id), "left").withColumn(left, _without(text, F.col(found)))
+    return cut.select(*[F.coalesce(left, text).alias(c) if c == text_col else F.col(c) for c in docs.columns
+                        if c != "lines_removed"], F.col(left).isNotNull().alias("lines_removed"))

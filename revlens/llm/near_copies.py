@@ -39,6 +39,7 @@ CLASS_GROWTH = 1.5
 #: Shingles that a block holds of one large group; a task reads two blocks at once.
 BLOCK_SHINGLES = 2_000_000
 MATCHES = 8
+COPY_PARTS = 64
 
 
 class Threshold(NamedTuple):
@@ -233,22 +234,24 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     empty set and link with nothing. Rows that share an id form one group; a
     row without an id is in no group, and its component_id is null.
     """
-    known = docs.where(F.col(id_col).isNotNull())
+    known = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     digests = docs.select(F.col(id_col).alias("id"), set_digests(F.col(text_col), words, percent).alias("set"))
     digests = digests.select("id", "set.*")
     sets = materialize(digests.drop("prefix"), "set-sizes")
-    full = sets.where("id is not null and size > 0")
-    equal = full.groupBy("size", "digest").agg(F.min("id").alias("first"))
-    copies = materialize(full.join(equal, ["size", "digest"]).select("id", "first", "size"), "equal-sets")
+    # Thousands of equal sets are dealt to several tasks by a part of their id.
+    full = sets.where("id is not null and size > 0").withColumn("part", F.pmod(F.xxhash64("id"), F.lit(COPY_PARTS)))
+    parts = full.groupBy("size", "digest", "part").agg(F.min("id").alias("first"))
+    equal = parts.groupBy("size", "digest").agg(F.min("first").alias("first"))
+    equal = parts.drop("first").join(equal, ["size", "digest"])
+    copies = materialize(full.join(equal, ["size", "digest", "part"]).select("id", "first", "size"), "equal-sets")
 
     shingles = digests.where("id is not null").select("id", "size", F.explode("prefix").alias("key"))
     matched = shingles.join(_shared(shingles).select("key"), "key").groupBy("id").agg(
         F.count(F.lit(1)).alias("matches"), F.min("size").alias("size")).where(
         F.col("matches") >= matches_needed(F.col("size")))
     # Of equal sets, only the first takes part; the others are tied to it.
-    matched = matched.join(copies.where("id = first").select("id"), "id", "left_semi").select(F.col("id").alias("_id"))
-    members = known.join(matched, F.col(id_col) == F.col("_id"), "left_semi").select(
-        F.col(id_col).alias("id"), set_members(F.col(text_col), words, percent).alias("set"))
+    matched = matched.join(copies.where("id = first").select("id"), "id", "left_semi").select("id")
+    members = known.join(matched, "id", "left_semi").select("id", set_members(F.col("text"), words, percent).alias("set"))
     members = materialize(members.select("id", "set.*"), "set-members")
     keys = members.select("id", F.explode("keys").alias("key"))
     groups = components_of_links(keys.join(_shared(keys), "key").where("id <> least").select("id", "least"), "id", "least")

@@ -71,14 +71,16 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     document of the rarer label is preferred to, or less than, documents of the
     other one, ``pairs_per_doc`` times or as often as it takes to use all.
     Without both labels, every score is the threshold's."""
-    labels = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
+    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    labels = labels.where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
     share = most_labels / max(labels.count(), 1)
-    draw = F.pmod(F.xxhash64(id_col, F.lit("labels")), F.lit(1_000_000)) / 1_000_000
-    chosen = labels.where(draw < share).groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).alias("_label"))
-    known = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(
-        "_id", "_label", features(F.col(text_col)).alias("x")).toPandas().sort_values("_id")
+    draw = F.pmod(F.xxhash64("id", F.lit("labels")), F.lit(1_000_000)) / 1_000_000
+    chosen = labels.where(draw < share).groupBy("id").agg(F.max("label").alias("label"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    known = texts.join(F.broadcast(chosen), "id").select("id", "label", features(F.col("text")).alias("x")).toPandas()
+    known = known.sort_values("id")
     x = np.stack(known["x"]) if len(known) else np.zeros((0, 14))
-    good, bad = (x[known["_label"].to_numpy() == label] for label in (1, 0))
+    good, bad = (x[known["label"].to_numpy() == label] for label in (1, 0))
     if not len(good) or not len(bad):
         return Model([0.0] * 14, 0.0)
     n = max(len(good), len(bad), pairs_per_doc * min(len(good), len(bad)))

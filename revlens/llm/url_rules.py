@@ -15,6 +15,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.columns import spare_names
+
 
 class Rule(NamedTuple):
     """Holds for ``host`` and its subdomains, if the path starts with ``path``."""
@@ -75,13 +77,16 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", defaul
     then the longest first, and is ``default`` where none holds. A URL that is
     null or has no ``://`` has an empty host and path."""
     url = F.col(url_col)
-    pages = pages.withColumns({"host": host_of(url), "path": path_of(url)})
-    pages = pages.withColumn("_given", matching_rule(F.col("host"), F.col("path"), rules))
-    tokens = F.array_sort(url_tokens(url))
-    mined = mine(pages.where("_given is not null").select(tokens.alias("tokens"), "_given.verdict"), support, confidence)
+    out = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    given, key, known = spare_names(pages, "given", "url_tokens", "known_tokens")
+    tokens = F.array_sort(url_tokens(url)).alias("tokens")
+    # The columns that are replaced are read before, in case that one of them holds the URLs.
+    pages = pages.select("*", F.struct(host_of(url).alias("host"), path_of(url).alias("path")).alias(key))
+    pages = pages.withColumn(given, matching_rule(F.col(key)["host"], F.col(key)["path"], rules))
+    decided, undecided = pages.where(F.col(given).isNotNull()), pages.where(F.col(given).isNull())
+    mined = mine(decided.select(tokens, F.col(given)["verdict"].alias("verdict")), support, confidence)
     # A verdict depends on the tokens only, so that each set of them is judged once.
-    open_sets = pages.where("_given is null").select(tokens.alias("tokens")).distinct()
-    open_sets = open_sets.select("tokens", F.explode("tokens").alias("token"))
+    open_sets = undecided.select(tokens).distinct().select("tokens", F.explode("tokens").alias("token"))
     weight = open_sets.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     index = mined.withColumn("combination", F.monotonically_increasing_id()).select(
         "*", F.explode("tokens").alias("token")).join(weight, "token")
@@ -91,9 +96,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", defaul
     found = open_sets.join(index, "token").where(F.size(F.array_except("needed", "tokens")) == 0)
     best = found.groupBy("tokens").agg(F.max(F.struct(
         "confidence", F.size("needed").alias("size"), "verdict")).alias("best")).select(
-        F.col("tokens").alias("_tokens"), F.col("best.verdict").alias("_mined"))
-    judged = pages.withColumn("_key", F.when(F.col("_given").isNull(), tokens)).join(
-        best, F.col("_key") == F.col("_tokens"), "left")
-    kept = [c for c in pages.columns if c not in ("_given", "rule", "verdict")]
-    return judged.select(*kept, F.col("_given.rule").alias("rule"),
-                         F.coalesce("_given.verdict", "_mined", F.lit(default)).alias("verdict"))
+        F.col("tokens").alias(known), F.col("best.verdict").alias(given))
+    judged = undecided.drop(given).join(best, F.array_sort(url_tokens(url)) == F.col(known), "left")
+    # Pages that a given rule decides take no part in the join.
+    columns = [*out, F.col(key)["host"].alias("host"), F.col(key)["path"].alias("path")]
+    return decided.select(*columns, F.col(given)["rule"].alias("rule"), F.col(given)["verdict"].alias("verdict")).unionByName(
+        judged.select(*columns, F.lit(None).cast("string").alias("rule"), F.coalesce(given, F.lit(default)).alias("verdict")))

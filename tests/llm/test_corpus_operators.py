@@ -122,9 +122,22 @@ def test_weak_credentials_need_a_complement(spark):
              "Password: 'abcdefgh' token=short api-key: abcdefghij AKIAABCDEFGHIJKL " + "0f" * 16, "ſecret=abcdefghij"]
     found = docs_of(spark, texts).select("doc_id", credentials.secret_spans(F.col("text")).alias("s")).collect()
     kinds = {r.doc_id: [s.kind for s in r.s] for r in found}
-    assert [kinds[i] for i in range(8)] == [
-        [], [], [], ["identifier", "key"], [], [], ["assign", "access", "hex"], []] or kinds[6] == [
-        "assign", "assign", "access", "hex"]
+    both = ["identifier", "key"]
+    assert [kinds[i] for i in range(6)] == [[], [], [], both, [], both] and kinds[7] == []
+    assert kinds[6] == ["assign", "access", "hex"]
+
+
+def test_secrets_equal_plain_matches(spark):
+    """Lines made up for the test, with secrets that lie side by side or are cut short."""
+    draw = random.Random(11)
+    parts = ["password: ", "API-KEY=", "api_key = '", "token", '":"', "AKIA", "ABCDEFGHIJKLMNOP", "0123456789abcdef", "abc", " ", "\n\n", "é", "Z9", "="]
+    texts = ["".join(draw.choice(parts) for _ in range(40)) for _ in range(60)]
+    rules = {"assign": (r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A, 8),
+             "access": ("(AKIA[A-Z0-9]+)", 0, 16), "hex": ("([0-9a-f]+)", 0, 32)}
+    for row in docs_of(spark, texts).select("doc_id", credentials.secret_spans(F.col("text")).alias("s")).collect():
+        want = sorted((m.start(), kind, m.end()) for kind, (rule, flags, least) in rules.items()
+                      for m in re.finditer(rule, texts[row.doc_id], flags) if len(m[1]) >= least)
+        assert sorted((s.start, s.kind, s.end) for s in row.s if s.kind in rules) == want
 
 
 def test_url_rules_and_mined_verdicts(spark):
@@ -246,6 +259,40 @@ def test_leaks_equal_brute_force(spark):
     assert {r.n_hit for r in leaked_items(docs, table.limit(0)).collect()} == {0}
 
 
+def test_any_number_of_short_items_is_found(spark):
+    items = spark.createDataFrame([(i, " ".join(made_up_words(i, 1 + i % 4, 3000))) for i in range(40)], "item_id bigint, text string")
+    docs = docs_of(spark, [f"so {r.text} then" for r in items.limit(9).collect()] + ["nothing here", None])
+    few, many = (sorted(map(str, leaked_items(docs, items, most_short_items=most).collect())) for most in (1000, 3))
+    assert few == many and "n_hit=0" in str(few) and "items=['1'" in str(few)
+
+
+CLASHING = ["_id", "_lang", "_tokens", "_leak", "_key", "_given", "_copy", "id", "found", "given", "repeated", "left", "key", "leak",
+            "least", "label", "draw", "size", "first", "url_tokens", "known_tokens", "n_tokens", "share", "part"]
+OPERATORS = {
+    "repeats": lambda spark, docs: line_repeats.remove_repeats(docs),
+    "near copies": lambda spark, docs: near_copies.near_copy_groups(docs),
+    "languages": lambda spark, docs: docs.select(languages.identify(spark, F.col("text"), languages.train(docs))),
+    "quality": lambda spark, docs: docs.select(quality.score(F.col("text"), quality.train(docs, docs.withColumn("quality", F.lit(1))))),
+    "urls": lambda spark, docs: url_rules.judge_urls(docs.withColumn("url", F.lit("http://a.org/x")), [url_rules.Rule("allow", "b.org")]),
+    "leaks": lambda spark, docs: leaked_items(docs, docs.withColumnRenamed("doc_id", "item_id")),
+    "known languages": lambda spark, docs: corpus_pipeline.keep_known_languages(spark, docs, ""),
+    "repeated passages": lambda spark, docs: corpus_pipeline.drop_repeated_passages(spark, docs, ""),
+    "one of near copies": lambda spark, docs: corpus_pipeline.drop_near_copies(spark, docs, ""),
+}
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_columns_of_any_name_and_empty_tables(spark, name):
+    texts = [(i, " ".join(made_up_words(i, 30, 5000)), "aa", "x", 9) for i in range(4)] + [(9, None, None, None, None)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    docs = docs.select("*", *[F.lit("own").alias(c) for c in CLASHING])
+    rows = OPERATORS[name](spark, docs).collect()
+    assert len(rows) in (4, 5)
+    if "_id" in rows[0]:
+        assert {row[c] for row in rows for c in CLASHING} == {"own"}
+    assert OPERATORS[name](spark, docs.limit(0)).collect() == []
+
+
 def test_neighbours_equal_brute_force(spark, monkeypatch):
     from revlens.llm import neighbours
 
