@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import byte_pairs, languages
+from revlens.llm.columns import spare_names
 from revlens.llm.leaked_items import leaked_items
 from revlens.llm.line_repeats import remove_repeats
 from revlens.llm.near_copies import near_copy_groups
@@ -22,9 +23,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """Drop documents in which no language is recognised; fill in the main
     language where it is missing. Texts may mix any number of languages."""
     model = languages.train(docs)
-    found = docs.withColumn("_found", languages.identify(spark, F.col("text"), model))
-    kept = found.where(F.col("_found.lang") != languages.UNKNOWN)
-    return kept.select(*[F.coalesce("lang", "_found.lang").alias(c) if c == "lang" else c for c in docs.columns])
+    (found,) = spare_names(docs, "found")
+    named = docs.withColumn(found, languages.identify(spark, F.col("text"), model)["lang"])
+    kept = named.where(F.col(found) != languages.UNKNOWN)
+    return kept.select(*[F.coalesce("lang", found).alias(c) if c == "lang" else c for c in docs.columns])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,28 +38,30 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 def one_row_each(docs: DataFrame) -> DataFrame:
     """One row of each id, the first by all columns. Rows without an id stay
     once for each text that no row with an id has."""
-    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256)))
-    repeated = keyed.groupBy("_key").count().where("_key is not null and count > 1").select("_key")
-    texts = docs.where("doc_id is not null").select(F.sha2("text", 256).alias("_key")).distinct()
-    held = texts.join(keyed.where("doc_id is null").select("_key"), "_key", "left_semi")
-    several = keyed.join(repeated.join(held, "_key", "left_anti"), "_key", "left_semi")
-    least = several.groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("_row"))
-    single = keyed.join(repeated.unionByName(held), "_key", "left_anti")
-    return single.select(*docs.columns).unionByName(least.select("_row.*"))
+    (key,) = spare_names(docs, "key")
+    keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256)))
+    repeated = keyed.select(key).groupBy(key).count().where(F.col(key).isNotNull() & (F.col("count") > 1)).select(key)
+    texts = docs.where("doc_id is not null").select(F.sha2("text", 256).alias(key)).distinct()
+    held = texts.join(keyed.where("doc_id is null").select(key), key, "left_semi")
+    several = keyed.join(repeated.join(held, key, "left_anti"), key, "left_semi")
+    least = several.groupBy(key).agg(F.min(F.struct(*docs.columns)).alias("least")).select("least.*")
+    single = keyed.join(repeated.unionByName(held), key, "left_anti")
+    return single.select(*docs.columns).unionByName(least)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group of near copies, keep one row: that with the smallest id.
     Rows without an id are in no group and go only if another row has their text."""
-    groups = near_copy_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return one_row_each(docs).join(groups, F.col("doc_id") == F.col("_copy"), "left_anti").select(*docs.columns)
+    groups = near_copy_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    return one_row_each(docs).join(groups, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold ten consecutive words, or the whole, of a benchmark item."""
     leaks = leaked_items(docs, read_table(spark, root, "benchmark")).where("n_hit > 0")
-    return docs.join(leaks.select(F.col("doc_id").alias("_leak")).distinct(),
-                     F.col("doc_id").eqNullSafe(F.col("_leak")), "left_anti").select(*docs.columns)
+    (leak,) = spare_names(docs, "leak")
+    return docs.join(leaks.select(F.col("doc_id").alias(leak)).distinct(),
+                     F.col("doc_id").eqNullSafe(F.col(leak)), "left_anti").select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
