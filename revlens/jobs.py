@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.mentions import explode_mentions
-from revlens.plans import (aspect_model, collect, daily_reports, dashboard, enrich, ingest, offline_model, reports, staging, store_audit,
-                           store_care, triage)
+from revlens.plans import (aspect_model, branch_history, collect, daily_reports, dashboard, enrich, ingest, offline_model,
+                           reports, staging, store_audit, store_care, triage)
 from revlens.session import checkpoint_root, ensure_utc, materialize, new_work_dir, shared_dir
 from revlens.sources.tables import Tables
 
@@ -155,6 +155,14 @@ def copied_review_groups(spark: SparkSession, root: str) -> DataFrame:
     return store_audit.copied_review_groups(_tables(spark, root).review_store)
 
 
+def find_unsteady_extractions(spark: SparkSession, root: str) -> DataFrame:
+    return store_audit.find_unsteady_extractions(_tables(spark, root).review_store)
+
+
+def build_branch_histories(spark: SparkSession, root: str, max_bytes: int = branch_history.MAX_BYTES) -> DataFrame:
+    return branch_history.build_branch_histories(_tables(spark, root).review_store, max_bytes)
+
+
 def sentiment_by_city(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     mentions = explode_mentions(t.review_store, keep=("review_id", "data_source", "place_name", "branch_id", "rating"))
@@ -429,6 +437,11 @@ def publish_triage_sets(spark: SparkSession, root: str) -> DataFrame:
     return triage.published_json(settled).select("source", "pos", "route", "settled_by", "record_json")
 
 
+def list_open_tenders(spark: SparkSession, root: str, as_of: str = "2025-07-01") -> DataFrame:
+    settled = triage.settle_reviews(route_tender_records(spark, root), _tables(spark, root).tender_labels)
+    return triage.list_open_tenders(settled, as_of)
+
+
 def train_tech_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Train on the labelled records, save the model and its held-out
     accuracy in a work folder, and score every record."""

@@ -10,6 +10,7 @@ from revlens.functions.jsonx import as_array, field, scalar_text, with_strict_js
 from revlens.functions.text import clean_whitespace
 from revlens.operators.components import connected_components
 from revlens.operators.joins import broadcast_if_small
+from revlens.operators.mentions import with_mentions
 from revlens.operators.shares import share_of_total
 from revlens.sources.tables import REVIEW_STORE_NAMES
 from revlens.taxonomy import ASPECTS, FAILURE_ASPECT, NEGATIVE, POLARITIES, POSITIVE
@@ -142,3 +143,16 @@ def repeat_reviewers(store: DataFrame, mentions_with_author: DataFrame, min_revi
     neg = F.coalesce(F.col("negative_mentions"), F.lit(0))
     return out.select("reviewer", "author_name", "reviews", "places", pos.alias("positive_mentions"),
                       neg.alias("negative_mentions"), (pos - neg).alias("net"))
+
+
+def find_unsteady_extractions(store: DataFrame) -> DataFrame:
+    """Review texts that the model labelled differently at different times: how many
+    judgements there are, how many different sets of labels, and the share of the most
+    frequent one. A review counts again only if its labels differ."""
+    rows = with_mentions(store.select("review_id", "raw_review", "absa_result_json"), "mentions").where(F.size("mentions") > 0)
+    judged = rows.select(clean_whitespace(F.col("raw_review")).alias("text"), "review_id",
+                         F.sort_array(F.array_distinct("mentions")).alias("labels")).where("text <> ''").distinct()
+    sets = judged.groupBy("text", "labels").agg(F.count(F.lit(1)).alias("n"))
+    texts = sets.groupBy("text").agg(F.sum("n").alias("judgements"), F.count(F.lit(1)).alias("label_sets"), F.max("n").alias("most"))
+    return texts.where("label_sets > 1").select("text", "judgements", "label_sets",
+                                                (F.col("most") / F.col("judgements")).alias("agreement"))

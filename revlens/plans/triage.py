@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from revlens.functions.records import record_values, with_record_fields
+from revlens.functions.records import SOURCE_FIELD, record_values, with_record_fields
 from revlens.functions.text import match_key, match_text
 from revlens.operators.phrases import PhraseTree, first_phrases_joined
 from revlens.plans import classifier
@@ -354,6 +355,42 @@ def published_json(routed: DataFrame) -> DataFrame:
     return found.withColumn("record_json", text).drop("_own")
 
 
+@F.pandas_udf(StructType([StructField("content", StringType()), StructField("closes_on", StringType())]))
+def _tender_content(records: pd.Series) -> pd.DataFrame:
+    """What a record says whichever feed carries it, in one spelling, and its closing
+    date if that is a real one."""
+    def number(text):
+        value = float(text)
+        return int(value) if value.is_integer() else value
+
+    rows = []
+    for text in records:
+        members = {k: v for k, v in json.loads(text, parse_float=number).items() if k != SOURCE_FIELD}
+        date = members.get("Closing Date")
+        date = date.strip() if isinstance(date, str) and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", date.strip()) else None
+        rows.append((json.dumps(members, sort_keys=True), date))
+    return pd.DataFrame(rows, columns=["content", "closes_on"])
+
+
+def list_open_tenders(settled: DataFrame, as_of: str = "2025-07-01") -> DataFrame:
+    """Accepted tenders that can still be bid for on the day ``as_of``, soonest closing
+    date first. Records that differ only in their declared source are one tender, which is
+    listed where it comes first, with all feeds that carry it."""
+    accepted = settled.where("route = 'accepted'").select("source", "pos", "record_json", F.explode(F.array(
+        _tender_content(F.col("record_json")))).alias("found"))
+    tenders = accepted.groupBy(F.sha2("found.content", 256).alias("tender")).agg(
+        F.min(F.struct("source", "pos", "record_json")).alias("first"), F.sort_array(F.collect_set("source")).alias("feeds"),
+        F.min("found.closes_on").alias("closes_on"))
+    closes_on = F.expr("try_cast(closes_on as date)")
+    tenders = tenders.select("first.*", "feeds", closes_on.alias("closes_on"))
+    day = F.lit(as_of).cast("date")
+    still_open = materialize(tenders.where(F.col("closes_on").isNull() | (F.col("closes_on") >= day)), "open-tenders")
+    titles = parsed_ok(parse_records(still_open)).select("source", "pos", "title")
+    return still_open.join(titles, ["source", "pos"]).select(
+        "source", "pos", "title", "feeds", "closes_on", F.datediff("closes_on", day).alias("days_left")).orderBy(
+        F.col("closes_on").asc_nulls_last())
+
+
 def write_sets(routed: DataFrame, feeds: DataFrame, root: str) -> str:
     """Replace the accepted and the review set of every feed of ``feeds`` (source).
 
