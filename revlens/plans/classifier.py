@@ -22,6 +22,8 @@ from revlens.session import materialize
 
 HOLDOUT_MODULUS = 5
 NUM_FEATURES = 1 << 18
+# Every step of the training sums up one number for each of them.
+MARGIN_FEATURES = 1 << 15
 
 
 def features_text(parsed: DataFrame) -> DataFrame:
@@ -87,8 +89,8 @@ def train_margin_model(parsed: DataFrame, labels: DataFrame, path: str, reg: flo
     out, save it at the new folder ``path``, and return the saved model and one row with
     the number of held-out records and the share whose sign of the margin is right."""
     examples = _kept_examples(parsed, labels)
-    steps = [HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES, binary=True),
-             LinearSVC(featuresCol="features", labelCol="label", regParam=reg, maxIter=100)]
+    steps = [HashingTF(inputCol="tokens", outputCol="features", numFeatures=MARGIN_FEATURES, binary=True),
+             LinearSVC(featuresCol="features", labelCol="label", regParam=reg, maxIter=40)]
     Pipeline(stages=steps).fit(examples.where(~is_holdout())).write().save(path)
     model = PipelineModel.load(path)
     held = model.transform(examples.where(is_holdout())).select(

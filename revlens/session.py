@@ -40,6 +40,12 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def ensure_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, without which no stateful processor runs."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(name, RECOMMENDED_CONF[name])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 

@@ -25,6 +25,7 @@ from revlens.functions.text import normalize_arabic
 from revlens.functions.times import format_store_stamp
 from revlens.operators.earliest import earliest_per_key
 from revlens.plans import enrich, ingest, staging
+from revlens.session import ensure_state_store
 from revlens.streaming.sources import changelog_path, read_changelog
 
 
@@ -82,6 +83,7 @@ def micro_batch_writer(responses: DataFrame, sink: str):
 def start_stream_ingest(streams: dict[str, DataFrame], store: DataFrame, responses: DataFrame, sink: str,
                         checkpoint: str, available_now: bool = True):
     """Start the ingest stream over the conformed union of source streams."""
+    ensure_state_store(store.sparkSession)
     conformed = [staging._conform(df, src) for src, df in streams.items()]
     rows = conformed[0]
     for c in conformed[1:]:
