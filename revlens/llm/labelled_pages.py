@@ -10,6 +10,9 @@ _LINKS = "<ul><li><a href=/a>Home</a></li><li><a href=/b>News</a></li><li><a hre
 _COMMENT = "<div class='comment'><p>Thanks for this, I had no idea about the bridge!</p></div>"
 _FORM = "<form class='newsletter signup'><label>Your mail address</label><input name=mail><button>Subscribe</button></form>"
 
+_ANCHORS = "<a href=/a>Home</a> <a href=/b>News</a> <a href=/c>Contact</a>"
+_LONG_LINK = "<a href=/x>the report of the harbour master on the winter and the boats that were lost in it</a>"
+
 LABELLED_PAGES = [
     f"""<body data-main=no><header class='site-header'><p>The Daily Page</p></header><nav>{_LINKS}</nav>
     <article data-main=yes><h1>High water</h1>{_P}{_P}<h2>The night</h2>{_P}<blockquote>{_P}</blockquote>{_P}</article>
@@ -44,4 +47,20 @@ LABELLED_PAGES = [
     <li>No planes</li></ul><section id='comments' data-main=no><h3>Comments</h3><div class='comment'><p>Still foggy here.</p>
     </div></section></article><aside><p>See also: rain</p></aside><footer><p>Printed in town</p></footer>""",
     f"""<p data-main=yes>The letter came on a Monday.</p>{_P.replace("<p>", "<p data-main=yes>")}""",
+    f"""<body data-main=yes><h1>Lamp oil</h1>{_P}<p>A can lasts a winter.</p>{_P}""",
+    f"""<body data-main=yes><h1>Nets</h1><p>Mend them early.</p><p>Dry them well.</p><div class='footer' data-main=no>Imprint</div>""",
+    f"""<body data-main=yes><div class='top' data-main=no>{_ANCHORS}</div><h1>Tar</h1>{_P}{_P}<p>It smells.</p>
+    <div class='bottom' data-main=no>Copyright</div>""",
+    f"""<body data-main=no><table><tr><td>{_ANCHORS}</td><td data-main=yes><h1>Oars</h1>{_P}{_P}</td></tr></table>""",
+    f"""<body data-main=no><table><tr><td>{_LINKS}</td><td data-main=yes><h2>Rope</h2>{_P}<p>{_LONG_LINK}</p>{_P}</td><td>{_ANCHORS}</td>
+    </tr></table>""",
+    f"""<body data-main=no><nav>{_LINKS}</nav><article data-main=yes><h1>Sails</h1>{_P}<p>See {_LONG_LINK}.</p>{_P}<p>{_LONG_LINK}</p>
+    <div class='sponsor box partner' data-main=no><p>Boats for sale, this week only.</p></div>{_P}<div class='responses replies reactions'
+    data-main=no><p>Well said!</p><p>I sail too.</p></div></article><footer><p>Printed in town</p></footer>""",
+    f"""<body data-main=no><div class='post' data-main=yes><h1>Anchors</h1>{_P}<div class='sponsor' data-main=no><p>Our partner sells chains.
+    </p></div>{_P}<p>More: {_LONG_LINK}</p></div><div class='responses'><h3>Responses</h3><p>Thanks!</p></div>""",
+    f"""<body data-main=yes><div class='bar' data-main=no>{_ANCHORS}</div><div class='search' data-main=no>{_FORM}</div><h1>Pitch</h1>
+    {_P}<p>Heat it slowly.</p>{_P}{_P}<div class='strip' data-main=no>{_LINKS}</div><div class='end' data-main=no>All rights reserved</div>""",
+    f"""<body data-main=yes><div class='head' data-main=no>{_ANCHORS}</div><h2>Ballast</h2>{_P}{_P}<p>Stones will do.</p>{_P}{_P}
+    <div class='foot' data-main=no>Imprint</div>""",
 ]

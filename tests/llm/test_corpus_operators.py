@@ -116,6 +116,54 @@ def test_main_text_of_pages(spark):
             assert row.text == PAGES[row.page_id][1]
 
 
+P1 = "<p>The river rose again in the night, and people carried sand.</p>"
+P2 = "<p>Nobody was hurt, said the mayor, but two barns are gone.</p>"
+MENU = "<a href=/a>Start</a> <a href=/b>Sport</a> <a href=/c>Weather</a>"
+LIST = "<ul><li><a href=/a>Start</a></li><li><a href=/b>Sport</a></li></ul>"
+BOTH = "The river rose again in the night, and people carried sand. Nobody was hurt, said the mayor, but two barns are gone."
+# Layouts that are not among the labelled pages, with their main text.
+LAYOUTS = {
+    "plain": ("<body><h1>Title</h1><p>Just a plain page with text.</p><p>And more.</p></body>", "Title Just a plain page with text. And more."),
+    "linked paragraph": (f"<article><h1>T</h1>{P1}<p>See <a href=/x>a long link that runs over nearly the whole of it</a>.</p></article>",
+                         "T " + BOTH.split(" Nobody")[0] + " See a long link that runs over nearly the whole of it."),
+    "menu cell": (f"<table><tr><td>{LIST}</td><td><h1>T</h1>{P1}{P2}</td></tr></table>", f"T {BOTH}"),
+    "anchor cell": (f"<table><tr><td>{MENU}</td><td><h1>T</h1>{P1}{P2}</td></tr></table>", f"T {BOTH}"),
+    "sponsor and responses": (f"<article><h1>T</h1>{P1}<div class='sponsor-box'><p>Buy our boats now.</p></div>{P2}<div class='responses'>"
+                              "<p>Nice text!</p></div></article>", f"T {BOTH}"),
+    "bars": (f"<body><div class=top>{MENU}</div><h1>T</h1>{P1}{P2}<div class=bottom>Copyright</div></body>", f"T {BOTH}"),
+    "main": (f"<header>{MENU}</header><main><h1>T</h1>{P1}{P2}</main><footer>Imprint</footer>", f"T {BOTH}"),
+    "role": (f"<div role=navigation>{LIST}</div><div role=main>{P1}{P2}</div><div role=contentinfo>Imprint</div>", BOTH),
+    "post": (f"<nav>{LIST}</nav><div class='post'>{P1}{P2}</div><div class='comments'><p>First!</p></div>", BOTH),
+    "section": (f"<nav>{MENU}</nav><article><section><h2>T</h2>{P1}</section><section>{P2}</section></article><aside>{LIST}</aside>", f"T {BOTH}"),
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_main_text_of_other_layouts(layout):
+    html, text = LAYOUTS[layout]
+    assert page_text.page_text(html, page_text.train()) == text
+
+
+def test_messages_equal_all_labellings():
+    """On a small tree, the odds of each element equal those summed over all ways to label it."""
+    import itertools
+    import math
+
+    draw = random.Random(2)
+    model = page_text.Model({f"<t{i}>": draw.uniform(-2, 2) for i in range(6)}, ((0.8, 0.2), (0.3, 0.7)))
+    parents = [-1, 0, 0, 1, 1, 2]
+    elements = [page_text.Element(f"t{i}", frozenset(), parent, None) for i, parent in enumerate(parents)]
+    page_text.mark_content(elements, model)
+    mass = [[0.0, 0.0] for _ in parents]
+    for labels in itertools.product((0, 1), repeat=len(parents)):
+        weight = math.exp(-2.0 * labels[0])
+        for i in range(1, len(parents)):
+            weight *= model.parents[labels[parents[i]]][labels[i]] * math.exp(model.looks[f"<t{i}>"] * labels[i])
+        for i, label in enumerate(labels):
+            mass[i][label] += weight
+    assert [e.content for e in elements] == pytest.approx([math.log(yes / no) for no, yes in mass])
+
+
 def test_weak_credentials_need_a_complement(spark):
     weak, far = "login: anna99", " word" * 100
     texts = [None, "", weak, f"{weak} pwd = hunter22x", f"{weak}\n\npwd = hunter22x", f"{weak}{far} pwd = hunter22x",
