@@ -29,7 +29,7 @@ BITS = 5
 MOST = (1 << BITS) - 1
 RANGE_WORDS = 30_000
 #: Pairs of words that a task verifies at a time, which bounds its memory.
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 18
 #: A change can touch the first or the last letters of a word, but not both.
 EDGE = 3
 
