@@ -1,7 +1,6 @@
 """JSON array files read in byte ranges of any size. All files are made up for the tests."""
 
 import json
-import os
 import random
 
 import pytest
