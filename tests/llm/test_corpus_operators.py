@@ -3,7 +3,6 @@
 All texts, pages and credentials below are made up for the tests.
 """
 
-import base64
 import collections
 import os
 import random
