@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.mentions import explode_mentions
-from revlens.plans import (aspect_model, branch_history, collect, daily_reports, dashboard, enrich, ingest, offline_model,
-                           reports, staging, store_audit, store_care, triage)
+from revlens.plans import (aspect_model, branch_history, collect, complaint_themes, daily_reports, dashboard, enrich, ingest,
+                           offline_model, reports, staging, store_audit, store_care, triage)
 from revlens.session import checkpoint_root, ensure_utc, materialize, new_work_dir, shared_dir
 from revlens.sources.tables import Tables
 
@@ -589,3 +589,7 @@ def repeat_reviewers(spark: SparkSession, root: str) -> DataFrame:
     store = _tables(spark, root).review_store
     mentions = explode_mentions(store, keep=("review_id", "author_url", "author_id"))
     return store_audit.repeat_reviewers(store, mentions)
+
+
+def discover_complaint_themes(spark: SparkSession, root: str) -> DataFrame:
+    return complaint_themes.discover_complaint_themes(_tables(spark, root).review_store)
