@@ -24,7 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     language where it is missing. Texts may mix any number of languages."""
     model = languages.train(docs)
     (found,) = spare_names(docs, "found")
-    named = docs.withColumn(found, languages.identify(spark, F.col("text"), model)["lang"])
+    # The generator keeps the filter below from repeating the Python call.
+    named = docs.withColumn(found, F.explode(F.array(languages.identify(spark, F.col("text"), model)["lang"])))
     kept = named.where(F.col(found) != languages.UNKNOWN)
     return kept.select(*[F.coalesce("lang", found).alias(c) if c == "lang" else c for c in docs.columns])
 
@@ -43,6 +44,8 @@ def one_row_each(docs: DataFrame) -> DataFrame:
     repeated = keyed.select(key).groupBy(key).count().where(F.col(key).isNotNull() & (F.col("count") > 1)).select(key)
     texts = docs.where("doc_id is not null").select(F.sha2("text", 256).alias(key)).distinct()
     held = texts.join(keyed.where("doc_id is null").select(key), key, "left_semi")
+    # As tables, their sizes are known, and texts are not shuffled to meet a few keys.
+    repeated, held = materialize(repeated, "repeated-ids"), materialize(held, "held-texts")
     several = keyed.join(repeated.join(held, key, "left_anti"), key, "left_semi")
     least = several.groupBy(key).agg(F.min(F.struct(*docs.columns)).alias("least")).select("least.*")
     single = keyed.join(repeated.unionByName(held), key, "left_anti")
@@ -53,7 +56,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """Of each group of near copies, keep one row: that with the smallest id.
     Rows without an id are in no group and go only if another row has their text."""
     groups = near_copy_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return one_row_each(docs).join(groups, "doc_id", "left_anti").select(*docs.columns)
+    return one_row_each(docs).join(materialize(groups, "copied-ids"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

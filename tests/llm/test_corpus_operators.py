@@ -262,6 +262,12 @@ def test_near_copy_groups_equal_brute_force(spark, words, percent, block):
     assert got == {i: (len(s), least[group[i]]) for i, s in enumerate(sets)}
 
 
+def test_long_texts_without_common_words_never_meet(spark):
+    texts = [" ".join(f"{i}x{j}" for j in range(300 + 5 * i)) for i in range(60)]
+    found = docs_of(spark, texts).select(near_copies.set_members(F.col("text"), 5, 80)["keys"].alias("keys"))
+    assert found.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1").count() == 0
+
+
 def test_near_copies_of_two_texts_with_one_id(spark):
     texts = [made_up_words(seed, 100, 5000) for seed in (41, 42)]
     rows = [(5, texts[0]), (5, texts[1]), (6, texts[0][:-1]), (7, texts[1][:-1])]
