@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.mentions import explode_mentions
+from revlens.session import ensure_state_store
 from revlens.streaming.sources import changelog_path, read_changelog
 
 KEYS = ("aspect", "polarity")
@@ -30,6 +31,7 @@ def _log_to(sink: str):
 def start_aspect_counts(store_stream: DataFrame, sink_root: str, checkpoint_root: str, available_now: bool = True,
                         processing_time: str | None = None):
     """Start the two counting queries; returns them (await or stop them)."""
+    ensure_state_store(store_stream.sparkSession)
     mentions = explode_mentions(store_stream, keep=("review_id",))
     by_key = mentions.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("mentions"))
     by_review = mentions.dropDuplicates([*KEYS, "review_id"]).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("reviews"))
@@ -43,10 +45,17 @@ def start_aspect_counts(store_stream: DataFrame, sink_root: str, checkpoint_root
     return queries
 
 
+def _largest(spark: SparkSession, sink_root: str, count: str) -> DataFrame:
+    """The largest logged ``count`` of each key; no rows before the first batch."""
+    schema = f"aspect string, polarity string, {count} bigint"
+    logged = read_changelog(spark, f"{sink_root}/{count}", schema)
+    logged = spark.createDataFrame([], schema) if logged is None else logged
+    return logged.groupBy(*KEYS).agg(F.max(count).alias(count))
+
+
 def current_counts(spark: SparkSession, sink_root: str) -> DataFrame:
     """(aspect, polarity, mentions, reviews) as of the last committed batch."""
-    m = read_changelog(spark, f"{sink_root}/mentions").groupBy(*KEYS).agg(F.max("mentions").alias("mentions"))
-    r = read_changelog(spark, f"{sink_root}/reviews").groupBy(*KEYS).agg(F.max("reviews").alias("reviews"))
+    m, r = _largest(spark, sink_root, "mentions"), _largest(spark, sink_root, "reviews")
     cond = (m["aspect"].eqNullSafe(r["aspect"])) & (m["polarity"].eqNullSafe(r["polarity"]))
     joined = m.join(r, cond, "left")
     return joined.select(m["aspect"], m["polarity"], m["mentions"],

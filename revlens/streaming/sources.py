@@ -24,8 +24,9 @@ def stream_folder(spark: SparkSession, folder: str, schema: T.StructType, fmt: s
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType, **kw) -> DataFrame:
-    """Stream the table stored as ``<root>/<name>.parquet``."""
-    return stream_folder(spark, root, schema, "parquet", glob=f"{name}.parquet", **kw)
+    """Stream the table stored as ``<root>/<name>.parquet``, be it a file or a
+    folder of files. Streams take a single file only if a pattern names it."""
+    return stream_folder(spark, f"{root}/{name}.parque[t]", schema, "parquet", **kw)
 
 
 def changelog_path(sink: str, batch_id: int) -> str:

@@ -7,8 +7,9 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from revlens import jobs
 from revlens.plans import dashboard, ingest, reports, staging, triage
-from revlens.sources.tables import STAGED_TABLES
+from revlens.sources.tables import REVIEW_STORE_SCHEMA, STAGED_TABLES
 from revlens.streaming import aspect_counts, ingest_stream, triage_stream
 from revlens.streaming.sources import stream_folder
 
@@ -143,7 +144,7 @@ def test_ingest_stream_over_csv_staging_folders(spark, root, tmp_path):
 
 
 def test_streams_with_nothing_new_load_nothing(spark, data_dir, work):
-    from revlens.sources.tables import STAGED_TABLES
+    from revlens.sources.tables import REVIEW_STORE_SCHEMA, STAGED_TABLES
     from revlens.streaming import ingest_stream, triage_stream
     from revlens.streaming.sources import stream_table
 
@@ -157,3 +158,20 @@ def test_streams_with_nothing_new_load_nothing(spark, data_dir, work):
     records = stream_table(spark, root, "tender_records", read("tender_records").schema).where("source = 'no feed'")
     triage_stream.start_stream_triage(records, read("lexicon"), read("term_weights"), f"{work}/c", f"{work}/d").awaitTermination()
     assert triage_stream.routed_rows(spark, f"{work}/c").count() == 0
+
+
+def test_streams_take_tables_of_one_or_many_files(spark, tmp_path):
+    store = spark.createDataFrame(
+        [(f"r{i}", '[{"aspect": "price", "polarity": "good"}]') for i in range(6)], "review_id string, absa_result_json string")
+    store = spark.createDataFrame([], REVIEW_STORE_SCHEMA).unionByName(store, allowMissingColumns=True)
+    for name, parts in (("many", 3), ("one", 1)):
+        store.repartition(parts).write.parquet(str(tmp_path / name / "review_store.parquet"))
+    (file,) = glob.glob(str(tmp_path / "one" / "review_store.parquet" / "*.parquet"))
+    os.makedirs(tmp_path / "file")
+    shutil.copy(file, tmp_path / "file" / "review_store.parquet")
+    for name in ("many", "one", "file"):
+        assert rows(jobs.streaming_aspect_counts(spark, str(tmp_path / name))) == [("price", "good", 6, 6)]
+
+
+def test_aspect_counts_before_any_batch_are_empty(spark, tmp_path):
+    assert rows(aspect_counts.current_counts(spark, str(tmp_path))) == []
