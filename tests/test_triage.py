@@ -2,9 +2,12 @@
 
 import json
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
+from revlens.functions.records import read_records
 from revlens.functions.text import match_text
 from revlens.plans import triage
 from tests import python_triage as ref
@@ -192,8 +195,7 @@ def test_exact_titles_again_and_again(spark, data_dir):
 def test_triage_with_a_fitted_model(spark, data_dir, work):
     """Rules decide as before; the margin of the saved model decides the rest."""
     from pyspark.ml import PipelineModel
-    from pyspark.sql import functions as F
-
+    
     from revlens.plans import classifier
 
     read = lambda name: spark.read.parquet(os.path.join(data_dir, "sf0.1", f"{name}.parquet"))
@@ -225,3 +227,15 @@ def test_the_plain_prediction_counts_where_scoring_fails(spark):
                                *[f"cast(null as string) as {c}" for c in triage.PHRASE_COLUMNS])
     row = triage.classify(inputs, triage.F.col("predicted")).first()
     assert (row.label, row.method, row.score) == (1, "model", None)
+
+
+def test_memory_for_records_does_not_grow_with_their_number():
+    def peak(number):
+        texts = pa.array(["{" + ", ".join(f'"field {j}": {j}' for j in range(50)) + "}"] * number)
+        tracemalloc.start()
+        assert len(read_records(texts)) == number
+        size = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return size
+
+    assert peak(4000) < 1.5 * peak(400)
