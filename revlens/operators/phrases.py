@@ -11,13 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from revlens.functions.text import match_key, match_text
 
 #: Tokens by which texts and phrases meet when they are joined.
 HEAD_TOKENS = 5
+#: Texts whose n-grams a task holds as Python objects at once.
+TEXTS_AT_ONCE = 500
 
 
 class PhraseTree:
@@ -70,17 +74,24 @@ def first_phrases_joined(keys: DataFrame, phrases: DataFrame) -> DataFrame:
 def token_ngrams(key: Column, max_n: int) -> Column:
     """Distinct token n-grams (n = 1..max_n) of a space-separated key.
 
-    Level n zips level n-1 with the tokens shifted by n-1 places, so each
-    row's token array is built once and every gram costs one concatenation
-    (a per-gram slice of the whole array would be quadratic in text length).
+    Level n joins each gram of level n-1 to the token behind it, so that every
+    gram costs one concatenation. Spark's array functions would work out the
+    key anew wherever a level names it.
     """
-    tokens = F.split(key, " ")
-    levels = [tokens]
-    prev = tokens
-    for n in range(2, max_n + 1):
-        shifted = F.slice(tokens, n, F.greatest(F.size(tokens) - F.lit(n - 1), F.lit(0)))
-        prev = F.filter(F.zip_with(prev, shifted, lambda g, t: F.when(t.isNotNull() & g.isNotNull(),
-                                                                       F.concat(g, F.lit(" "), t))),
-                        lambda g: g.isNotNull())
-        levels.append(prev)
-    return F.when(key == "", F.array().cast("array<string>")).otherwise(F.array_distinct(F.flatten(F.array(*levels))))
+    def grams(text: str | None) -> list[str] | None:
+        if not text:
+            return None if text is None else []
+        level = tokens = text.split(" ")
+        found = dict.fromkeys(tokens)
+        for n in range(1, max_n):
+            level = [f"{gram} {token}" for gram, token in zip(level, tokens[n:])]
+            found.update(dict.fromkeys(level))
+        return list(found)
+
+    def all_grams(keys: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.string())
+        parts = [pa.array(map(grams, keys.slice(first, TEXTS_AT_ONCE).to_pylist()), kind)
+                 for first in range(0, len(keys), TEXTS_AT_ONCE)]
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+    return F.arrow_udf(all_grams, ArrayType(StringType()))(key)

@@ -6,9 +6,11 @@ import tracemalloc
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.functions.records import read_records
 from revlens.functions.text import match_text
+from revlens.operators.phrases import token_ngrams
 from revlens.plans import triage
 from tests import python_triage as ref
 
@@ -195,7 +197,8 @@ def test_exact_titles_again_and_again(spark, data_dir):
 def test_triage_with_a_fitted_model(spark, data_dir, work):
     """Rules decide as before; the margin of the saved model decides the rest."""
     from pyspark.ml import PipelineModel
-    
+    from pyspark.sql import functions as F
+
     from revlens.plans import classifier
 
     read = lambda name: spark.read.parquet(os.path.join(data_dir, "sf0.1", f"{name}.parquet"))
@@ -239,3 +242,11 @@ def test_memory_for_records_does_not_grow_with_their_number():
         return size
 
     assert peak(4000) < 1.5 * peak(400)
+
+
+def test_token_ngrams_read_their_text_once(spark):
+    texts = spark.createDataFrame([("a b a b c",), ("",), (None,), ("x",), ("a  b",)], "text string")
+    found = texts.select(token_ngrams(F.upper("text"), 3).alias("grams"))
+    assert [r.grams for r in found.collect()] == [
+        ["A", "B", "C", "A B", "B A", "B C", "A B A", "B A B", "A B C"], [], None, ["X"], ["A", "", "B", "A ", " B", "A  B"]]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("upper(") == 1
