@@ -268,6 +268,16 @@ def test_long_texts_without_common_words_never_meet(spark):
     assert found.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1").count() == 0
 
 
+def test_common_phrases_do_not_tie_unlike_texts_together(spark):
+    phrases = [" ".join(f"p{i}q{j}" for j in range(5)) for i in range(20)]
+    texts = [" ".join(f"{phrase} " + " ".join(f"{i}x{n}y{j}" for j in range(15)) for n, phrase in enumerate(phrases))
+             for i in range(60)]
+    found = docs_of(spark, texts).select(F.col("doc_id").alias("id"), near_copies.set_members(F.col("text"), 5, 80).alias("set"))
+    members = found.select("id", "set.*")
+    assert members.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1").count() > 0
+    assert near_copies._rare_keys(members).count() == 0
+
+
 def test_near_copies_of_two_texts_with_one_id(spark):
     texts = [made_up_words(seed, 100, 5000) for seed in (41, 42)]
     rows = [(5, texts[0]), (5, texts[1]), (6, texts[0][:-1]), (7, texts[1][:-1])]
