@@ -7,13 +7,15 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from revlens.llm import byte_pairs, credentials, languages, line_repeats, near_copies, page_text, quality, url_rules
+from revlens.llm import byte_pairs, credentials, hashing, languages, line_repeats, near_copies, page_text, quality, url_rules
 from revlens.llm.leaked_items import leaked_items
 from revlens.llm.neighbours import nearest_neighbours
 
@@ -268,6 +270,16 @@ def test_long_texts_without_common_words_never_meet(spark):
     assert found.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1").count() == 0
 
 
+def test_shingle_sets_take_little_memory_for_many_texts(monkeypatch):
+    monkeypatch.setattr(hashing, "_powers", {})
+    column = pa.array([" ".join(f"{i}x{j}" for j in range(300)) for i in range(2000)])
+    tracemalloc.start()
+    sizes = [hashing.shingle_sets(block, near_copies._WORDS, 3)[1][-1] for block in hashing.blocks(column)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(sizes) == 2000 * 298 and peak < 40 << 20
+
+
 def test_common_phrases_do_not_tie_unlike_texts_together(spark):
     phrases = [" ".join(f"p{i}q{j}" for j in range(5)) for i in range(20)]
     texts = [" ".join(f"{phrase} " + " ".join(f"{i}x{n}y{j}" for j in range(15)) for n, phrase in enumerate(phrases))
