@@ -9,7 +9,8 @@ that share them are looked at.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ from revlens.functions.text import match_key, match_text
 HEAD_TOKENS = 5
 #: Texts whose n-grams a task holds as Python objects at once.
 TEXTS_AT_ONCE = 500
+#: Distinct n-grams that a task counts before it hands them on.
+GRAMS_AT_ONCE = 100_000
 
 
 class PhraseTree:
@@ -71,26 +74,48 @@ def first_phrases_joined(keys: DataFrame, phrases: DataFrame) -> DataFrame:
     return first.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("list_name", "hit.phrase"))).alias("found"))
 
 
-def token_ngrams(key: Column, max_n: int) -> Column:
-    """Distinct token n-grams (n = 1..max_n) of a space-separated key.
-
-    Level n joins each gram of level n-1 to the token behind it, so that every
-    gram costs one concatenation. Spark's array functions would work out the
-    key anew wherever a level names it.
-    """
-    def grams(text: str | None) -> list[str] | None:
-        if not text:
-            return None if text is None else []
-        level = tokens = text.split(" ")
-        found = dict.fromkeys(tokens)
-        for n in range(1, max_n):
-            level = [f"{gram} {token}" for gram, token in zip(level, tokens[n:])]
-            found.update(dict.fromkeys(level))
-        return list(found)
+def ngrams(text: str | None, max_n: int) -> list[str] | None:
+    """The distinct n-grams (n = 1..max_n) of one key. Level n joins each gram of level
+    n-1 to the token behind it, so that every gram costs one concatenation."""
+    if not text:
+        return None if text is None else []
+    level = tokens = text.split(" ")
+    found = dict.fromkeys(tokens)
+    for n in range(1, max_n):
+        level = [f"{gram} {token}" for gram, token in zip(level, tokens[n:])]
+        found.update(dict.fromkeys(level))
+    return list(found)
+
+
+def count_ngrams(keys: DataFrame, max_n: int) -> DataFrame:
+    """(gram, kind, n): in how many rows of ``keys`` (key, kind) each n-gram occurs. Tasks
+    add up what they read before anything is shuffled, as most n-grams are frequent ones."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, Counter] = {}
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for kind, found in counts.items():
+                yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array([kind] * len(found), pa.string()),
+                                                  pa.array(found.values(), pa.int64())], ["gram", "kind", "n"])
+            counts.clear()
 
+        for batch in batches:
+            for key, kind in zip(*(column.to_pylist() for column in batch.columns)):
+                counts.setdefault(kind, Counter()).update(ngrams(key, max_n) or ())
+                if len(counts[kind]) > GRAMS_AT_ONCE:
+                    yield from rows()
+        yield from rows()
+
+    parts = keys.select("key", "kind").mapInArrow(count, "gram string, kind string, n bigint")
+    return parts.groupBy("gram", "kind").agg(F.sum("n").alias("n"))
+
+
+def token_ngrams(key: Column, max_n: int) -> Column:
+    """Distinct token n-grams (n = 1..max_n) of a space-separated key. Spark's array
+    functions would work out the key anew wherever a level names it."""
     def all_grams(keys: pa.Array) -> pa.Array:
         kind = pa.list_(pa.string())
-        parts = [pa.array(map(grams, keys.slice(first, TEXTS_AT_ONCE).to_pylist()), kind)
+        parts = [pa.array([ngrams(text, max_n) for text in keys.slice(first, TEXTS_AT_ONCE).to_pylist()], kind)
                  for first in range(0, len(keys), TEXTS_AT_ONCE)]
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
 

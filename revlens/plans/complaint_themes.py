@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from revlens.functions.text import clean_whitespace, normalize_arabic
 from revlens.operators.components import connected_components
 from revlens.operators.mentions import with_mentions
-from revlens.operators.phrases import token_ngrams
+from revlens.operators.phrases import count_ngrams, token_ngrams
 from revlens.session import materialize
 from revlens.taxonomy import ASPECTS, NEGATIVE, NO_VALID_ASPECTS
 
@@ -27,7 +27,9 @@ def judge_reviews(store: DataFrame) -> DataFrame:
     """(review_id, text, labels, complains, explained) of each review that the model has
     read. ``labels`` are those of negative mentions outside the fixed aspects; a complaint
     is explained if a negative mention has a fixed aspect."""
-    rows = with_mentions(store.select("review_id", "rating", "raw_review", "absa_result_json"), "mentions")
+    rows = with_mentions(store.select("review_id", "rating", "raw_review", "absa_result_json"), "found")
+    # The generator keeps the filter below from parsing each answer several times more.
+    rows = rows.withColumn("mentions", F.explode(F.array("found")))
     read = rows.where((F.size("mentions") > 0) | F.contains("absa_result_json", F.lit(NO_VALID_ASPECTS)))
     bad = F.transform(F.filter("mentions", lambda m: m["polarity"] == NEGATIVE), lambda m: clean_whitespace(m["aspect"]))
     reviews = read.select("review_id", "raw_review", "rating", bad.alias("bad")).groupBy("review_id").agg(
@@ -39,10 +41,10 @@ def judge_reviews(store: DataFrame) -> DataFrame:
                           F.arrays_overlap("bad", fixed).alias("explained"))
 
 
-def _word_runs(text: Column) -> Column:
-    """Distinct runs of one to four words; all numbers are alike."""
+def _plain_words(text: Column) -> Column:
+    """The words of a text, with single spaces between them; all numbers are alike."""
     words = F.regexp_replace(F.lower(normalize_arabic(text)), r"[\p{Punct}،؛؟]+", " ")
-    return token_ngrams(clean_whitespace(F.regexp_replace(words, r"\p{Nd}+", "#")), RUN_WORDS)
+    return clean_whitespace(F.regexp_replace(words, r"\p{Nd}+", "#"))
 
 
 def _surplus(hits: Column, total: Column, other_hits: Column, other_total: Column) -> Column:
@@ -59,8 +61,10 @@ def telling_runs(reviews: DataFrame, least_strength: float = 4.0, support: float
     ``support`` of the unexplained complaints, and in five at least."""
     groups = {"open": F.expr("complains and not explained"), "known": F.col("explained"), "none": F.expr("not complains")}
     totals = reviews.agg(*[F.count_if(is_in).alias(f"all_{name}") for name, is_in in groups.items()])
-    runs = reviews.select(F.explode(_word_runs(F.col("text"))).alias("run"), "complains", "explained")
-    counts = runs.groupBy("run").agg(*[F.count_if(is_in).alias(name) for name, is_in in groups.items()]).where("open >= 5")
+    kind = F.coalesce(*[F.when(is_in, name) for name, is_in in groups.items()])
+    runs = count_ngrams(reviews.select(_plain_words(F.col("text")).alias("key"), kind.alias("kind")), RUN_WORDS)
+    counts = runs.groupBy(F.col("gram").alias("run")).agg(
+        *[F.coalesce(F.sum(F.when(F.col("kind") == name, F.col("n"))), F.lit(0)).alias(name) for name in groups]).where("open >= 5")
     frequent = counts.join(F.broadcast(totals), F.col("open") >= support * F.col("all_open"))
     against = [_surplus(F.col("open"), F.col("all_open"), F.col(name), F.col(f"all_{name}")) for name in ("known", "none")]
     return frequent.select("run", F.least(*against).alias("strength")).where(F.col("strength") >= least_strength)
@@ -83,7 +87,7 @@ def discover_complaint_themes(store: DataFrame) -> DataFrame:
     reviews = materialize(judge_reviews(store), "judged-reviews")
     runs = materialize(group_runs(materialize(telling_runs(reviews), "telling-runs")), "themes")
     unexplained = reviews.where("complains and not explained")
-    hits = unexplained.select("review_id", "text", F.explode(_word_runs(F.col("text"))).alias("run")).join(runs, "run")
+    hits = unexplained.select("review_id", "text", F.explode(token_ngrams(_plain_words(F.col("text")), RUN_WORDS)).alias("run")).join(runs, "run")
     phrases = runs.groupBy("theme").agg(F.sort_array(F.collect_list(F.struct("strength", "run")), asc=False)["run"].alias("phrases"))
     labels = reviews.select("review_id", "text", F.explode("labels").alias("theme"))
 

@@ -5,7 +5,8 @@ import os
 import random
 
 from revlens import jobs
-from revlens.plans.complaint_themes import discover_complaint_themes
+from revlens.operators.phrases import count_ngrams
+from revlens.plans.complaint_themes import discover_complaint_themes, judge_reviews
 from revlens.taxonomy import ASPECTS, NEGATIVE, NEUTRAL, POSITIVE
 
 SCHEMA = "review_id string, rating bigint, raw_review string, absa_result_json string"
@@ -49,3 +50,14 @@ def test_no_reviews_no_themes(spark):
 def test_odd_rows(spark, data_dir):
     rows = jobs.discover_complaint_themes(spark, os.path.join(data_dir, "odd")).collect()
     assert all(r.reviews > 0 and r.theme not in ASPECTS for r in rows)
+
+
+def test_answers_are_parsed_once(spark):
+    plan = judge_reviews(_store(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
+def test_word_runs_are_counted_per_kind_of_review(spark):
+    rows = [("a b a", "x"), ("a b", "x"), ("a", "y"), (None, "x"), ("", "y")]
+    found = {(r.gram, r.kind): r.n for r in count_ngrams(spark.createDataFrame(rows, "key string, kind string"), 2).collect()}
+    assert found == {("a", "x"): 2, ("b", "x"): 2, ("a b", "x"): 2, ("b a", "x"): 1, ("a", "y"): 1}
