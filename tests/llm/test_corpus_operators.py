@@ -405,3 +405,16 @@ def test_quality_of_odd_texts_and_without_labels(spark):
     model = quality.train(docs, spark.createDataFrame([], "doc_id bigint, quality int"))
     scores = [r[0] for r in docs.select(quality.score(F.col("text"), model)).collect()]
     assert scores == pytest.approx([quality.THRESHOLD] * 4) or all(0 <= s <= 1 for s in scores)
+
+
+def test_long_texts_go_to_python_in_small_parts(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(name)
+    docs = docs_of(spark, ["many words " * 1000] * 1000).coalesce(1)
+    near_copies.near_copy_groups(docs.limit(2))
+    rows = F.arrow_udf(lambda texts: pa.array([len(texts)] * len(texts), pa.int64()), "bigint")
+    assert docs.select(rows("text").alias("n")).agg(F.max("n")).first()[0] < 500
+    spark.conf.set(name, "1000000")
+    near_copies.near_copy_groups(docs.limit(2))
+    assert spark.conf.get(name) == "1000000"
+    spark.conf.unset(name)
